@@ -1,0 +1,51 @@
+"""Every model as a plain-SQL common table expression over the raw tables, in dependency order.
+
+Analyses state their own SQL as a final ``SELECT`` over these names; ``over_models``
+prefixes the model expressions so the statement runs on the raw tables alone.
+"""
+
+from __future__ import annotations
+
+from dugout.functions.sqltext import with_ctes
+from dugout.operators.payroll import PAYROLL_MODEL_CTES
+from dugout.operators.players import PLAYER_MODEL_CTES
+from dugout.operators.staging import STAGED_CTES
+from dugout.operators.teams import TEAM_MODEL_CTES
+
+ALL_MODEL_CTES = [STAGED_CTES, *TEAM_MODEL_CTES, *PLAYER_MODEL_CTES, *PAYROLL_MODEL_CTES]
+
+
+def over_models(*parts: str) -> str:
+    """A complete statement: the model expressions, any further named expressions, then the final select."""
+    return with_ctes(*ALL_MODEL_CTES, *parts)
+
+
+def model_statement(name: str) -> str:
+    """The statement that returns a whole model."""
+    return over_models(f"select * from {name}")
+
+
+# Statements returning each model, keyed by model name.
+STG_PEOPLE_SQL = model_statement("stg_people")
+STG_TEAMS_SQL = model_statement("stg_teams")
+STG_BATTING_SQL = model_statement("stg_batting")
+STG_PITCHING_SQL = model_statement("stg_pitching")
+STG_FIELDING_SQL = model_statement("stg_fielding")
+STG_SALARIES_SQL = model_statement("stg_salaries")
+STG_SERIES_POST_SQL = model_statement("stg_series_post")
+INT_TEAM_SEASON_PERFORMANCE_SQL = model_statement("int_team_season_performance")
+INT_PLAYER_BATTING_ENRICHED_SQL = model_statement("int_player_batting_enriched")
+INT_PLAYER_PITCHING_ENRICHED_SQL = model_statement("int_player_pitching_enriched")
+INT_PLAYER_SALARY_PERFORMANCE_SQL = model_statement("int_player_salary_performance")
+DIM_TEAMS_SQL = model_statement("dim_teams")
+DIM_PLAYERS_SQL = model_statement("dim_players")
+FCT_TEAM_PERFORMANCE_SQL = model_statement("fct_team_performance")
+FCT_PLAYER_VALUE_SQL = model_statement("fct_player_value")
+FCT_PAYROLL_EFFICIENCY_SQL = model_statement("fct_payroll_efficiency")
+BATTING_SEASONS_SQL = model_statement("batting_seasons")
+PITCHING_SEASONS_SQL = model_statement("pitching_seasons")
+GAMES_BY_POSITION_SQL = model_statement("games_by_position")
+CHAMPIONS_SQL = model_statement("champions")
+POSTSEASON_PARTICIPANTS_SQL = model_statement("postseason_participants")
+TEAM_PAYROLL_SQL = model_statement("team_payroll")
+TEAM_PAYROLL_FULL_SQL = model_statement("team_payroll_full")

@@ -1,0 +1,69 @@
+"""Every job with a plain-SQL statement returns the same rows as that statement run by DuckDB
+over the same raw tables, on the small scale, the medium scale and the odd-rows tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_matches_sql, data_dir
+from dugout.operators import franchise_health as fh
+from dugout.operators import model_sql as ms
+from dugout.operators import payroll_analytics as pa
+from dugout.operators import team_analytics as ta
+from dugout.plans import jobs
+
+CASES = {
+    "stg_people": (jobs.stg_people, ms.STG_PEOPLE_SQL),
+    "stg_teams": (jobs.stg_teams, ms.STG_TEAMS_SQL),
+    "stg_batting": (jobs.stg_batting, ms.STG_BATTING_SQL),
+    "stg_pitching": (jobs.stg_pitching, ms.STG_PITCHING_SQL),
+    "stg_fielding": (jobs.stg_fielding, ms.STG_FIELDING_SQL),
+    "stg_salaries": (jobs.stg_salaries, ms.STG_SALARIES_SQL),
+    "stg_series_post": (jobs.stg_series_post, ms.STG_SERIES_POST_SQL),
+    "int_team_season_performance": (jobs.int_team_season_performance, ms.INT_TEAM_SEASON_PERFORMANCE_SQL),
+    "int_player_batting_enriched": (jobs.int_player_batting_enriched, ms.INT_PLAYER_BATTING_ENRICHED_SQL),
+    "int_player_pitching_enriched": (jobs.int_player_pitching_enriched, ms.INT_PLAYER_PITCHING_ENRICHED_SQL),
+    "int_player_salary_performance": (jobs.int_player_salary_performance, ms.INT_PLAYER_SALARY_PERFORMANCE_SQL),
+    "dim_teams": (jobs.dim_teams, ms.DIM_TEAMS_SQL),
+    "dim_players": (jobs.dim_players, ms.DIM_PLAYERS_SQL),
+    "fct_team_performance": (jobs.fct_team_performance, ms.FCT_TEAM_PERFORMANCE_SQL),
+    "fct_player_value": (jobs.fct_player_value, ms.FCT_PLAYER_VALUE_SQL),
+    "fct_payroll_efficiency": (jobs.fct_payroll_efficiency, ms.FCT_PAYROLL_EFFICIENCY_SQL),
+    "batting_seasons": (jobs.batting_seasons, ms.BATTING_SEASONS_SQL),
+    "pitching_seasons": (jobs.pitching_seasons, ms.PITCHING_SEASONS_SQL),
+    "games_by_position": (jobs.games_by_position, ms.GAMES_BY_POSITION_SQL),
+    "champions": (jobs.champions, ms.CHAMPIONS_SQL),
+    "postseason_participants": (jobs.postseason_participants, ms.POSTSEASON_PARTICIPANTS_SQL),
+    "team_payroll": (jobs.team_payroll, ms.TEAM_PAYROLL_SQL),
+    "team_payroll_full": (jobs.team_payroll_full, ms.TEAM_PAYROLL_FULL_SQL),
+    "win_driver_correlations": (jobs.win_driver_correlations, ta.WIN_DRIVER_CORRELATIONS_SQL),
+    "postseason_rate_by_profile": (jobs.postseason_rate_by_profile, ta.POSTSEASON_RATE_BY_PROFILE_SQL),
+    "postseason_rate_by_era_quartile": (jobs.postseason_rate_by_era_quartile, ta.POSTSEASON_RATE_BY_ERA_QUARTILE_SQL),
+    "marginal_wins": (jobs.marginal_wins, ta.MARGINAL_WINS_SQL),
+    "next_season_regression": (jobs.next_season_regression, ta.NEXT_SEASON_REGRESSION_SQL),
+    "payroll_win_correlation": (jobs.payroll_win_correlation, ta.PAYROLL_WIN_CORRELATION_SQL),
+    "low_payroll_overachievers": (jobs.low_payroll_overachievers, ta.LOW_PAYROLL_OVERACHIEVERS_SQL),
+    "top_efficiency": (jobs.top_efficiency, pa.TOP_EFFICIENCY_SQL),
+    "top_efficiency_by_type": (jobs.top_efficiency_by_type, pa.TOP_EFFICIENCY_BY_TYPE_SQL),
+    "position_efficiency": (jobs.position_efficiency, pa.POSITION_EFFICIENCY_SQL),
+    "position_efficiency_by_type": (jobs.position_efficiency_by_type, pa.POSITION_EFFICIENCY_BY_TYPE_SQL),
+    "country_efficiency": (jobs.country_efficiency, pa.COUNTRY_EFFICIENCY_SQL),
+    "country_efficiency_by_type": (jobs.country_efficiency_by_type, pa.COUNTRY_EFFICIENCY_BY_TYPE_SQL),
+    "pre_arbitration_share": (jobs.pre_arbitration_share, pa.PRE_ARBITRATION_SHARE_SQL),
+    "health_score": (jobs.health_score, fh.HEALTH_SCORE_SQL),
+    "franchise_health_ranking": (jobs.franchise_health_ranking, fh.FRANCHISE_HEALTH_RANKING_SQL),
+    "value_franchises": (jobs.value_franchises, fh.VALUE_FRANCHISES_SQL),
+    "health_trajectory": (jobs.health_trajectory, fh.HEALTH_TRAJECTORY_SQL),
+    "deterioration_streaks": (jobs.deterioration_streaks, fh.DETERIORATION_STREAKS_SQL),
+    "competitive_windows": (jobs.competitive_windows, fh.COMPETITIVE_WINDOWS_SQL),
+    "rolling_postseason": (jobs.rolling_postseason, fh.ROLLING_POSTSEASON_SQL),
+    "executive_scorecard": (jobs.executive_scorecard, fh.EXECUTIVE_SCORECARD_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_its_sql(spark, duck_cache, name, scale):
+    folder = data_dir(scale)
+    job, sql = CASES[name]
+    assert_matches_sql(job(spark, folder), duck_cache(folder), sql)
