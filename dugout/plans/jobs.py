@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import franchise_health, payroll, payroll_analytics, players, quality, team_analytics, teams
+from dugout.plans.build import build_marts as build_all_marts
 from dugout.plans.models import Models
 from dugout.sources.sinks import fresh_folder, publish_table, publish_view
+from dugout.streaming.stint_rollup import run_stint_rollup
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -221,3 +223,16 @@ def executive_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(_models(spark, folder))
+
+
+# whole-warehouse runs
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model from the raw tables and publish the five marts under a fresh shared folder."""
+    report, _ = build_all_marts(_models(spark, folder), fresh_folder(spark, "marts"))
+    return report
+
+
+def streaming_stint_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's batting lines through the season roll-up until every line has arrived."""
+    run = fresh_folder(spark, "stint-rollup")
+    return run_stint_rollup(spark, folder, f"{run}/totals", f"{run}/checkpoint", file_pattern="batting.parquet")

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from support import assert_matches_sql, data_dir
 from dugout.operators import franchise_health as fh
 from dugout.operators import model_sql as ms
 from dugout.operators import payroll_analytics as pa
+from dugout.operators import quality as qa
 from dugout.operators import team_analytics as ta
-from dugout.plans import jobs
+from dugout.plans import build, jobs
 
 CASES = {
     "stg_people": (jobs.stg_people, ms.STG_PEOPLE_SQL),
@@ -58,6 +59,9 @@ CASES = {
     "competitive_windows": (jobs.competitive_windows, fh.COMPETITIVE_WINDOWS_SQL),
     "rolling_postseason": (jobs.rolling_postseason, fh.ROLLING_POSTSEASON_SQL),
     "executive_scorecard": (jobs.executive_scorecard, fh.EXECUTIVE_SCORECARD_SQL),
+    "quality_report": (jobs.quality_report, qa.QUALITY_REPORT_SQL),
+    "build_marts": (jobs.build_marts, build.BUILD_MARTS_SQL),
+    "streaming_stint_rollup": (jobs.streaming_stint_rollup, ms.BATTING_SEASONS_SQL),
 }
 
 
