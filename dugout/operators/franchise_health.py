@@ -190,17 +190,17 @@ def executive_scorecard(teams: DataFrame, payroll: DataFrame) -> DataFrame:
     so the left joins keep exactly one row per team-fact row.
     """
     scored = with_health(teams)
-    efficiency = payroll.groupBy("team_id", "year_id").agg(exact_mean("efficiency_score", 4).alias("mean_efficiency"))
+    pay = payroll.groupBy("team_id", "year_id").agg(
+        exact_mean("efficiency_score", 4).alias("mean_efficiency"), *payroll_analytics.young_share_aggregates()
+    )
     previous = scored.groupBy("franchise_id", (F.col("year_id") + 1).alias("year_id")).agg(
         F.max("health_score").alias("_previous_health")
     )
     recent = rolling_postseason(teams)
-    young = payroll_analytics.pre_arbitration_share(payroll)
     return (
-        scored.join(efficiency, ["team_id", "year_id"], "left")
+        scored.join(pay, ["team_id", "year_id"], "left")
         .join(previous, ["franchise_id", "year_id"], "left")
         .join(recent, ["franchise_id", "year_id"], "left")
-        .join(young, ["team_id", "year_id"], "left")
         .select(
             "team_id", "year_id", "franchise_id", "era", "run_differential", "mean_efficiency",
             (F.col("health_score") - F.col("_previous_health")).alias("health_change"),

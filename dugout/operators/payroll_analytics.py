@@ -121,11 +121,16 @@ def pre_arbitration_share(payroll: DataFrame, seasons: int = 3) -> DataFrame:
     A proxy for pre-arbitration service, since there is no service-time column.
     Innings are summed exactly as decimals, so the share does not depend on row order.
     """
+    return payroll.groupBy("team_id", "year_id").agg(*young_share_aggregates(seasons))
+
+
+def young_share_aggregates(seasons: int = 3) -> list[F.Column]:
+    """Aggregates ``young_ab_share`` and ``young_ip_share`` over a team season's paid rows."""
     young = F.col("debut_year").isNotNull() & ((F.col("year_id") - F.col("debut_year")) < seasons)
     batter = F.col("player_type") == labels.BATTER
     pitcher = F.col("player_type") == labels.PITCHER
     innings = F.col("innings_pitched").cast("decimal(38,1)")
-    return payroll.groupBy("team_id", "year_id").agg(
+    return [
         sdiv(
             F.coalesce(F.sum(F.when(batter & young, F.col("at_bats"))), F.lit(0)),
             F.sum(F.when(batter, F.col("at_bats"))),
@@ -134,7 +139,7 @@ def pre_arbitration_share(payroll: DataFrame, seasons: int = 3) -> DataFrame:
             F.coalesce(F.sum(F.when(pitcher & young, innings)), F.lit(0)).cast("double"),
             F.sum(F.when(pitcher, innings)).cast("double"),
         ).alias("young_ip_share"),
-    )
+    ]
 
 
 # --- The same analyses in plain SQL over the payroll-efficiency fact, as an independent statement ---

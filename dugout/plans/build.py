@@ -53,7 +53,10 @@ def build_marts(models: Models, location: str, database: str | None = None) -> t
     written["fct_player_value"] = publish_table(
         players.fct_player_value(batters, pitchers, written["dim_players"]), "fct_player_value", location, database
     )
-    paid = payroll.int_player_salary_performance(models.stg_salaries, batters, pitchers)
+    paid = _written(
+        payroll.int_player_salary_performance(models.stg_salaries, batters, pitchers),
+        "int_player_salary_performance", location,
+    )
     written["fct_payroll_efficiency"] = publish_table(
         payroll.fct_payroll_efficiency(paid, written["dim_players"]), "fct_payroll_efficiency", location, database
     )

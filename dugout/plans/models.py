@@ -8,13 +8,14 @@ chain from raw scan to mart as one query.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import payroll, players, staging, teams
 from dugout.sources.raw import read_raw_catalog, read_raw_folder
-from dugout.sources.sinks import publish_view
+from dugout.sources.sinks import cut_lineage, publish_view
 
 STAGED_MODELS = ["stg_people", "stg_teams", "stg_batting", "stg_pitching", "stg_fielding", "stg_salaries",
                  "stg_series_post"]
@@ -26,7 +27,7 @@ MART_MODELS = ["dim_teams", "dim_players", "fct_team_performance", "fct_player_v
 class Models:
     """Staged, intermediate and mart models over one set of raw tables."""
 
-    def __init__(self, raw: dict[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
 
     @classmethod
@@ -106,14 +107,24 @@ class Models:
             self.int_player_batting_enriched, self.int_player_pitching_enriched, self.dim_players
         )
 
+    @cached_property
+    def paid_seasons(self) -> DataFrame:
+        """The paid-season model materialised once in the shared checkpoint folder.
+
+        The payroll fact reads it twice, for its rows and for the team totals, and
+        the two reads prune different columns, so Spark could not share the work;
+        reading one copy keeps the batting and pitching roll-ups to a single pass.
+        """
+        return cut_lineage(self.int_player_salary_performance)
+
     @cached_property
     def fct_payroll_efficiency(self) -> DataFrame:
-        return payroll.fct_payroll_efficiency(self.int_player_salary_performance, self.dim_players)
+        return payroll.fct_payroll_efficiency(self.paid_seasons, self.dim_players)
 
     @cached_property
     def team_payroll(self) -> DataFrame:
         """Payroll over paid, qualified seasons (two-way seasons counted twice)."""
-        return payroll.team_payroll(self.int_player_salary_performance)
+        return payroll.team_payroll(self.paid_seasons)
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -48,14 +48,40 @@ def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
 
 
-def read_raw_folder(spark: SparkSession, folder: str, tables: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """All raw tables of a Parquet folder, keyed by table name. Nothing is read until an action runs."""
-    return {table: read_raw_parquet(spark, folder, table) for table in tables}
+class RawTables(Mapping):
+    """Raw tables keyed by name, each opened on first use only.
+
+    Opening a table lists its files and reads a footer on the driver, so a job
+    that needs two tables should not pay for seven.
+    """
+
+    def __init__(self, opener, tables: Iterable[str] = RAW_TABLES):
+        self._opener = opener
+        self._tables = list(tables)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        if table not in self._open:
+            self._open[table] = self._opener(table)
+        return self._open[table]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
+def read_raw_folder(spark: SparkSession, folder: str, tables: Iterable[str] = RAW_TABLES) -> RawTables:
+    """The raw tables of a Parquet folder, keyed by table name; each is opened when first used."""
+    return RawTables(lambda table: read_raw_parquet(spark, folder, table), tables)
 
 
-def read_raw_catalog(spark: SparkSession, namespace: str = "raw", tables: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+def read_raw_catalog(spark: SparkSession, namespace: str = "raw", tables: Iterable[str] = RAW_TABLES) -> RawTables:
     """The raw tables held in a catalog namespace, as written by :func:`load_sources`."""
-    return {table: conform(spark.table(f"{namespace}.{table}"), table) for table in tables}
+    return RawTables(lambda table: conform(spark.table(f"{namespace}.{table}"), table), tables)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

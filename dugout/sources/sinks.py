@@ -66,7 +66,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so a lost executor never recomputes its inputs."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "work") -> DataFrame:
+    """Materialise ``df`` as Parquet under a fresh folder of the shared root and read it back.
+
+    Later reads scan the columnar copy (with column pruning and vectorised reads)
+    instead of recomputing the plan, and a lost executor never sends the work
+    back to the raw tables.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
