@@ -115,6 +115,50 @@ def country_efficiency_by_type(payroll: DataFrame, min_players: int = 50) -> Dat
     return _country_summary(payroll, ["birth_country", "player_type"], min_players)
 
 
+def efficiency_by_salary_tier(payroll: DataFrame) -> DataFrame:
+    """Value bought at each salary tier, per player type: seasons, distinct players, mean salary,
+    mean efficiency score, and the mean OPS (batters) or ERA (pitchers) behind it.
+
+    Shows whether league-minimum contracts really carry the best returns.
+    """
+    return payroll.groupBy("player_type", "salary_tier").agg(
+        F.count(F.lit(1)).alias("player_seasons"),
+        F.count_distinct("player_id").alias("players"),
+        (F.sum("salary") / F.count(F.lit(1))).alias("mean_salary"),
+        exact_mean("efficiency_score", 4).alias("mean_efficiency"),
+        exact_mean("ops", 3).alias("mean_ops"),
+        exact_mean("era_calculated", 2).alias("mean_era"),
+    )
+
+
+def payroll_concentration(salaries: DataFrame, teams: DataFrame, top_n: int = 4) -> DataFrame:
+    """Per team season, the share of the full payroll paid to its ``top_n`` best-paid salary lines,
+    beside the season's win percentage and postseason flag.
+
+    Tests the roster strategy of paying a few proven contributors and filling the
+    rest cheaply. The rank filter keeps only ``top_n`` lines per team season in each
+    task before the shuffle, and the full payroll is a partial aggregation, so a
+    team season with very many lines never lands whole in one task.
+    """
+    best_paid = Window.partitionBy("team_id", "year_id").orderBy(F.col("salary").desc(), F.col("player_id"))
+    top = (
+        salaries.withColumn("_rank", F.row_number().over(best_paid))
+        .where(F.col("_rank") <= top_n)
+        .groupBy("team_id", "year_id")
+        .agg(F.sum("salary").alias("top_payroll"))
+    )
+    full = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("total_payroll"))
+    return (
+        full.join(top, ["team_id", "year_id"], "inner")
+        .join(teams.select("team_id", "year_id", "win_pct", "made_postseason"), ["team_id", "year_id"], "inner")
+        .select(
+            "team_id", "year_id", "total_payroll", "top_payroll",
+            sdiv("top_payroll", "total_payroll").alias("top_share"),
+            "win_pct", "made_postseason",
+        )
+    )
+
+
 def pre_arbitration_share(payroll: DataFrame, seasons: int = 3) -> DataFrame:
     """Per team season, the shares of at-bats and innings from players within ``seasons`` of their debut.
 
@@ -198,6 +242,29 @@ group by birth_country, player_type
 having count(distinct player_id) >= 50
 """)
 
+EFFICIENCY_BY_SALARY_TIER_SQL = over_models("""
+select player_type, salary_tier, count(*) as player_seasons, count(distinct player_id) as players,
+    sum(salary) / count(*) as mean_salary, avg(efficiency_score) as mean_efficiency,
+    avg(ops) as mean_ops, avg(era_calculated) as mean_era
+from fct_payroll_efficiency
+group by player_type, salary_tier
+""")
+
+PAYROLL_CONCENTRATION_SQL = over_models("""
+select f.team_id, f.year_id, f.total_payroll, f.top_payroll, f.top_payroll / nullif(f.total_payroll, 0) as top_share,
+    t.win_pct, t.made_postseason
+from (
+    select team_id, year_id, cast(sum(salary) as bigint) as total_payroll,
+        cast(sum(salary) filter (where rank <= 4) as bigint) as top_payroll
+    from (
+        select *, row_number() over (partition by team_id, year_id order by salary desc, player_id) as rank
+        from stg_salaries
+    )
+    group by team_id, year_id
+) f
+join fct_team_performance t on f.team_id = t.team_id and f.year_id = t.year_id
+""")
+
 PRE_ARBITRATION_SHARE_SQL = over_models("""
 select team_id, year_id,
     coalesce(sum(at_bats) filter (where player_type = 'Batter' and year_id - debut_year < 3), 0)

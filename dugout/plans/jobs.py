@@ -236,3 +236,12 @@ def streaming_stint_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's batting lines through the season roll-up until every line has arrived."""
     run = fresh_folder(spark, "stint-rollup")
     return run_stint_rollup(spark, folder, f"{run}/totals", f"{run}/checkpoint", file_pattern="batting.parquet")
+
+
+def efficiency_by_salary_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return payroll_analytics.efficiency_by_salary_tier(_models(spark, folder).fct_payroll_efficiency)
+
+
+def payroll_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return payroll_analytics.payroll_concentration(m.stg_salaries, m.fct_team_performance)

@@ -60,6 +60,8 @@ CASES = {
     "rolling_postseason": (jobs.rolling_postseason, fh.ROLLING_POSTSEASON_SQL),
     "executive_scorecard": (jobs.executive_scorecard, fh.EXECUTIVE_SCORECARD_SQL),
     "quality_report": (jobs.quality_report, qa.QUALITY_REPORT_SQL),
+    "efficiency_by_salary_tier": (jobs.efficiency_by_salary_tier, pa.EFFICIENCY_BY_SALARY_TIER_SQL),
+    "payroll_concentration": (jobs.payroll_concentration, pa.PAYROLL_CONCENTRATION_SQL),
     "build_marts": (jobs.build_marts, build.BUILD_MARTS_SQL),
     "streaming_stint_rollup": (jobs.streaming_stint_rollup, ms.BATTING_SEASONS_SQL),
 }
