@@ -7,20 +7,17 @@ filter, so the filter and the column list reach the Parquet scan.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dugout.sources.schemas import REQUIRED_COLUMNS, STAGED_COLUMNS, STAGED_SOURCE, raw_type
 
 
 def stage(raw: DataFrame, model: str) -> DataFrame:
-    """Apply one staging model to its raw table."""
+    """Apply one staging model to its raw table: one filter and one projection, each a single expression list."""
     table = STAGED_SOURCE[model]
-    keep = reduce(lambda acc, c: acc & F.col(f"`{c}`").isNotNull(), REQUIRED_COLUMNS[model], F.lit(True))
-    cols = [F.col(f"`{src}`").cast(raw_type(table, src)).alias(dst) for src, dst in STAGED_COLUMNS[model]]
-    return raw.where(keep).select(cols)
+    keep = " AND ".join(f"`{c}` IS NOT NULL" for c in REQUIRED_COLUMNS[model])
+    cols = [f"CAST(`{src}` AS {raw_type(table, src).simpleString()}) AS `{dst}`" for src, dst in STAGED_COLUMNS[model]]
+    return raw.where(keep).selectExpr(*cols)
 
 
 def stg_people(raw: DataFrame) -> DataFrame:

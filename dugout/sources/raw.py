@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from dugout.sources.schemas import RAW_COLUMNS, RAW_TABLES
+from dugout.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
 
 # The default manifest: raw table name -> file name inside the load folder.
 DEFAULT_MANIFEST = {table: f"{table}.csv" for table in RAW_TABLES}
@@ -44,8 +44,14 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A raw table stored as ``<folder>/<table>.parquet``, conformed to its declared schema."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
+    """A raw table stored as ``<folder>/<table>.parquet``, read with its declared schema.
+
+    Parquet binds columns by name, so the declared schema selects and types the
+    columns without inferring anything from the files first; a declared column
+    missing from a file reads as NULL, and narrower stored integer and float types
+    are widened to the declared ones.
+    """
+    return spark.read.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 class RawTables(Mapping):
