@@ -10,11 +10,13 @@ them under ``<output>/changes/batch_id=<n>``. Rewriting that folder is
 idempotent, so a batch replayed after a failure or restart replaces its own
 output instead of adding to it; together with the checkpointed offsets and
 state, every line counts exactly once. Readers resolve the newest version of
-each season with one grouped ``max_by``.
+each season with one grouped ``max_by``; compaction folds the batches so far
+into a snapshot, after which readers skip the folded batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,13 +70,50 @@ def start_stint_rollup(lines: DataFrame, output: str, checkpoint: str, available
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """The batch id reached by the newest complete snapshot, from the log of committed snapshots."""
+    try:
+        log = spark.read.parquet(f"{output}/snapshot_log")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("through")).first()[0]
+
+
 def current_season_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The latest totals of every player season written so far by the roll-up."""
+    """The latest totals of every player season written so far by the roll-up.
+
+    Reads the newest complete snapshot, if there is one, and only the change
+    batches after it (the rest are pruned by their folder), then keeps the newest
+    version of each season.
+    """
     changes = spark.read.parquet(f"{output}/changes")
+    through = _latest_snapshot(spark, output)
+    if through is not None:
+        snapshot = spark.read.parquet(f"{output}/snapshots/through={through}").withColumn(
+            "batch_id", F.lit(through).cast(changes.schema["batch_id"].dataType)
+        )
+        changes = changes.where(F.col("batch_id") > through).unionByName(snapshot)
     latest = F.max_by(F.struct(*ROLLUP_COLUMNS[2:]), F.col("batch_id"))
     return changes.groupBy(*SEASON_KEY).agg(latest.alias("_latest")).select(*SEASON_KEY, "_latest.*")
 
 
+def compact_season_totals(spark: SparkSession, output: str) -> int | None:
+    """Fold every change batch written so far into a new snapshot and return the batch id it reaches.
+
+    The snapshot is written to its own folder, and only after that write has
+    committed is it entered in the snapshot log that readers consult, so an
+    interrupted compaction leaves readers on the previous state. Nothing is
+    deleted; older batches are simply no longer read.
+    """
+    reached = spark.read.parquet(f"{output}/changes").agg(F.max("batch_id")).first()[0]
+    if reached is None or reached == _latest_snapshot(spark, output):
+        return reached
+    current_season_totals(spark, output).write.mode("overwrite").parquet(f"{output}/snapshots/through={reached}")
+    entry = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    entry.write.mode("overwrite").parquet(f"{output}/snapshot_log/through={reached}")
+    return reached
+
+
 def run_stint_rollup(spark: SparkSession, source: str, output: str, checkpoint: str,
                      file_pattern: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Process every line that has arrived so far, stop, and return the current totals."""

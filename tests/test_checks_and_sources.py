@@ -18,7 +18,7 @@ from dugout.operators import players, quality, teams
 from dugout.plans import jobs
 from dugout.plans.models import Models
 from dugout.sources.raw import load_sources, read_raw_folder
-from dugout.streaming.stint_rollup import run_stint_rollup
+from dugout.streaming.stint_rollup import compact_season_totals, current_season_totals, run_stint_rollup
 from support import data_dir
 
 
@@ -90,7 +90,12 @@ def test_streaming_rollup_survives_a_restart(spark):
     out, checkpoint = os.path.join(run, "totals"), os.path.join(run, "checkpoint")
 
     shutil.copy(parts[0], source)
-    run_stint_rollup(spark, source, out, checkpoint).count()
+    first = run_stint_rollup(spark, source, out, checkpoint)
+    before = first.collect()
+    # Folding the first batches into a snapshot changes nothing a reader sees.
+    assert compact_season_totals(spark, out) is not None
+    assert glob.glob(f"{out}/snapshot_log/through=*/*.parquet")
+    assert sorted(current_season_totals(spark, out).collect()) == sorted(before)
     for part in parts[1:]:
         shutil.copy(part, source)
     totals = run_stint_rollup(spark, source, out, checkpoint)
@@ -101,6 +106,9 @@ def test_streaming_rollup_survives_a_restart(spark):
     # A rerun with nothing new counts nothing twice.
     rerun = run_stint_rollup(spark, source, out, checkpoint)
     assert rerun.select(*expected.columns).exceptAll(expected).count() == 0
+    compact_season_totals(spark, out)
+    compacted = current_season_totals(spark, out).select(*expected.columns)
+    assert compacted.exceptAll(expected).count() == 0 and expected.exceptAll(compacted).count() == 0
 
 
 @pytest.fixture(scope="module")
