@@ -31,197 +31,243 @@ def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # staged models, exposed as views
 def stg_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a player id, columns renamed and typed."""
     return _view(spark, folder, "stg_people")
 
 
 def stg_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Team seasons with a team id and season, all 31 columns renamed and typed."""
     return _view(spark, folder, "stg_teams")
 
 
 def stg_batting(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting stint lines with a player id and season; repeated lines stay."""
     return _view(spark, folder, "stg_batting")
 
 
 def stg_pitching(spark: SparkSession, folder: str) -> DataFrame:
+    """Pitching stint lines with a player id and season; repeated lines stay."""
     return _view(spark, folder, "stg_pitching")
 
 
 def stg_fielding(spark: SparkSession, folder: str) -> DataFrame:
+    """Fielding lines with a player id, season and position."""
     return _view(spark, folder, "stg_fielding")
 
 
 def stg_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary lines with a player id, season and salary; zero salaries stay."""
     return _view(spark, folder, "stg_salaries")
 
 
 def stg_series_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Postseason series results with a season."""
     return _view(spark, folder, "stg_series_post")
 
 
 # intermediate models, exposed as views
 def int_team_season_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team season with win percentage, run rates, run differential, postseason flags and era."""
     return _view(spark, folder, "int_team_season_performance")
 
 
 def int_player_batting_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting seasons (stints rolled up) with on-base, slugging, OPS and tier, and biography."""
     return _view(spark, folder, "int_player_batting_enriched")
 
 
 def int_player_pitching_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Pitching seasons with outs, with rate statistics, efficiency proxy, role, ERA tier and biography."""
     return _view(spark, folder, "int_player_pitching_enriched")
 
 
 def int_player_salary_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Salaries matched to qualified batting and pitching seasons, with performance per million dollars."""
     return _view(spark, folder, "int_player_salary_performance")
 
 
 # marts, written as tables
 def dim_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The team-season dimension, written as the ``dim_teams`` table."""
     return _mart(spark, folder, "dim_teams")
 
 
 def dim_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The player dimension with primary position, written as the ``dim_players`` table."""
     return _mart(spark, folder, "dim_players")
 
 
 def fct_team_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Team performance from 1985 with profile and win-pace tier, written as ``fct_team_performance``."""
     return _mart(spark, folder, "fct_team_performance")
 
 
 def fct_player_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Qualified batter and pitcher seasons with position and handedness, written as ``fct_player_value``."""
     return _mart(spark, folder, "fct_player_value")
 
 
 def fct_payroll_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Return on pay per paid season, written as ``fct_payroll_efficiency``."""
     return _mart(spark, folder, "fct_payroll_efficiency")
 
 
 # building blocks
 def batting_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting stint lines rolled up to one row per player season."""
     return players.batting_seasons(_models(spark, folder).stg_batting)
 
 
 def pitching_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Pitching stint lines rolled up to one row per player season."""
     return players.pitching_seasons(_models(spark, folder).stg_pitching)
 
 
 def games_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Career games per player and position, outfield positions merged."""
     return players.games_by_position(_models(spark, folder).stg_fielding)
 
 
 def champions(spark: SparkSession, folder: str) -> DataFrame:
+    """World Series winners per season."""
     return teams.champions(_models(spark, folder).stg_series_post)
 
 
 def postseason_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Team seasons that played any postseason series."""
     return teams.postseason_participants(_models(spark, folder).stg_series_post)
 
 
 def team_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll per team season over paid, qualified seasons (the payroll fact's totals)."""
     return _models(spark, folder).team_payroll
 
 
 def team_payroll_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll per team season over every staged salary line."""
     return payroll.team_payroll(_models(spark, folder).stg_salaries)
 
 
 # team analyses
 def win_driver_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How ERA, scoring and run differential track win percentage, per era and overall."""
     return team_analytics.win_driver_correlations(_models(spark, folder).fct_team_performance)
 
 
 def postseason_rate_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether elite pitching or elite offense reaches the postseason more often."""
     return team_analytics.postseason_rate_by_profile(_models(spark, folder).fct_team_performance)
 
 
 def postseason_rate_by_era_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Postseason rate by within-season ERA quartile."""
     return team_analytics.postseason_rate_by_era_quartile(_models(spark, folder).fct_team_performance)
 
 
 def marginal_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Wins bought by half a run less ERA, beside half a run more scoring."""
     return team_analytics.marginal_wins(_models(spark, folder).fct_team_performance)
 
 
 def next_season_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-season change in win percentage by run differential and record, to show regression to form."""
     return team_analytics.next_season_regression(_models(spark, folder).fct_team_performance)
 
 
 def payroll_win_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How team payroll tracks win percentage, per season and overall."""
     m = _models(spark, folder)
     return team_analytics.payroll_win_correlation(m.team_payroll, m.fct_team_performance)
 
 
 def low_payroll_overachievers(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-payroll team seasons that beat big-payroll teams of the same season."""
     m = _models(spark, folder)
     return team_analytics.low_payroll_overachievers(m.team_payroll, m.fct_team_performance)
 
 
 # payroll analyses
 def top_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best efficiency scores and their mean salary."""
     return payroll_analytics.top_efficiency(_models(spark, folder).fct_payroll_efficiency)
 
 
 def top_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best efficiency scores per player type and each type's mean salary."""
     return payroll_analytics.top_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
 
 
 def position_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary, efficiency and payroll share per primary position, to find overpriced positions."""
     return payroll_analytics.position_efficiency(_models(spark, folder).fct_payroll_efficiency)
 
 
 def position_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary, efficiency and payroll share per primary position within each player type."""
     return payroll_analytics.position_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
 
 
 def country_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean efficiency per birth country with enough players, for scouting allocation."""
     return payroll_analytics.country_efficiency(_models(spark, folder).fct_payroll_efficiency)
 
 
 def country_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean efficiency per birth country and player type with enough players."""
     return payroll_analytics.country_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
 
 
 def pre_arbitration_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team season, the at-bat and innings shares of players early in their careers."""
     return payroll_analytics.pre_arbitration_share(_models(spark, folder).fct_payroll_efficiency)
 
 
 # franchise health
 def health_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite 0-100 health score per team season."""
     return franchise_health.health_score(_models(spark, folder).fct_team_performance)
 
 
 def franchise_health_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchises ranked by mean health over 2006 to 2016."""
     return franchise_health.franchise_health_ranking(_models(spark, folder).fct_team_performance)
 
 
 def value_franchises(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchises healthier than average on a below-average payroll over 2006 to 2016."""
     m = _models(spark, folder)
     return franchise_health.value_franchises(m.fct_team_performance, m.team_payroll)
 
 
 def health_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year health change labelled rebuilding, at risk or steady."""
     return franchise_health.health_trajectory(_models(spark, folder).fct_team_performance)
 
 
 def deterioration_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of winning seasons with a falling run differential, an early warning of decline."""
     return franchise_health.deterioration_streaks(_models(spark, folder).fct_team_performance)
 
 
 def competitive_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive healthy seasons per franchise."""
     return franchise_health.competitive_windows(_models(spark, folder).fct_team_performance)
 
 
 def rolling_postseason(spark: SparkSession, folder: str) -> DataFrame:
+    """Postseason appearances per franchise in the trailing five seasons."""
     return franchise_health.rolling_postseason(_models(spark, folder).fct_team_performance)
 
 
 def executive_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The six measures a front office should watch, per team season."""
     m = _models(spark, folder)
     return franchise_health.executive_scorecard(m.fct_team_performance, m.fct_payroll_efficiency)
 
 
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 44 declared column checks over staged models and marts, with failures and status."""
     return quality.quality_report(_models(spark, folder))
 
 
@@ -239,9 +285,11 @@ def streaming_stint_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def efficiency_by_salary_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Value bought at each salary tier, per player type."""
     return payroll_analytics.efficiency_by_salary_tier(_models(spark, folder).fct_payroll_efficiency)
 
 
 def payroll_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team season, the payroll share of the four best-paid lines beside the season's results."""
     m = _models(spark, folder)
     return payroll_analytics.payroll_concentration(m.stg_salaries, m.fct_team_performance)
