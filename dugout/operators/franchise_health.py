@@ -168,6 +168,27 @@ def competitive_windows(teams: DataFrame, min_health: float = 60.0) -> DataFrame
     return consecutive_runs(health_score(teams).where(F.col("health_score") >= min_health))
 
 
+def competitive_window_length_by_health(teams: DataFrame, min_health: float = 60.0) -> DataFrame:
+    """Per franchise: mean health over its scored seasons beside the number, mean length and longest
+    length of its competitive windows, to test whether healthy franchises keep their windows open longer.
+
+    Both sides are reduced to one row per franchise before they are joined.
+    """
+    scored = health_score(teams).where(F.col("health_score").isNotNull())
+    health = scored.groupBy("franchise_id").agg(
+        F.count(F.lit(1)).alias("scored_seasons"), F.avg("health_score").alias("mean_health")
+    )
+    windows = consecutive_runs(scored.where(F.col("health_score") >= min_health)).groupBy("franchise_id").agg(
+        F.count(F.lit(1)).alias("windows"),
+        (F.sum("seasons") / F.count(F.lit(1))).alias("mean_window_seasons"),
+        F.max("seasons").alias("longest_window"),
+    )
+    return health.join(windows, "franchise_id", "left").select(
+        "franchise_id", "scored_seasons", "mean_health",
+        F.coalesce("windows", F.lit(0)).alias("windows"), "mean_window_seasons", "longest_window",
+    )
+
+
 def rolling_postseason(teams: DataFrame, years: int = 5) -> DataFrame:
     """Postseason appearances per franchise over the trailing ``years`` seasons, the current one included.
 
@@ -315,6 +336,22 @@ qualifying as (select franchise_id, year_id from health_score where health_score
 
 ROLLING_POSTSEASON_SQL = over_models(ROLLING_POSTSEASON_CTE, "select * from rolling_postseason")
 
+COMPETITIVE_WINDOW_LENGTH_BY_HEALTH_SQL = over_models(HEALTH_CTE, """
+qualifying as (select franchise_id, year_id from health_score where health_score >= 60)""", f"""
+windows as ({_RUNS})""", """
+select h.franchise_id, h.scored_seasons, h.mean_health, coalesce(w.windows, 0) as windows,
+    w.mean_window_seasons, w.longest_window
+from (
+    select franchise_id, count(*) as scored_seasons, avg(health_score) as mean_health
+    from health_score where health_score is not null group by franchise_id
+) h
+left join (
+    select franchise_id, count(*) as windows, sum(seasons) / count(*) as mean_window_seasons,
+        max(seasons) as longest_window
+    from windows group by franchise_id
+) w on h.franchise_id = w.franchise_id
+""")
+
 EXECUTIVE_SCORECARD_SQL = over_models(HEALTH_CTE, ROLLING_POSTSEASON_CTE, """
 young as (
     select team_id, year_id,

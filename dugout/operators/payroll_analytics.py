@@ -159,6 +159,24 @@ def payroll_concentration(salaries: DataFrame, teams: DataFrame, top_n: int = 4)
     )
 
 
+def payroll_per_win(salaries: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team season: full payroll, wins, dollars per win and the season's rank by cost per win
+    (1 is the cheapest wins), the plain cost-of-winning view beside the per-player scores.
+
+    The payroll is a partial aggregation per team season; the ranking window runs
+    over one season's clubs, after that aggregation.
+    """
+    full = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("total_payroll"))
+    rows = full.join(teams.select("team_id", "year_id", "wins"), ["team_id", "year_id"], "inner").withColumn(
+        "payroll_per_win", sdiv("total_payroll", "wins")
+    )
+    season = Window.partitionBy("year_id", F.col("payroll_per_win").isNull()).orderBy("payroll_per_win")
+    return rows.select(
+        "team_id", "year_id", "total_payroll", "wins", "payroll_per_win",
+        F.when(F.col("payroll_per_win").isNotNull(), F.rank().over(season)).cast("bigint").alias("cost_rank"),
+    )
+
+
 def pre_arbitration_share(payroll: DataFrame, seasons: int = 3) -> DataFrame:
     """Per team season, the shares of at-bats and innings from players within ``seasons`` of their debut.
 
@@ -265,6 +283,21 @@ from (
 join fct_team_performance t on f.team_id = t.team_id and f.year_id = t.year_id
 """)
 
+PAYROLL_PER_WIN_SQL = over_models("""
+select f.team_id, f.year_id, f.total_payroll, t.wins, f.total_payroll / nullif(t.wins, 0) as payroll_per_win,
+    case when t.wins <> 0 then (
+        select count(*) + 1 from (
+            select s.team_id, s.year_id, cast(sum(s.salary) as bigint) as p from stg_salaries s
+            group by s.team_id, s.year_id
+        ) o join fct_team_performance ot on o.team_id = ot.team_id and o.year_id = ot.year_id
+        where o.year_id = f.year_id and ot.wins <> 0 and o.p / ot.wins < f.total_payroll / t.wins
+    ) end as cost_rank
+from (
+    select team_id, year_id, cast(sum(salary) as bigint) as total_payroll from stg_salaries group by team_id, year_id
+) f
+join fct_team_performance t on f.team_id = t.team_id and f.year_id = t.year_id
+""")
+
 PRE_ARBITRATION_SHARE_SQL = over_models("""
 select team_id, year_id,
     coalesce(sum(at_bats) filter (where player_type = 'Batter' and year_id - debut_year < 3), 0)

@@ -293,3 +293,14 @@ def payroll_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per team season, the payroll share of the four best-paid lines beside the season's results."""
     m = _models(spark, folder)
     return payroll_analytics.payroll_concentration(m.stg_salaries, m.fct_team_performance)
+
+
+def competitive_window_length_by_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per franchise, mean health beside the number and length of its competitive windows."""
+    return franchise_health.competitive_window_length_by_health(_models(spark, folder).fct_team_performance)
+
+
+def payroll_per_win(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team season, full payroll per win and the season's rank by cost per win."""
+    m = _models(spark, folder)
+    return payroll_analytics.payroll_per_win(m.stg_salaries, m.fct_team_performance)

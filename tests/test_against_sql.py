@@ -62,6 +62,9 @@ CASES = {
     "quality_report": (jobs.quality_report, qa.QUALITY_REPORT_SQL),
     "efficiency_by_salary_tier": (jobs.efficiency_by_salary_tier, pa.EFFICIENCY_BY_SALARY_TIER_SQL),
     "payroll_concentration": (jobs.payroll_concentration, pa.PAYROLL_CONCENTRATION_SQL),
+    "competitive_window_length_by_health": (jobs.competitive_window_length_by_health,
+                                            fh.COMPETITIVE_WINDOW_LENGTH_BY_HEALTH_SQL),
+    "payroll_per_win": (jobs.payroll_per_win, pa.PAYROLL_PER_WIN_SQL),
     "build_marts": (jobs.build_marts, build.BUILD_MARTS_SQL),
     "streaming_stint_rollup": (jobs.streaming_stint_rollup, ms.BATTING_SEASONS_SQL),
 }
