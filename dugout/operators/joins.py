@@ -1,4 +1,4 @@
-"""Join helpers that make the broadcast decision from a measured size instead of an estimate."""
+"""Combining DataFrames: joins that broadcast a side only after measuring it, and a balanced union."""
 
 from __future__ import annotations
 
@@ -20,3 +20,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL (by column name) of many frames, combined pairwise.
+
+    Every union re-checks the whole plan beneath it, so a left-deep chain of n
+    unions costs time quadratic in n while planning; a balanced tree keeps it near
+    n log n. The rows are the same either way.
+    """
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]

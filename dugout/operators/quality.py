@@ -14,12 +14,11 @@ are shuffled; ``unique`` groups the column and keeps repeated values.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions import labels
+from dugout.operators.joins import union_all
 from dugout.operators.model_sql import over_models
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
@@ -110,16 +109,38 @@ def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> Data
     return bad.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _column_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
+    """The ``not_null`` and ``accepted_values`` checks of a model in one aggregation pass over it.
+
+    A value outside its list is kept and every other value becomes NULL before
+    the distinct count, so partial aggregation leaves only the bad values to shuffle.
+    """
+    aggs, names = [], []
+    for column in checks.not_null:
+        aggs.append(F.count_if(F.col(column).isNull()).alias(f"{NOT_NULL}:{column}"))
+        names.append((NOT_NULL, column))
+    for column, values in checks.accepted_values.items():
+        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(values), F.col(column))
+        aggs.append(F.count_distinct(bad).alias(f"{ACCEPTED_VALUES}:{column}"))
+        names.append((ACCEPTED_VALUES, column))
+    counts = df.agg(*aggs)
+    labelled = [f"{kind}:{column}" for kind, column in names]
+    rows = counts.unpivot([], labelled, "check", "failures")
+    kind_and_column = F.split(F.col("check"), ":", 2)
+    return rows.select(
+        F.lit(checks.model).alias("model"), kind_and_column[1].alias("column_name"),
+        kind_and_column[0].alias("check_name"), F.col("failures").cast("bigint").alias("failures"),
+    )
+
+
 def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     """Every check declared on one model: ``(model, column_name, check_name, failures)``."""
     parts = []
-    if checks.not_null:
-        parts.append(_rows(checks.model, NOT_NULL, check_not_null(df, checks.not_null)))
+    if checks.not_null or checks.accepted_values:
+        parts.append(_column_checks(df, checks))
     for column in checks.unique:
         parts.append(_rows(checks.model, UNIQUE, check_unique(df, column), column))
-    for column, values in checks.accepted_values.items():
-        parts.append(_rows(checks.model, ACCEPTED_VALUES, check_accepted_values(df, column, values), column))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def quality_report(models, checks: list[ModelChecks] = DECLARED_CHECKS) -> DataFrame:
@@ -129,7 +150,7 @@ def quality_report(models, checks: list[ModelChecks] = DECLARED_CHECKS) -> DataF
     DataFrame, such as :class:`dugout.plans.models.Models` or its copy whose marts
     are the written tables. A failing check is reported, not raised.
     """
-    report = reduce(DataFrame.unionByName, [run_checks(models.model(c.model), c) for c in checks])
+    report = union_all([run_checks(models.model(c.model), c) for c in checks])
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 

@@ -7,12 +7,12 @@ rebuilds from the raw tables and ends with the same tables and reports.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import payroll, players, quality
+from dugout.operators.joins import union_all
 from dugout.operators.model_sql import over_models
 from dugout.operators.quality import QUALITY_CTE
 from dugout.plans.models import MART_MODELS, Models
@@ -60,8 +60,7 @@ def build_marts(models: Models, location: str, database: str | None = None) -> t
     written["fct_payroll_efficiency"] = publish_table(
         payroll.fct_payroll_efficiency(paid, written["dim_players"]), "fct_payroll_efficiency", location, database
     )
-    report = reduce(
-        DataFrame.unionByName,
+    report = union_all(
         [written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
          for name in MART_MODELS],
     )
