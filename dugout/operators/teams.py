@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions import labels
-from dugout.functions.numeric import rnd, sdiv
+from dugout.functions import labels, metrics
 
 WORLD_SERIES = "WS"
 
@@ -73,12 +72,12 @@ def int_team_season_performance(teams: DataFrame, series: DataFrame) -> DataFram
     return t.select(
         "team_id", "year_id", "league_id", "division_id", "franchise_id", "team_name",
         "wins", "losses", "games_played",
-        rnd(sdiv("wins", F.col("wins") + F.col("losses")), 3).alias("win_pct"),
+        metrics.win_pct().alias("win_pct"),
         "runs_scored", "at_bats", "hits", "home_runs", "walks", "strikeouts",
         "runs_allowed", "era", "saves", "hits_allowed", "hr_allowed", "walks_allowed", "strikeouts_by_pitchers",
-        (F.col("runs_scored") - F.col("runs_allowed")).alias("run_differential"),
-        rnd(sdiv("runs_scored", "games_played"), 2).alias("runs_per_game"),
-        rnd(sdiv("runs_allowed", "games_played"), 2).alias("runs_allowed_per_game"),
+        metrics.run_differential().alias("run_differential"),
+        metrics.runs_per_game("runs_scored").alias("runs_per_game"),
+        metrics.runs_per_game("runs_allowed").alias("runs_allowed_per_game"),
         "made_postseason", "won_world_series",
         labels.baseball_era("year_id").alias("baseball_era"),
     )

@@ -54,6 +54,13 @@ def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def scan_source(spark: SparkSession, table: str, folder: str | None = None, namespace: str = "raw") -> DataFrame:
+    """One declared raw table: ``<folder>/<table>.parquet`` when a folder is given, else the catalog table."""
+    if folder is not None:
+        return read_raw_parquet(spark, folder, table)
+    return conform(spark.table(f"`{namespace}`.`{table}`"), table)
+
+
 class RawTables(Mapping):
     """Raw tables keyed by name, each opened on first use only.
 
@@ -82,12 +89,12 @@ class RawTables(Mapping):
 
 def read_raw_folder(spark: SparkSession, folder: str, tables: Iterable[str] = RAW_TABLES) -> RawTables:
     """The raw tables of a Parquet folder, keyed by table name; each is opened when first used."""
-    return RawTables(lambda table: read_raw_parquet(spark, folder, table), tables)
+    return RawTables(lambda table: scan_source(spark, table, folder=folder), tables)
 
 
 def read_raw_catalog(spark: SparkSession, namespace: str = "raw", tables: Iterable[str] = RAW_TABLES) -> RawTables:
     """The raw tables held in a catalog namespace, as written by :func:`load_sources`."""
-    return RawTables(lambda table: conform(spark.table(f"{namespace}.{table}"), table), tables)
+    return RawTables(lambda table: scan_source(spark, table, namespace=namespace), tables)
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
