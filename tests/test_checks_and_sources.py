@@ -179,3 +179,13 @@ def test_team_totals_are_not_a_window_over_the_fact(spark):
 def test_per_type_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(jobs.top_efficiency_by_type(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_command_line_runs_a_job(spark):
+    from dugout.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="dugout-cli-")
+    assert main(["job", "postseason_rate_by_profile", "--tables", data_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(f"{out}/postseason_rate_by_profile")
+    expected = jobs.postseason_rate_by_profile(spark, data_dir("sf0.001"))
+    assert sorted(written.collect()) == sorted(expected.collect())
