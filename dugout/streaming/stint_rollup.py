@@ -34,7 +34,9 @@ def batting_lines_stream(spark: SparkSession, source: str, file_pattern: str | N
     """Batting lines of the raw layout arriving as files in the ``source`` folder, read with a declared schema."""
     reader = spark.readStream.schema(raw_schema("batting")).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # A stream needs its schema up front, which CSV applies by position; checking each file's header
+        # against the declared names makes a file with reordered columns fail instead of loading shifted values.
+        reader = reader.option("header", True).option("enforceSchema", False)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:

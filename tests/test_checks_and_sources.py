@@ -189,3 +189,19 @@ def test_command_line_runs_a_job(spark):
     written = spark.read.parquet(f"{out}/postseason_rate_by_profile")
     expected = jobs.postseason_rate_by_profile(spark, data_dir("sf0.001"))
     assert sorted(written.collect()) == sorted(expected.collect())
+
+
+def test_csv_stream_matches_batch_and_rejects_reordered_columns(spark):
+    small = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{small}/batting.parquet")
+    run = tempfile.mkdtemp(prefix="dugout-csv-stream-")
+    lines.write.option("header", True).csv(f"{run}/in-order")
+    totals = run_stint_rollup(spark, f"{run}/in-order", f"{run}/out1", f"{run}/ck1", fmt="csv")
+    expected = jobs.batting_seasons(spark, small)
+    assert totals.select(*expected.columns).exceptAll(expected).count() == 0
+    assert expected.exceptAll(totals.select(*expected.columns)).count() == 0
+
+    swapped = ["yearID", "playerID"] + [c for c in lines.columns if c not in ("yearID", "playerID")]
+    lines.select(*swapped).write.option("header", True).csv(f"{run}/swapped")
+    with pytest.raises(Exception):
+        run_stint_rollup(spark, f"{run}/swapped", f"{run}/out2", f"{run}/ck2", fmt="csv")
