@@ -189,6 +189,34 @@ def competitive_window_length_by_health(teams: DataFrame, min_health: float = 60
     )
 
 
+def franchise_payroll_trend(teams: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Per franchise season: full payroll and its change from the previous season, beside the changes in
+    win percentage and health score, for spotting spending that does not move results.
+
+    Each franchise season is first reduced to one row (repeated rows count once), so
+    the previous season is a plain equi-join on ``year_id - 1``; a missing previous
+    season gives NULL changes.
+    """
+    payroll = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("total_payroll"))
+    seasons = (
+        with_health(teams)
+        .join(payroll, ["team_id", "year_id"], "inner")
+        .groupBy("franchise_id", "year_id")
+        .agg(F.max("total_payroll").alias("total_payroll"), F.max("win_pct").alias("win_pct"),
+             F.max("health_score").alias("health_score"))
+    )
+    before = seasons.select(
+        "franchise_id", (F.col("year_id") + 1).alias("year_id"), F.col("total_payroll").alias("_payroll_before"),
+        F.col("win_pct").alias("_win_before"), F.col("health_score").alias("_health_before"),
+    )
+    return seasons.join(before, ["franchise_id", "year_id"], "left").select(
+        "franchise_id", "year_id", "total_payroll",
+        (F.col("total_payroll") - F.col("_payroll_before")).alias("payroll_change"),
+        (F.col("win_pct") - F.col("_win_before")).alias("win_pct_change"),
+        (F.col("health_score") - F.col("_health_before")).alias("health_change"),
+    )
+
+
 def rolling_postseason(teams: DataFrame, years: int = 5) -> DataFrame:
     """Postseason appearances per franchise over the trailing ``years`` seasons, the current one included.
 
@@ -336,6 +364,21 @@ qualifying as (select franchise_id, year_id from health_score where health_score
 
 ROLLING_POSTSEASON_SQL = over_models(ROLLING_POSTSEASON_CTE, "select * from rolling_postseason")
 
+FRANCHISE_PAYROLL_TREND_SQL = over_models(HEALTH_CTE, """
+seasons as (
+    select h.franchise_id, h.year_id, max(p.total_payroll) as total_payroll, max(h.win_pct) as win_pct,
+        max(h.health_score) as health_score
+    from health_score h
+    join (select team_id, year_id, cast(sum(salary) as bigint) as total_payroll from stg_salaries
+          group by team_id, year_id) p on h.team_id = p.team_id and h.year_id = p.year_id
+    group by h.franchise_id, h.year_id
+)""", """
+select s.franchise_id, s.year_id, s.total_payroll, s.total_payroll - b.total_payroll as payroll_change,
+    s.win_pct - b.win_pct as win_pct_change, s.health_score - b.health_score as health_change
+from seasons s
+left join seasons b on b.franchise_id = s.franchise_id and b.year_id = s.year_id - 1
+""")
+
 COMPETITIVE_WINDOW_LENGTH_BY_HEALTH_SQL = over_models(HEALTH_CTE, """
 qualifying as (select franchise_id, year_id from health_score where health_score >= 60)""", f"""
 windows as ({_RUNS})""", """

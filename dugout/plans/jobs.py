@@ -304,3 +304,9 @@ def payroll_per_win(spark: SparkSession, folder: str) -> DataFrame:
     """Per team season, full payroll per win and the season's rank by cost per win."""
     m = _models(spark, folder)
     return payroll_analytics.payroll_per_win(m.stg_salaries, m.fct_team_performance)
+
+
+def franchise_payroll_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per franchise season, the change in full payroll beside the changes in win percentage and health."""
+    m = _models(spark, folder)
+    return franchise_health.franchise_payroll_trend(m.fct_team_performance, m.stg_salaries)

@@ -65,6 +65,7 @@ CASES = {
     "competitive_window_length_by_health": (jobs.competitive_window_length_by_health,
                                             fh.COMPETITIVE_WINDOW_LENGTH_BY_HEALTH_SQL),
     "payroll_per_win": (jobs.payroll_per_win, pa.PAYROLL_PER_WIN_SQL),
+    "franchise_payroll_trend": (jobs.franchise_payroll_trend, fh.FRANCHISE_PAYROLL_TREND_SQL),
     "build_marts": (jobs.build_marts, build.BUILD_MARTS_SQL),
     "streaming_stint_rollup": (jobs.streaming_stint_rollup, ms.BATTING_SEASONS_SQL),
 }
