@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dugout.functions.numeric import _col
+from dugout.functions.sqltext import sql_string
 
 # Historical eras by season: (first season after the era, label), then the label for every later season.
 BASEBALL_ERAS = [
@@ -74,73 +74,69 @@ ACCEPTED_POSITIONS = ["P", "C", "1B", "2B", "3B", "SS", "OF", "Unknown", "PH", "
 BATTER, PITCHER = "Batter", "Pitcher"
 
 
-def baseball_era(year) -> Column:
-    year = _col(year)
-    out = None
-    for bound, label in BASEBALL_ERAS:
-        out = F.when(year < bound, label) if out is None else out.when(year < bound, label)
-    return out.otherwise(LATEST_BASEBALL_ERA)
+def _name(column: str) -> str:
+    if not isinstance(column, str):
+        raise TypeError("label classifiers take column names")
+    return f"`{column}`"
 
 
-def team_era(year) -> Column:
-    year = _col(year)
-    out = None
-    for first, label in TEAM_ERAS:
-        out = F.when(year >= first, label) if out is None else out.when(year >= first, label)
-    return out.otherwise(OLDEST_TEAM_ERA)
+def _number(value) -> str:
+    """A numeric SQL literal: doubles carry the D suffix, since a bare decimal point would make a DECIMAL."""
+    return f"{float(value)!r}D" if isinstance(value, float) else str(int(value))
 
 
-def team_profile(era, runs_scored, era_cut: float = 3.80, runs_cut: int = 750) -> Column:
+def _case(branches: list[tuple[str, str]], otherwise: str) -> Column:
+    """One ``CASE WHEN`` expression, built from SQL text so the whole chain is a single expression."""
+    body = " ".join(f"WHEN {condition} THEN {sql_string(label)}" for condition, label in branches)
+    return F.expr(f"CASE {body} ELSE {sql_string(otherwise)} END")
+
+
+def baseball_era(year: str) -> Column:
+    return _case([(f"{_name(year)} < {bound}", label) for bound, label in BASEBALL_ERAS], LATEST_BASEBALL_ERA)
+
+
+def team_era(year: str) -> Column:
+    return _case([(f"{_name(year)} >= {first}", label) for first, label in TEAM_ERAS], OLDEST_TEAM_ERA)
+
+
+def team_profile(era: str, runs_scored: str, era_cut: float = 3.80, runs_cut: int = 750) -> Column:
     """One chain over both halves, so a NULL ERA or run total lands on the average profile."""
-    era, runs = _col(era), _col(runs_scored)
-    return (
-        F.when((era <= era_cut) & (runs >= runs_cut), PROFILE_ELITE_BOTH)
-        .when((era <= era_cut) & (runs < runs_cut), PROFILE_ELITE_PITCHING)
-        .when((era > era_cut) & (runs >= runs_cut), PROFILE_ELITE_OFFENSE)
-        .otherwise(PROFILE_AVERAGE)
+    low_era, high_era = f"{_name(era)} <= {_number(era_cut)}", f"{_name(era)} > {_number(era_cut)}"
+    many, few = f"{_name(runs_scored)} >= {_number(runs_cut)}", f"{_name(runs_scored)} < {_number(runs_cut)}"
+    return _case(
+        [(f"{low_era} AND {many}", PROFILE_ELITE_BOTH), (f"{low_era} AND {few}", PROFILE_ELITE_PITCHING),
+         (f"{high_era} AND {many}", PROFILE_ELITE_OFFENSE)],
+        PROFILE_AVERAGE,
     )
 
 
-def win_tier(win_pct) -> Column:
-    win_pct = _col(win_pct)
-    out = None
-    for low, label in WIN_TIERS:
-        out = F.when(win_pct >= low, label) if out is None else out.when(win_pct >= low, label)
-    return out.otherwise(LOWEST_WIN_TIER)
+def win_tier(win_pct: str) -> Column:
+    return _case([(f"{_name(win_pct)} >= {_number(low)}", label) for low, label in WIN_TIERS], LOWEST_WIN_TIER)
 
 
-def ops_tier(at_bats, unrounded_ops, min_at_bats: int = 100) -> Column:
+def ops_tier(at_bats: str, unrounded_ops: str, min_at_bats: int = 100) -> Column:
     """Tier on the OPS sum before its final rounding, so 0.3 + 0.6 (just under 0.9) is not Elite."""
-    out = F.when(_col(at_bats) < min_at_bats, SHORT_BATTING_SEASON)
-    for low, label in OPS_TIERS:
-        out = out.when(_col(unrounded_ops) >= low, label)
-    return out.otherwise(LOWEST_OPS_TIER)
+    branches = [(f"{_name(at_bats)} < {_number(min_at_bats)}", SHORT_BATTING_SEASON)]
+    branches += [(f"{_name(unrounded_ops)} >= {_number(low)}", label) for low, label in OPS_TIERS]
+    return _case(branches, LOWEST_OPS_TIER)
 
 
-def pitcher_role(games_started, saves) -> Column:
-    return (
-        F.when(_col(games_started) >= 10, ROLE_STARTER)
-        .when(_col(saves) >= 10, ROLE_CLOSER)
-        .otherwise(ROLE_RELIEVER)
-    )
+def pitcher_role(games_started: str, saves: str) -> Column:
+    return _case([(f"{_name(games_started)} >= 10", ROLE_STARTER), (f"{_name(saves)} >= 10", ROLE_CLOSER)],
+                 ROLE_RELIEVER)
 
 
-def era_tier(innings_pitched, era_calculated, min_innings: int = 50) -> Column:
-    out = F.when(_col(innings_pitched) < min_innings, SHORT_PITCHING_SEASON)
-    for high, label in ERA_TIERS:
-        out = out.when(_col(era_calculated) <= high, label)
-    return out.otherwise(HIGHEST_ERA_TIER)
+def era_tier(innings_pitched: str, era_calculated: str, min_innings: int = 50) -> Column:
+    branches = [(f"{_name(innings_pitched)} < {_number(min_innings)}", SHORT_PITCHING_SEASON)]
+    branches += [(f"{_name(era_calculated)} <= {_number(high)}", label) for high, label in ERA_TIERS]
+    return _case(branches, HIGHEST_ERA_TIER)
 
 
-def salary_tier(salary) -> Column:
-    salary = _col(salary)
-    out = None
-    for low, label in SALARY_TIERS:
-        out = F.when(salary >= low, label) if out is None else out.when(salary >= low, label)
-    return out.otherwise(LOWEST_SALARY_TIER)
+def salary_tier(salary: str) -> Column:
+    return _case([(f"{_name(salary)} >= {_number(low)}", label) for low, label in SALARY_TIERS], LOWEST_SALARY_TIER)
 
 
-def normalize_position(position) -> Column:
+def normalize_position(position: str) -> Column:
     """Merge the three outfield positions; every other value, lower case included, stays as it is."""
-    position = _col(position)
-    return F.when(position.isin(OUTFIELD_POSITIONS), F.lit(OUTFIELD)).otherwise(position)
+    listed = ", ".join(sql_string(p) for p in OUTFIELD_POSITIONS)
+    return F.expr(f"CASE WHEN {_name(position)} IN ({listed}) THEN {sql_string(OUTFIELD)} ELSE {_name(position)} END")

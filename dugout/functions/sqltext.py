@@ -9,3 +9,8 @@ def with_ctes(*parts: str) -> str:
     *ctes, final = parts
     body = ",\n".join(c.strip().rstrip(",") for c in ctes if c.strip())
     return (f"with {body}\n" if body else "") + final.strip()
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal for an expression given as text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,18 +6,20 @@ Three kinds of check, each counting failures instead of raising:
 * ``unique``: distinct non-null values that occur more than once;
 * ``accepted_values``: distinct non-null values outside a list (exact, case-sensitive).
 
-All ``not_null`` checks of a model share one aggregation pass; ``accepted_values``
-filters to the violating values before deduplicating them, so only bad values
-are shuffled; ``unique`` groups the column and keeps repeated values.
+The ``not_null`` and ``accepted_values`` checks of a model share one aggregation
+pass, in which only values outside their lists survive into the distinct count;
+each ``unique`` check groups its column and keeps the repeated values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions import labels
+from dugout.functions.sqltext import sql_string
 from dugout.operators.joins import union_all
 from dugout.operators.model_sql import over_models
 
@@ -115,22 +117,21 @@ def _column_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
     A value outside its list is kept and every other value becomes NULL before
     the distinct count, so partial aggregation leaves only the bad values to shuffle.
     """
-    aggs, names = [], []
+    aggs, cells = [], []
     for column in checks.not_null:
-        aggs.append(F.count_if(F.col(column).isNull()).alias(f"{NOT_NULL}:{column}"))
-        names.append((NOT_NULL, column))
+        aggs.append(f"count_if(`{column}` IS NULL)")
+        cells.append((NOT_NULL, column))
     for column, values in checks.accepted_values.items():
-        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(values), F.col(column))
-        aggs.append(F.count_distinct(bad).alias(f"{ACCEPTED_VALUES}:{column}"))
-        names.append((ACCEPTED_VALUES, column))
-    counts = df.agg(*aggs)
-    labelled = [f"{kind}:{column}" for kind, column in names]
-    rows = counts.unpivot([], labelled, "check", "failures")
-    kind_and_column = F.split(F.col("check"), ":", 2)
-    return rows.select(
-        F.lit(checks.model).alias("model"), kind_and_column[1].alias("column_name"),
-        kind_and_column[0].alias("check_name"), F.col("failures").cast("bigint").alias("failures"),
-    )
+        listed = ", ".join(sql_string(v) for v in values)
+        aggs.append(f"count(DISTINCT CASE WHEN `{column}` IS NOT NULL AND `{column}` NOT IN ({listed}) THEN `{column}` END)")
+        cells.append((ACCEPTED_VALUES, column))
+    # One aggregate row with a count per check, turned into one row per check by ``stack``.
+    counts = df.selectExpr(*[f"{agg} AS `_check{i}`" for i, agg in enumerate(aggs)])
+    stacked = ", ".join(f"{sql_string(kind)}, {sql_string(column)}, `_check{i}`" for i, (kind, column) in enumerate(cells))
+    return counts.selectExpr(
+        f"{sql_string(checks.model)} AS model",
+        f"stack({len(cells)}, {stacked}) AS (check_name, column_name, failures)",
+    ).selectExpr("model", "column_name", "check_name", "CAST(failures AS BIGINT) AS failures")
 
 
 def run_checks(df: DataFrame, checks: ModelChecks) -> DataFrame:
