@@ -123,8 +123,11 @@ class Models:
 
     @cached_property
     def team_payroll(self) -> DataFrame:
-        """Payroll over paid, qualified seasons (two-way seasons counted twice)."""
-        return payroll.team_payroll(self.paid_seasons)
+        """Payroll over paid, qualified seasons (two-way seasons counted twice).
+
+        Read once, the paid seasons need no copy; the copy is used when it already exists.
+        """
+        return payroll.team_payroll(self.__dict__.get("paid_seasons", self.int_player_salary_performance))
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
