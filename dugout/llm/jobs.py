@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import personal_data, token_files, warc
+from dugout.llm import personal_data, token_files, toxicity, warc
+from dugout.llm.training import is_held_out
 from dugout.sources.sinks import fresh_folder
 
 
@@ -49,3 +50,12 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         personal_data.span_list("spans").alias("spans"),
         F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a model that learns from the labels outside the held-out fold."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, read_table(spark, folder, "labels"))
+    return toxicity.with_toxicity(documents, model, into="score").select(
+        "doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
