@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import personal_data, token_files, toxicity, warc
+from dugout.llm import personal_data, quality_classifier, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
 from dugout.sources.sinks import fresh_folder
 
@@ -59,3 +59,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.with_toxicity(documents, model, into="score").select(
         "doc_id", is_held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def quality_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate every document's quality and select those that are more likely sound than not.
+
+    The labels give three grades: 0 for poor text, 1 for sound text that is toxic, 2 for sound text that is not. A document
+    is kept when its chance of grade 1 or better is at least one half, since toxicity has a filter of its own.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    grade = F.col("quality") * (2 - F.col("toxic"))
+    model = quality_classifier.fit(documents, read_table(spark, folder, "labels"), grade, levels=3)
+    return quality_classifier.with_quality(documents, model).select(
+        "doc_id",
+        is_held_out("doc_id").alias("held_out"),
+        "rating.expected_grade",
+        F.col("rating.tail")[0].alias("p_sound"),
+        F.col("rating.tail")[1].alias("p_good"),
+        (F.col("rating.tail")[0] >= 0.5).alias("kept"),
+    )

@@ -194,16 +194,19 @@ def fit(
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(characters)
         for frame in frames:
-            found = [sorted({f for w in restorer.words(t) for f in word_features(w)}) for t in frame["text"]]
+            found = [
+                np.array(sorted({f for w in restorer.words(t) for f in word_features(w)}), np.int64).tobytes()
+                for t in frame["text"]
+            ]
             yield pd.DataFrame({"features": found, "label": frame["label"], "weight": frame["weight"]})
 
     asked = F.when(F.col(label).isin(0, 1), F.col(label).cast("int"))
     sample = labelled_sample(documents, labels, asked, per_class, doc_id, text)
-    rows = sample.mapInPandas(features, "features array<long>, label int, weight double").toPandas()
+    rows = sample.mapInPandas(features, "features binary, label int, weight double").toPandas()
     toxic, weight = rows["label"].to_numpy(float), rows["weight"].to_numpy(float)
     if len(set(toxic)) < 2:
         return ToxicityModel(characters, {}, -20.0 if not toxic.sum() else 20.0)
-    numbers = [np.asarray(f, np.int64) for f in rows["features"]]
+    numbers = [np.frombuffer(f, np.int64) for f in rows["features"]]
     every, place = np.unique(np.concatenate(numbers), return_inverse=True)
     owner = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
     with_toxic, total = np.bincount(place, toxic[owner], len(every)), np.bincount(place, minlength=len(every))
