@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import personal_data, quality_classifier, token_files, toxicity, warc
+from dugout.llm import near_duplicates, personal_data, quality_classifier, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
 from dugout.sources.sinks import fresh_folder
 
@@ -78,3 +78,9 @@ def quality_ratings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("rating.tail")[1].alias("p_good"),
         (F.col("rating.tail")[0] >= 0.5).alias("kept"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents: four-word shingles, fingerprints within four bits."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -28,3 +28,14 @@ def with_key_facts(
     )
     back = per_key.select(key, *facts, F.explode("_salts").alias("_salt"))
     return salted.join(back, [key, "_salt"], "left").drop("_salt")
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, spread_by: list[str], salts: int = 64) -> DataFrame:
+    """Left-join a table with one row per key, where one key may hold a large share of ``rows``.
+
+    As in :func:`with_key_facts`, a key's rows are spread over sub-keys. Each fact goes to the sub-keys that exist.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    needed = salted.select(key, "_salt").distinct().groupBy(key).agg(F.collect_set("_salt").alias("_salts"))
+    back = needed.join(facts, key).withColumn("_salt", F.explode("_salts")).drop("_salts")
+    return salted.join(back, [key, "_salt"], "left").drop("_salt")
