@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import near_duplicates, personal_data, quality_classifier, token_files, toxicity, warc
+from dugout.llm import mixing, near_duplicates, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
-from dugout.sources.sinks import fresh_folder
+from dugout.sources.sinks import cut_lineage, fresh_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents: four-word shingles, fingerprints within four bits."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, radius=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to 150 % of their words, with sources weighted 3, 1 and 2 in turn and none taken over twice."""
+    documents = read_table(spark, folder, "documents")
+    sizes = cut_lineage(documents.select("doc_id", "source", mixing.text_words().alias("size")), "document-sizes")
+    mix = mixing.mix_sources(sizes, weights=[3, 1, 2], budget=1.5, most=2)
+    return mix.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(
+        "doc_id",
+        (F.col("size") / F.col("repeats")).cast("long").alias("size"),
+        "source_size",
+        "target",
+        (F.col("size") / F.col("repeats") * F.col("copies")).cast("long").alias("taken"),
+        "source",
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its text statistics against the core of its language and source."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return quality_rules.judge(documents).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
