@@ -21,8 +21,8 @@ STATISTICS = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.15,
     "ln(1 + 100 * n_symbols / word_chars)": 0.35,
-    "ln(1 + 100 * n_dup_lines / n_words)": 0.35,
-    "ln(1 + 100 * n_repeat_words / n_words)": 0.5,
+    "ln(1 + 100 * n_dup_lines / n_words)": 0.5,
+    "n_repeat_words / n_words": 0.1,
 }
 #: The share of texts in the core, and what its covariance is multiplied by to match that of a normal distribution (5 statistics).
 CORE_SHARE, CORE_FACTOR = 0.75, 1.41
