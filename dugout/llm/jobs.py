@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
+from dugout.llm import decontamination, licenses, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
 from dugout.sources.sinks import cut_lineage, fresh_folder
 
@@ -112,3 +112,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List every benchmark item that a document contains, with the place and similarity of the best match."""
     return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """List the licence notices in all documents with their family, and whether a known notice confirms it."""
+    return licenses.find_notices(read_table(spark, folder, "documents").select("doc_id", "text"))
