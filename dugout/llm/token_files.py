@@ -18,8 +18,10 @@ from __future__ import annotations
 import io
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -37,7 +39,7 @@ FILES = "part int, file string, documents long, ids long, bytes long"
 DOCUMENTS = "part int, doc_id long, file_start long, n_tokens long, ids_crc32 long"
 NO_ID = -(2**63)
 BATCH_ROWS = 20_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS, KNOWN_PIECES = 300_000, 600_000
 
 
 def split_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
@@ -169,13 +171,17 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            if len(self.pieces) >= self.limit:
-                self.pieces.clear()
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            if len(self.pieces) >= KNOWN_PIECES:  # pieces that are asked for again move on to the new generation
+                self.older, self.pieces = self.pieces, {}
+            ids = self.older.get(piece)
+            if ids is None:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+                ids = struct.pack(f"<{len(found)}I", *found)
             self.pieces[piece] = ids
         return ids
 
@@ -209,17 +215,26 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@lru_cache(1)
+def encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
+    """The encoder of this process, kept from task to task with the words it knows."""
+    return WordEncoder(tokenizer_json) if drops_white_space(tokenizer_json) else TextEncoder(tokenizer_json)
+
+
 def drops_white_space(tokenizer_json: str) -> bool:
     """Whether the tokenizer's own rules split at white space and leave it out, so that words can be encoded apart."""
     rules = json.loads(tokenizer_json)
     splitter = rules.get("pre_tokenizer") or {}
     steps = splitter.get("pretokenizers", [splitter])
-    return any(
-        step.get("type") in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
-        or (step.get("type") == "Split" and step.get("behavior") == "Removed" and step.get("invert")
-            and "[^\\s\\p{L}\\p{N}]+" in str(step.get("pattern")) and " ?" not in str(step.get("pattern")))
-        for step in steps
-    )
+    for step in steps:
+        pattern = step.get("pattern")
+        rule = pattern.get("Regex", "") if isinstance(pattern, dict) else ""
+        if step.get("type") in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer"):
+            return True
+        if step.get("type") == "Split" and step.get("behavior") == "Removed" and step.get("invert"):
+            # The rule names what is kept: no alternative may match white space.
+            return r"[^\s\p{L}\p{N}]+" in rule and " ?" not in rule and r"|\s" not in rule
+    return False
 
 
 def write_token_files(
@@ -243,14 +258,13 @@ def write_token_files(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as source:
         tokenizer_json = source.read()
-    by_word = drops_white_space(tokenizer_json)
     rows = documents.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
     )
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_json) if by_word else TextEncoder(tokenizer_json)
+        encode = encoder(tokenizer_json)
         end, file, writer, ids = np.array([end_id], "<u4").tobytes(), new_file(folder, ".ids"), None, 0
         for batch in batches:
             for key, body in zip(*batch.columns):
