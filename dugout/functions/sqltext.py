@@ -1,16 +1,8 @@
-"""Composing the plain-SQL statements of the models, kept beside each model as an independent statement
-of what it computes. The statements are standard SQL over the raw tables registered under their names."""
+"""SQL text for expressions that are quicker to build as one string."""
 
 from __future__ import annotations
 
 
-def with_ctes(*parts: str) -> str:
-    """``WITH <cte>, <cte>, ... <final select>``: every part but the last is a named common table expression."""
-    *ctes, final = parts
-    body = ",\n".join(c.strip().rstrip(",") for c in ctes if c.strip())
-    return (f"with {body}\n" if body else "") + final.strip()
-
-
 def sql_string(value: str) -> str:
     """A SQL string literal for an expression given as text."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

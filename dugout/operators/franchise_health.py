@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.functions.numeric import exact_mean
+from dugout.functions.numeric import exact_mean, pop_corr
 from dugout.operators import payroll_analytics
-from dugout.operators.model_sql import over_models
 from dugout.operators.team_analytics import payroll_with_performance
 
 # Default weights of the health components: postseason presence, win percentage, ERA and scoring.
@@ -49,6 +48,11 @@ def with_health(teams: DataFrame, weights: tuple[float, float, float, float] = E
     return scored.withColumn("health_score", score)
 
 
+def settled(value: str | F.Column) -> F.Column:
+    """A score as decisions compare it: to nine places, so that the order of a sum never decides."""
+    return F.round(F.col(value) if isinstance(value, str) else value, 9)
+
+
 def health_score(teams: DataFrame, weights: tuple[float, float, float, float] = EQUAL_WEIGHTS) -> DataFrame:
     """Composite 0-100 health score per team season, with its component ranks."""
     return with_health(teams, weights).select(
@@ -73,7 +77,7 @@ def franchise_health_ranking(teams: DataFrame, first: int = 2006, last: int = 20
         .agg(F.count(F.lit(1)).alias("seasons"), F.avg("health_score").alias("mean_health"))
     )
     return per_franchise.withColumn(
-        "health_rank", F.rank().over(Window.orderBy(F.col("mean_health").desc())).cast("bigint")
+        "health_rank", F.rank().over(Window.orderBy(settled("mean_health").desc())).cast("bigint")
     )
 
 
@@ -99,7 +103,7 @@ def value_franchises(teams: DataFrame, payrolls: DataFrame, first: int = 2006, l
     return (
         health.join(pay, "franchise_id", "inner")
         .withColumns({"_health_avg": F.avg("mean_health").over(every), "_payroll_avg": F.avg("mean_payroll").over(every)})
-        .where((F.col("mean_health") > F.col("_health_avg")) & (F.col("mean_payroll") < F.col("_payroll_avg")))
+        .where((settled("mean_health") > settled("_health_avg")) & (settled("mean_payroll") < settled("_payroll_avg")))
         .select("franchise_id", "mean_health", "mean_payroll")
     )
 
@@ -117,8 +121,8 @@ def health_trajectory(teams: DataFrame) -> DataFrame:
                            F.col("health_score").alias("_before"))
     change = F.col("health_score") - F.col("_before")
     label = (
-        F.when((F.col("health_change") > 0) & (F.col("win_pct") < 0.5), TRAJECTORY_REBUILDING)
-        .when((F.col("health_change") < 0) & (F.col("win_pct") > 0.5), TRAJECTORY_AT_RISK)
+        F.when((settled("health_change") > 0) & (F.col("win_pct") < 0.5), TRAJECTORY_REBUILDING)
+        .when((settled("health_change") < 0) & (F.col("win_pct") > 0.5), TRAJECTORY_AT_RISK)
         .otherwise(TRAJECTORY_STEADY)
     )
     return (
@@ -165,7 +169,7 @@ def deterioration_streaks(teams: DataFrame, min_win_pct: float = 0.540) -> DataF
 
 def competitive_windows(teams: DataFrame, min_health: float = 60.0) -> DataFrame:
     """Start, end and length of each run of consecutive seasons with health at least ``min_health``."""
-    return consecutive_runs(health_score(teams).where(F.col("health_score") >= min_health))
+    return consecutive_runs(health_score(teams).where(settled("health_score") >= min_health))
 
 
 def competitive_window_length_by_health(teams: DataFrame, min_health: float = 60.0) -> DataFrame:
@@ -178,7 +182,7 @@ def competitive_window_length_by_health(teams: DataFrame, min_health: float = 60
     health = scored.groupBy("franchise_id").agg(
         F.count(F.lit(1)).alias("scored_seasons"), F.avg("health_score").alias("mean_health")
     )
-    windows = consecutive_runs(scored.where(F.col("health_score") >= min_health)).groupBy("franchise_id").agg(
+    windows = consecutive_runs(scored.where(settled("health_score") >= min_health)).groupBy("franchise_id").agg(
         F.count(F.lit(1)).alias("windows"),
         (F.sum("seasons") / F.count(F.lit(1))).alias("mean_window_seasons"),
         F.max("seasons").alias("longest_window"),
@@ -189,6 +193,31 @@ def competitive_window_length_by_health(teams: DataFrame, min_health: float = 60
     )
 
 
+def payroll_trend_correlation(teams: DataFrame, salaries: DataFrame) -> DataFrame:
+    """How far added spending moves results: correlations of the year-on-year payroll change with the changes
+    in win percentage and health, per era of the later season and overall (NULL era)."""
+    payroll = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("payroll"))
+    seasons = (
+        with_health(teams)
+        .select("franchise_id", "team_id", "year_id", "baseball_era", "win_pct", "health_score")
+        .dropDuplicates(["franchise_id", "team_id", "year_id"])
+        .join(payroll, ["team_id", "year_id"])
+    )
+    measures = ["payroll", "win_pct", "health_score"]
+    before = seasons.select("franchise_id", (F.col("year_id") + 1).alias("year_id"), *[F.col(m).alias(f"_{m}") for m in measures])
+    changes = seasons.join(before, ["franchise_id", "year_id"]).select(
+        "baseball_era", *[(F.col(m) - F.col(f"_{m}")).cast("double").alias(m) for m in measures]
+    )
+    per_era = changes.groupBy("baseball_era")
+    found = [
+        F.count(F.lit(1)).alias("pairs"),
+        pop_corr("payroll", "win_pct").alias("corr_win_pct"),
+        pop_corr("payroll", "health_score").alias("corr_health"),
+    ]
+    overall = changes.agg(*found).select(F.lit(None).cast("string").alias("baseball_era"), "pairs", "corr_win_pct", "corr_health")
+    return per_era.agg(*found).unionByName(overall)
+
+
 def franchise_payroll_trend(teams: DataFrame, salaries: DataFrame) -> DataFrame:
     """Per franchise season: full payroll and its change from the previous season, beside the changes in
     win percentage and health score, for spotting spending that does not move results.
@@ -256,161 +285,3 @@ def executive_scorecard(teams: DataFrame, payroll: DataFrame) -> DataFrame:
             "appearances_5yr", "young_ab_share", "young_ip_share",
         )
     )
-
-
-# --- The same views in plain SQL over the team fact, as an independent statement ---
-
-HEALTH_CTE = """
-health_score as (
-    select team_id, year_id, franchise_id, win_pct, made_postseason, pr_win_pct, pr_era, pr_runs,
-        100 * ((case when made_postseason then 1.0 else 0.0 end) + pr_win_pct + pr_era + pr_runs) / 4 as health_score,
-        era, run_differential
-    from (
-        select *,
-            case when win_pct is not null then
-                (select count(*) from fct_team_performance o where o.year_id = f.year_id and o.win_pct < f.win_pct)
-                / greatest((select count(win_pct) from fct_team_performance o where o.year_id = f.year_id) - 1, 1)
-            end as pr_win_pct,
-            case when era is not null then
-                (select count(*) from fct_team_performance o where o.year_id = f.year_id and o.era > f.era)
-                / greatest((select count(era) from fct_team_performance o where o.year_id = f.year_id) - 1, 1)
-            end as pr_era,
-            case when runs_per_game is not null then
-                (select count(*) from fct_team_performance o
-                    where o.year_id = f.year_id and o.runs_per_game < f.runs_per_game)
-                / greatest((select count(runs_per_game) from fct_team_performance o where o.year_id = f.year_id) - 1, 1)
-            end as pr_runs
-        from fct_team_performance f
-    )
-)"""
-
-ROLLING_POSTSEASON_CTE = """
-rolling_postseason as (
-    select s.franchise_id, s.year_id,
-        (select count(distinct o.year_id) from fct_team_performance o
-            where o.franchise_id = s.franchise_id and o.made_postseason
-              and o.year_id between s.year_id - 4 and s.year_id) as appearances_5yr
-    from (select distinct franchise_id, year_id from fct_team_performance) s
-)"""
-
-
-HEALTH_SCORE_SQL = over_models(HEALTH_CTE, """
-select team_id, year_id, franchise_id, win_pct, made_postseason, pr_win_pct, pr_era, pr_runs, health_score
-from health_score
-""")
-
-FRANCHISE_HEALTH_RANKING_SQL = over_models(HEALTH_CTE, """
-select franchise_id, seasons, mean_health, cast(rank() over (order by mean_health desc) as bigint) as health_rank
-from (
-    select franchise_id, count(*) as seasons, avg(health_score) as mean_health
-    from health_score
-    where year_id between 2006 and 2016 and health_score is not null
-    group by franchise_id
-)
-""")
-
-VALUE_FRANCHISES_SQL = over_models(HEALTH_CTE, """
-select franchise_id, mean_health, mean_payroll
-from (
-    select h.franchise_id, h.mean_health, p.mean_payroll,
-        avg(h.mean_health) over () as health_avg, avg(p.mean_payroll) over () as payroll_avg
-    from (
-        select franchise_id, avg(health_score) as mean_health from health_score
-        where year_id between 2006 and 2016 and health_score is not null group by franchise_id
-    ) h
-    join (
-        select t.franchise_id, avg(p.total_team_payroll) as mean_payroll
-        from team_payroll p join fct_team_performance t on p.team_id = t.team_id and p.year_id = t.year_id
-        where t.year_id between 2006 and 2016 group by t.franchise_id
-    ) p on h.franchise_id = p.franchise_id
-)
-where mean_health > health_avg and mean_payroll < payroll_avg
-""")
-
-HEALTH_TRAJECTORY_SQL = over_models(HEALTH_CTE, """
-select b.franchise_id, b.team_id, b.year_id, b.win_pct, b.health_score - a.health_score as health_change,
-    case
-        when b.health_score - a.health_score > 0 and b.win_pct < 0.5 then 'rebuilding'
-        when b.health_score - a.health_score < 0 and b.win_pct > 0.5 then 'at_risk'
-        else 'steady'
-    end as trajectory
-from health_score a
-join health_score b on a.franchise_id = b.franchise_id and b.year_id = a.year_id + 1
-where a.health_score is not null and b.health_score is not null
-""")
-
-_RUNS = """
-select franchise_id, min(year_id) as start_year, max(year_id) as end_year,
-    max(year_id) - min(year_id) + 1 as seasons
-from (
-    select franchise_id, year_id, year_id - row_number() over (partition by franchise_id order by year_id) as island
-    from (select distinct franchise_id, year_id from qualifying)
-)
-group by franchise_id, island
-"""
-
-DETERIORATION_STREAKS_SQL = over_models("""
-qualifying as (
-    select b.franchise_id, b.year_id
-    from fct_team_performance b
-    where b.win_pct >= 0.540 and exists (
-        select 1 from fct_team_performance a
-        where a.franchise_id = b.franchise_id and a.year_id = b.year_id - 1
-          and b.run_differential < a.run_differential)
-)""", _RUNS)
-
-COMPETITIVE_WINDOWS_SQL = over_models(HEALTH_CTE, """
-qualifying as (select franchise_id, year_id from health_score where health_score >= 60)""", _RUNS)
-
-ROLLING_POSTSEASON_SQL = over_models(ROLLING_POSTSEASON_CTE, "select * from rolling_postseason")
-
-FRANCHISE_PAYROLL_TREND_SQL = over_models(HEALTH_CTE, """
-seasons as (
-    select h.franchise_id, h.year_id, max(p.total_payroll) as total_payroll, max(h.win_pct) as win_pct,
-        max(h.health_score) as health_score
-    from health_score h
-    join (select team_id, year_id, cast(sum(salary) as bigint) as total_payroll from stg_salaries
-          group by team_id, year_id) p on h.team_id = p.team_id and h.year_id = p.year_id
-    group by h.franchise_id, h.year_id
-)""", """
-select s.franchise_id, s.year_id, s.total_payroll, s.total_payroll - b.total_payroll as payroll_change,
-    s.win_pct - b.win_pct as win_pct_change, s.health_score - b.health_score as health_change
-from seasons s
-left join seasons b on b.franchise_id = s.franchise_id and b.year_id = s.year_id - 1
-""")
-
-COMPETITIVE_WINDOW_LENGTH_BY_HEALTH_SQL = over_models(HEALTH_CTE, """
-qualifying as (select franchise_id, year_id from health_score where health_score >= 60)""", f"""
-windows as ({_RUNS})""", """
-select h.franchise_id, h.scored_seasons, h.mean_health, coalesce(w.windows, 0) as windows,
-    w.mean_window_seasons, w.longest_window
-from (
-    select franchise_id, count(*) as scored_seasons, avg(health_score) as mean_health
-    from health_score where health_score is not null group by franchise_id
-) h
-left join (
-    select franchise_id, count(*) as windows, sum(seasons) / count(*) as mean_window_seasons,
-        max(seasons) as longest_window
-    from windows group by franchise_id
-) w on h.franchise_id = w.franchise_id
-""")
-
-EXECUTIVE_SCORECARD_SQL = over_models(HEALTH_CTE, ROLLING_POSTSEASON_CTE, """
-young as (
-    select team_id, year_id,
-        coalesce(sum(at_bats) filter (where player_type = 'Batter' and year_id - debut_year < 3), 0)
-            / nullif(sum(at_bats) filter (where player_type = 'Batter'), 0) as young_ab_share,
-        coalesce(sum(innings_pitched) filter (where player_type = 'Pitcher' and year_id - debut_year < 3), 0)
-            / nullif(sum(innings_pitched) filter (where player_type = 'Pitcher'), 0) as young_ip_share
-    from fct_payroll_efficiency group by team_id, year_id
-)""", """
-select h.team_id, h.year_id, h.franchise_id, h.era, h.run_differential,
-    (select avg(e.efficiency_score) from fct_payroll_efficiency e
-        where e.team_id = h.team_id and e.year_id = h.year_id) as mean_efficiency,
-    h.health_score - (select max(p.health_score) from health_score p
-        where p.franchise_id = h.franchise_id and p.year_id = h.year_id - 1) as health_change,
-    r.appearances_5yr, y.young_ab_share, y.young_ip_share
-from health_score h
-left join rolling_postseason r on r.franchise_id = h.franchise_id and r.year_id = h.year_id
-left join young y on y.team_id = h.team_id and y.year_id = h.year_id
-""")

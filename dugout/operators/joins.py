@@ -1,25 +1,8 @@
-"""Combining DataFrames: joins that broadcast a side only after measuring it, and a balanced union."""
+"""Combining many DataFrames."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a side may hold and still be copied to every executor; a few narrow columns per row.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The rows are counted now, stopping one row past the bound, so the check costs
-    little even when the side turns out large; above the bound the join stays a
-    shuffle join. Meant for aggregates whose grain (such as team seasons) is small
-    in practice but not bounded by the schema.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

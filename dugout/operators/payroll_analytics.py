@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions import labels
-from dugout.functions.numeric import exact_mean, sdiv
-from dugout.operators.model_sql import over_models
+from dugout.functions.numeric import exact_mean, rnd, sdiv
 
 
 def _ranked(scored: DataFrame, k: int, partition: list[str], ties: list[str]) -> DataFrame:
@@ -66,15 +65,15 @@ def top_efficiency_by_type(payroll: DataFrame, k: int = 20) -> DataFrame:
 def _position_summary(payroll: DataFrame, keys: list[str], share_within: list[str]) -> DataFrame:
     grouped = payroll.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("player_seasons"),
-        F.sum("salary").alias("_salary"),
+        F.sum(F.col("salary").cast("decimal(28,0)")).alias("_salary"),
         exact_mean("efficiency_score", 4).alias("mean_efficiency"),
     )
     whole = Window.partitionBy(*share_within)
     return grouped.select(
         *keys, "player_seasons",
-        (F.col("_salary") / F.col("player_seasons")).alias("mean_salary"),
+        (F.col("_salary").cast("double") / F.col("player_seasons")).alias("mean_salary"),
         "mean_efficiency",
-        sdiv(F.col("_salary") * 100, F.sum("_salary").over(whole)).alias("payroll_share_pct"),
+        sdiv(F.col("_salary").cast("double") * 100, F.sum("_salary").over(whole).cast("double")).alias("payroll_share_pct"),
     )
 
 
@@ -131,6 +130,11 @@ def efficiency_by_salary_tier(payroll: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_season(teams: DataFrame, *columns: str) -> DataFrame:
+    """The team fact with repeated rows of a team season counted once."""
+    return teams.select("team_id", "year_id", *columns).dropDuplicates(["team_id", "year_id"])
+
+
 def payroll_concentration(salaries: DataFrame, teams: DataFrame, top_n: int = 4) -> DataFrame:
     """Per team season, the share of the full payroll paid to its ``top_n`` best-paid salary lines,
     beside the season's win percentage and postseason flag.
@@ -150,7 +154,7 @@ def payroll_concentration(salaries: DataFrame, teams: DataFrame, top_n: int = 4)
     full = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("total_payroll"))
     return (
         full.join(top, ["team_id", "year_id"], "inner")
-        .join(teams.select("team_id", "year_id", "win_pct", "made_postseason"), ["team_id", "year_id"], "inner")
+        .join(_one_row_per_season(teams, "win_pct", "made_postseason"), ["team_id", "year_id"], "inner")
         .select(
             "team_id", "year_id", "total_payroll", "top_payroll",
             sdiv("top_payroll", "total_payroll").alias("top_share"),
@@ -167,7 +171,7 @@ def payroll_per_win(salaries: DataFrame, teams: DataFrame) -> DataFrame:
     over one season's clubs, after that aggregation.
     """
     full = salaries.groupBy("team_id", "year_id").agg(F.sum("salary").alias("total_payroll"))
-    rows = full.join(teams.select("team_id", "year_id", "wins"), ["team_id", "year_id"], "inner").withColumn(
+    rows = full.join(_one_row_per_season(teams, "wins"), ["team_id", "year_id"], "inner").withColumn(
         "payroll_per_win", sdiv("total_payroll", "wins")
     )
     season = Window.partitionBy("year_id", F.col("payroll_per_win").isNull()).orderBy("payroll_per_win")
@@ -177,6 +181,36 @@ def payroll_per_win(salaries: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def value_per_dollar(paid: DataFrame, young_seasons: int = 3) -> DataFrame:
+    """Paid seasons ranked within their player type by performance per dollar.
+
+    The efficiency score of a pitcher rises with pay. Here a pitcher scores ``1 / (ERA x millions paid)``,
+    so for both types a lower salary at equal performance gives a better rank. Ties share a rank. A rank
+    counts the better rows: rows are counted per score, scores are ordered in ranges over all tasks, and
+    only one subtotal per range is added up in one place.
+    """
+    pitcher_score = rnd(sdiv(F.lit(1.0), F.col("era_calculated") * F.col("salary") / 1_000_000), 4)
+    young = F.coalesce(F.col("year_id") - F.col("debut_year") < young_seasons, F.lit(False))
+    scored = paid.select(
+        "player_type", "player_id", "year_id", "team_id", "salary",
+        F.when(F.col("player_type") == labels.BATTER, F.col("ops_per_million")).otherwise(pitcher_score).alias("value_score"),
+        young.alias("young"),
+    ).where(F.col("value_score").isNotNull())
+    better = Window.partitionBy("player_type", "_range").orderBy(F.col("value_score").desc())
+    counts = scored.groupBy("player_type", "value_score").count().withColumn("_range", F.floor(F.log2("value_score") * 8))
+    counts = counts.withColumn("_range", F.coalesce("_range", F.lit(-100_000)))
+    ranges = counts.groupBy("player_type", "_range").agg(F.sum("count").alias("_rows"))
+    before = Window.partitionBy("player_type").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("player_type", "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.coalesce(F.sum("count").over(better.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = counts.withColumn("_inside", inside).join(ranges, ["player_type", "_range"]).select(
+        "player_type", "value_score", (1 + F.col("_before") + F.col("_inside")).alias("value_rank")
+    )
+    return scored.join(ranks, ["player_type", "value_score"]).select(
+        "player_type", "value_rank", "player_id", "year_id", "team_id", "salary", "value_score", "young"
+    )
+
+
 def pre_arbitration_share(payroll: DataFrame, seasons: int = 3) -> DataFrame:
     """Per team season, the shares of at-bats and innings from players within ``seasons`` of their debut.
 
@@ -202,108 +236,3 @@ def young_share_aggregates(seasons: int = 3) -> list[F.Column]:
             F.sum(F.when(pitcher, innings)).cast("double"),
         ).alias("young_ip_share"),
     ]
-
-
-# --- The same analyses in plain SQL over the payroll-efficiency fact, as an independent statement ---
-
-TOP_EFFICIENCY_SQL = over_models("""
-select cast(rank as bigint) as rank, player_id, year_id, team_id, player_type, efficiency_score, salary,
-    sum(salary) over () / count(*) over () as top_mean_salary
-from (
-    select *, row_number() over (
-        order by efficiency_score desc, player_id, year_id, player_type, team_id, salary) as rank
-    from fct_payroll_efficiency where efficiency_score is not null
-) where rank <= 20
-""")
-
-TOP_EFFICIENCY_BY_TYPE_SQL = over_models("""
-select player_type, cast(rank as bigint) as rank, player_id, year_id, team_id, efficiency_score, salary,
-    sum(salary) over (partition by player_type) / count(*) over (partition by player_type) as top_mean_salary
-from (
-    select *, row_number() over (
-        partition by player_type order by efficiency_score desc, player_id, year_id, team_id, salary) as rank
-    from fct_payroll_efficiency where efficiency_score is not null
-) where rank <= 20
-""")
-
-POSITION_EFFICIENCY_SQL = over_models("""
-select primary_position, count(*) as player_seasons, sum(salary) / count(*) as mean_salary,
-    avg(efficiency_score) as mean_efficiency,
-    sum(salary) * 100 / nullif(sum(sum(salary)) over (), 0) as payroll_share_pct
-from fct_payroll_efficiency
-group by primary_position
-""")
-
-POSITION_EFFICIENCY_BY_TYPE_SQL = over_models("""
-select player_type, primary_position, count(*) as player_seasons, sum(salary) / count(*) as mean_salary,
-    avg(efficiency_score) as mean_efficiency,
-    sum(salary) * 100 / nullif(sum(sum(salary)) over (partition by player_type), 0) as payroll_share_pct
-from fct_payroll_efficiency
-group by player_type, primary_position
-""")
-
-COUNTRY_EFFICIENCY_SQL = over_models("""
-select birth_country, count(distinct player_id) as players, count(*) as player_seasons,
-    avg(efficiency_score) as mean_efficiency
-from fct_payroll_efficiency
-where birth_country is not null
-group by birth_country
-having count(distinct player_id) >= 50
-""")
-
-COUNTRY_EFFICIENCY_BY_TYPE_SQL = over_models("""
-select birth_country, player_type, count(distinct player_id) as players, count(*) as player_seasons,
-    avg(efficiency_score) as mean_efficiency
-from fct_payroll_efficiency
-where birth_country is not null
-group by birth_country, player_type
-having count(distinct player_id) >= 50
-""")
-
-EFFICIENCY_BY_SALARY_TIER_SQL = over_models("""
-select player_type, salary_tier, count(*) as player_seasons, count(distinct player_id) as players,
-    sum(salary) / count(*) as mean_salary, avg(efficiency_score) as mean_efficiency,
-    avg(ops) as mean_ops, avg(era_calculated) as mean_era
-from fct_payroll_efficiency
-group by player_type, salary_tier
-""")
-
-PAYROLL_CONCENTRATION_SQL = over_models("""
-select f.team_id, f.year_id, f.total_payroll, f.top_payroll, f.top_payroll / nullif(f.total_payroll, 0) as top_share,
-    t.win_pct, t.made_postseason
-from (
-    select team_id, year_id, cast(sum(salary) as bigint) as total_payroll,
-        cast(sum(salary) filter (where rank <= 4) as bigint) as top_payroll
-    from (
-        select *, row_number() over (partition by team_id, year_id order by salary desc, player_id) as rank
-        from stg_salaries
-    )
-    group by team_id, year_id
-) f
-join fct_team_performance t on f.team_id = t.team_id and f.year_id = t.year_id
-""")
-
-PAYROLL_PER_WIN_SQL = over_models("""
-select f.team_id, f.year_id, f.total_payroll, t.wins, f.total_payroll / nullif(t.wins, 0) as payroll_per_win,
-    case when t.wins <> 0 then (
-        select count(*) + 1 from (
-            select s.team_id, s.year_id, cast(sum(s.salary) as bigint) as p from stg_salaries s
-            group by s.team_id, s.year_id
-        ) o join fct_team_performance ot on o.team_id = ot.team_id and o.year_id = ot.year_id
-        where o.year_id = f.year_id and ot.wins <> 0 and o.p / ot.wins < f.total_payroll / t.wins
-    ) end as cost_rank
-from (
-    select team_id, year_id, cast(sum(salary) as bigint) as total_payroll from stg_salaries group by team_id, year_id
-) f
-join fct_team_performance t on f.team_id = t.team_id and f.year_id = t.year_id
-""")
-
-PRE_ARBITRATION_SHARE_SQL = over_models("""
-select team_id, year_id,
-    coalesce(sum(at_bats) filter (where player_type = 'Batter' and year_id - debut_year < 3), 0)
-        / nullif(sum(at_bats) filter (where player_type = 'Batter'), 0) as young_ab_share,
-    coalesce(sum(innings_pitched) filter (where player_type = 'Pitcher' and year_id - debut_year < 3), 0)
-        / nullif(sum(innings_pitched) filter (where player_type = 'Pitcher'), 0) as young_ip_share
-from fct_payroll_efficiency
-group by team_id, year_id
-""")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from dugout.functions import labels
 from dugout.functions.sqltext import sql_string
 from dugout.operators.joins import union_all
-from dugout.operators.model_sql import over_models
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
 
@@ -153,36 +152,3 @@ def quality_report(models, checks: list[ModelChecks] = DECLARED_CHECKS) -> DataF
     """
     report = union_all([run_checks(models.model(c.model), c) for c in checks])
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-# --- The same report in plain SQL over the models, as an independent statement ---
-
-def _check_sql(checks: ModelChecks) -> list[str]:
-    m = checks.model
-    parts = [
-        f"select '{m}' as model, '{c}' as column_name, 'not_null' as check_name, "
-        f"count(*) filter (where {c} is null) as failures from {m}"
-        for c in checks.not_null
-    ]
-    parts += [
-        f"select '{m}', '{c}', 'unique', (select count(*) from (select {c} from {m} where {c} is not null "
-        f"group by {c} having count(*) > 1))"
-        for c in checks.unique
-    ]
-    for c, values in checks.accepted_values.items():
-        listed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
-        parts.append(
-            f"select '{m}', '{c}', 'accepted_values', "
-            f"(select count(distinct {c}) from {m} where {c} is not null and {c} not in ({listed}))"
-        )
-    return parts
-
-
-QUALITY_CTE = (
-    "quality_report as (select model, column_name, check_name, cast(failures as bigint) as failures, "
-    "case when failures = 0 then 'pass' else 'fail' end as status from (\n"
-    + "\nunion all\n".join(p for checks in DECLARED_CHECKS for p in _check_sql(checks))
-    + "\n))"
-)
-
-QUALITY_REPORT_SQL = over_models(QUALITY_CTE, "select * from quality_report")

@@ -53,19 +53,3 @@ def stg_salaries(raw: DataFrame) -> DataFrame:
 def stg_series_post(raw: DataFrame) -> DataFrame:
     """Postseason series results with a season."""
     return stage(raw, "stg_series_post")
-
-
-_SQL_TYPES = {"StringType()": "varchar", "LongType()": "bigint", "DoubleType()": "double", "DateType()": "date"}
-
-
-def _staged_cte(model: str) -> str:
-    table = STAGED_SOURCE[model]
-    cols = ", ".join(
-        f'cast("{src}" as {_SQL_TYPES[repr(raw_type(table, src))]}) as {dst}' for src, dst in STAGED_COLUMNS[model]
-    )
-    keep = " and ".join(f'"{c}" is not null' for c in REQUIRED_COLUMNS[model])
-    return f"{model} as (select {cols} from {table} where {keep})"
-
-
-# The seven staged models as SQL common table expressions over the raw tables.
-STAGED_CTES = ",\n".join(_staged_cte(model) for model in STAGED_COLUMNS)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.numeric import exact_mean, pop_corr, pop_slope
-from dugout.operators.model_sql import over_models
 
 
 def _share(flag: str) -> F.Column:
@@ -139,83 +138,3 @@ def low_payroll_overachievers(payrolls: DataFrame, teams: DataFrame,
         .where((F.col("total_team_payroll") < low) & (F.col("teams_outperformed") > 0))
         .select("team_id", "year_id", "total_team_payroll", "win_pct", "teams_outperformed")
     )
-
-
-# --- The same analyses in plain SQL over the team fact and team payroll, as an independent statement ---
-
-WIN_DRIVER_CORRELATIONS_SQL = over_models("""
-select baseball_era, count(*) as team_seasons,
-    case when count(era) filter (where win_pct is not null) >= 2 then
-        covar_pop(era, win_pct) / nullif(stddev_pop(era) filter (where win_pct is not null)
-            * stddev_pop(win_pct) filter (where era is not null), 0) end as corr_era,
-    case when count(runs_scored) filter (where win_pct is not null) >= 2 then
-        covar_pop(runs_scored, win_pct) / nullif(stddev_pop(runs_scored) filter (where win_pct is not null)
-            * stddev_pop(win_pct) filter (where runs_scored is not null), 0) end as corr_runs_scored,
-    case when count(run_differential) filter (where win_pct is not null) >= 2 then
-        covar_pop(run_differential, win_pct) / nullif(stddev_pop(run_differential) filter (where win_pct is not null)
-            * stddev_pop(win_pct) filter (where run_differential is not null), 0) end as corr_run_differential
-from fct_team_performance
-group by rollup (baseball_era)
-""")
-
-POSTSEASON_RATE_BY_PROFILE_SQL = over_models("""
-select team_profile, count(*) as team_seasons,
-    count(*) filter (where made_postseason) / count(*) as postseason_rate,
-    avg(win_pct) as mean_win_pct
-from fct_team_performance
-group by team_profile
-""")
-
-POSTSEASON_RATE_BY_ERA_QUARTILE_SQL = over_models("""
-select era_quartile, count(*) as team_seasons,
-    count(*) filter (where made_postseason) / count(*) as postseason_rate
-from (
-    select cast(ntile(4) over (partition by year_id order by era, team_id) as bigint) as era_quartile, made_postseason
-    from fct_team_performance where era is not null
-)
-group by era_quartile
-""")
-
-MARGINAL_WINS_SQL = over_models("""
-select team_seasons, slope_era, slope_runs_per_game,
-    -0.5 * slope_era * 162 as wins_from_lower_era, 0.5 * slope_runs_per_game * 162 as wins_from_more_runs
-from (
-    select count(*) as team_seasons,
-        case when count(*) >= 2 then covar_pop(win_pct, era) / nullif(var_pop(era), 0) end as slope_era,
-        case when count(*) >= 2 then covar_pop(win_pct, runs_per_game) / nullif(var_pop(runs_per_game), 0) end
-            as slope_runs_per_game
-    from fct_team_performance
-    where era is not null and runs_per_game is not null and win_pct is not null
-)
-""")
-
-NEXT_SEASON_REGRESSION_SQL = over_models("""
-select cast(sign(a.run_differential) as bigint) as rd_sign, cast(sign(a.win_pct - 0.5) as bigint) as record_sign,
-    count(*) as pairs, avg(b.win_pct - a.win_pct) as mean_next_change
-from fct_team_performance a
-join fct_team_performance b on a.franchise_id = b.franchise_id and b.year_id = a.year_id + 1
-where a.run_differential is not null and a.win_pct is not null and b.win_pct is not null
-group by 1, 2
-""")
-
-PAYROLL_WIN_CORRELATION_SQL = over_models("""
-select p.year_id, count(*) as team_seasons,
-    case when count(p.total_team_payroll) filter (where t.win_pct is not null) >= 2 then
-        covar_pop(p.total_team_payroll, t.win_pct)
-        / nullif(stddev_pop(p.total_team_payroll) filter (where t.win_pct is not null)
-            * stddev_pop(t.win_pct) filter (where p.total_team_payroll is not null), 0) end as corr_payroll_win_pct
-from team_payroll p join fct_team_performance t on p.team_id = t.team_id and p.year_id = t.year_id
-group by rollup (p.year_id)
-""")
-
-LOW_PAYROLL_OVERACHIEVERS_SQL = over_models("""
-pairs as (
-    select p.team_id, p.year_id, p.total_team_payroll, t.win_pct
-    from team_payroll p join fct_team_performance t on p.team_id = t.team_id and p.year_id = t.year_id
-    where t.win_pct is not null
-)""", """
-select lo.team_id, lo.year_id, lo.total_team_payroll, lo.win_pct, count(*) as teams_outperformed
-from (select *, row_number() over () as row_key from pairs where total_team_payroll < 60000000) lo
-join pairs hi on hi.year_id = lo.year_id and hi.total_team_payroll >= 100000000 and hi.win_pct < lo.win_pct
-group by lo.row_key, lo.team_id, lo.year_id, lo.total_team_payroll, lo.win_pct
-""")

@@ -13,22 +13,9 @@ from pyspark.sql import functions as F
 
 from dugout.operators import payroll, players, quality
 from dugout.operators.joins import union_all
-from dugout.operators.model_sql import over_models
-from dugout.operators.quality import QUALITY_CTE
 from dugout.plans.models import MART_MODELS, Models
 from dugout.sources.raw import load_sources
-from dugout.sources.sinks import publish_table
-
-
-def _written(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Write a working copy of an intermediate result under ``location`` and read it back.
-
-    Later steps then read the copy instead of recomputing its lineage, and a lost
-    executor never sends the plan back to the raw tables.
-    """
-    path = f"{location.rstrip('/')}/_work/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from dugout.sources.sinks import cut_lineage, publish_table
 
 
 def build_marts(models: Models, location: str, database: str | None = None) -> tuple[DataFrame, Models]:
@@ -48,15 +35,12 @@ def build_marts(models: Models, location: str, database: str | None = None) -> t
     written["fct_team_performance"] = publish_table(
         models.fct_team_performance, "fct_team_performance", location, database
     )
-    batters = _written(models.int_player_batting_enriched, "int_player_batting_enriched", location)
-    pitchers = _written(models.int_player_pitching_enriched, "int_player_pitching_enriched", location)
+    batters = cut_lineage(models.int_player_batting_enriched, "batting-seasons")
+    pitchers = cut_lineage(models.int_player_pitching_enriched, "pitching-seasons")
     written["fct_player_value"] = publish_table(
         players.fct_player_value(batters, pitchers, written["dim_players"]), "fct_player_value", location, database
     )
-    paid = _written(
-        payroll.int_player_salary_performance(models.stg_salaries, batters, pitchers),
-        "int_player_salary_performance", location,
-    )
+    paid = cut_lineage(payroll.int_player_salary_performance(models.stg_salaries, batters, pitchers), "paid-seasons")
     written["fct_payroll_efficiency"] = publish_table(
         payroll.fct_payroll_efficiency(paid, written["dim_players"]), "fct_payroll_efficiency", location, database
     )
@@ -82,18 +66,3 @@ def warehouse_refresh(spark: SparkSession, source_folder: str, location: str,
         counts.join(failed, "model", "left")
         .select("model", "row_count", F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks"))
     )
-
-
-# --- The same summaries in plain SQL over the models, as an independent statement ---
-
-MART_ROWS_CTE = "mart_rows as (\n" + "\nunion all\n".join(
-    f"select '{name}' as model, count(*) as row_count from {name}" for name in MART_MODELS
-) + "\n)"
-
-BUILD_MARTS_SQL = over_models(MART_ROWS_CTE, "select model, row_count from mart_rows")
-
-WAREHOUSE_REFRESH_SQL = over_models(QUALITY_CTE, MART_ROWS_CTE, """
-select r.model, r.row_count,
-    (select count(*) from quality_report q where q.model = r.model and q.status = 'fail') as failed_checks
-from mart_rows r
-""")

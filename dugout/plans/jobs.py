@@ -2,8 +2,8 @@
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
 
 Model jobs also publish what their model publishes: staged and intermediate
-models become SQL views; marts are written as tables under a fresh folder in
-the session's shared checkpoint directory and returned as read back.
+models become SQL views; marts are written as tables in the session's warehouse,
+where the next run replaces them, and returned as read back.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dugout.operators import franchise_health, payroll, payroll_analytics, players, quality, team_analytics, teams
 from dugout.plans.build import build_marts as build_all_marts
 from dugout.plans.models import Models
-from dugout.sources.sinks import fresh_folder, publish_table, publish_view
+from dugout.sources.sinks import fresh_folder, publish_table, publish_view, warehouse_folder
 from dugout.streaming.stint_rollup import run_stint_rollup
 
 
@@ -26,7 +26,7 @@ def _view(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return publish_table(_models(spark, folder).model(name), name, location=fresh_folder(spark, "marts"))
+    return publish_table(_models(spark, folder).model(name), name, location=warehouse_folder(spark, "marts"))
 
 
 # staged models, exposed as views
@@ -189,37 +189,37 @@ def low_payroll_overachievers(spark: SparkSession, folder: str) -> DataFrame:
 # payroll analyses
 def top_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty best efficiency scores and their mean salary."""
-    return payroll_analytics.top_efficiency(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.top_efficiency(_models(spark, folder).scored_seasons)
 
 
 def top_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty best efficiency scores per player type and each type's mean salary."""
-    return payroll_analytics.top_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.top_efficiency_by_type(_models(spark, folder).scored_seasons)
 
 
 def position_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Salary, efficiency and payroll share per primary position, to find overpriced positions."""
-    return payroll_analytics.position_efficiency(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.position_efficiency(_models(spark, folder).scored_seasons_with_position)
 
 
 def position_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Salary, efficiency and payroll share per primary position within each player type."""
-    return payroll_analytics.position_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.position_efficiency_by_type(_models(spark, folder).scored_seasons_with_position)
 
 
 def country_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Mean efficiency per birth country with enough players, for scouting allocation."""
-    return payroll_analytics.country_efficiency(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.country_efficiency(_models(spark, folder).scored_seasons)
 
 
 def country_efficiency_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean efficiency per birth country and player type with enough players."""
-    return payroll_analytics.country_efficiency_by_type(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.country_efficiency_by_type(_models(spark, folder).scored_seasons)
 
 
 def pre_arbitration_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per team season, the at-bat and innings shares of players early in their careers."""
-    return payroll_analytics.pre_arbitration_share(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.pre_arbitration_share(_models(spark, folder).scored_seasons_with_debut)
 
 
 # franchise health
@@ -262,31 +262,31 @@ def rolling_postseason(spark: SparkSession, folder: str) -> DataFrame:
 def executive_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The six measures a front office should watch, per team season."""
     m = _models(spark, folder)
-    return franchise_health.executive_scorecard(m.fct_team_performance, m.fct_payroll_efficiency)
+    return franchise_health.executive_scorecard(m.fct_team_performance, m.scored_seasons_with_debut)
 
 
 # data checks
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 44 declared column checks over staged models and marts, with failures and status."""
-    return quality.quality_report(_models(spark, folder))
+    return quality.quality_report(_models(spark, folder).sharing_player_models())
 
 
 # whole-warehouse runs
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Build every model from the raw tables and publish the five marts under a fresh shared folder."""
-    report, _ = build_all_marts(_models(spark, folder), fresh_folder(spark, "marts"))
+    """Build every model from the raw tables and publish the five marts in the warehouse."""
+    report, _ = build_all_marts(_models(spark, folder), warehouse_folder(spark, "marts"))
     return report
 
 
 def streaming_stint_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's batting lines through the season roll-up until every line has arrived."""
     run = fresh_folder(spark, "stint-rollup")
-    return run_stint_rollup(spark, folder, f"{run}/totals", f"{run}/checkpoint", file_pattern="batting.parquet")
+    return run_stint_rollup(spark, f"{folder}/batting.parquet*", f"{run}/totals", f"{run}/checkpoint")
 
 
 def efficiency_by_salary_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Value bought at each salary tier, per player type."""
-    return payroll_analytics.efficiency_by_salary_tier(_models(spark, folder).fct_payroll_efficiency)
+    return payroll_analytics.efficiency_by_salary_tier(_models(spark, folder).scored_seasons)
 
 
 def payroll_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,3 +310,21 @@ def franchise_payroll_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per franchise season, the change in full payroll beside the changes in win percentage and health."""
     m = _models(spark, folder)
     return franchise_health.franchise_payroll_trend(m.fct_team_performance, m.stg_salaries)
+
+
+def payroll_trend_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a change in payroll goes with changes in winning and in health, per era and overall."""
+    m = _models(spark, folder)
+    return franchise_health.payroll_trend_correlation(m.fct_team_performance, m.stg_salaries)
+
+
+def payroll_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary dollars per season that reach the payroll fact, and those that do not, by reason."""
+    m = _models(spark, folder)
+    return payroll.payroll_coverage(m.stg_salaries, m.int_player_batting_enriched, m.int_player_pitching_enriched,
+                                    m.stg_batting, m.stg_pitching)
+
+
+def value_per_dollar(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid seasons ranked by performance per dollar, batters and pitchers apart."""
+    return payroll_analytics.value_per_dollar(_models(spark, folder).scored_seasons_with_debut)

@@ -1,9 +1,9 @@
 """The model graph as lazily composed DataFrames.
 
 ``Models`` wires the staging, intermediate and mart functions together from a
-set of raw tables. Each attribute is built once per instance and is only a
-logical plan: nothing runs until an action, and Catalyst optimises the whole
-chain from raw scan to mart as one query.
+set of raw tables. Each attribute is built once per instance. All are logical
+plans that run with an action, except ``paid_seasons`` and the payroll fact built
+on it, which write shared intermediate tables when they are first used.
 """
 
 from __future__ import annotations
@@ -121,6 +121,24 @@ class Models:
     def fct_payroll_efficiency(self) -> DataFrame:
         return payroll.fct_payroll_efficiency(self.paid_seasons, self.dim_players)
 
+    @cached_property
+    def scored_seasons(self) -> DataFrame:
+        """Paid seasons with efficiency score and salary tier, as one lazy plan without the fact's other columns."""
+        return payroll.scored_seasons(self.int_player_salary_performance)
+
+    @cached_property
+    def scored_seasons_with_debut(self) -> DataFrame:
+        return payroll.payroll_with_debut(self.scored_seasons, self.stg_people)
+
+    @cached_property
+    def scored_seasons_with_position(self) -> DataFrame:
+        return payroll.payroll_with_player(self.scored_seasons, self.dim_players)
+
+    def sharing_player_models(self) -> "Models":
+        """A copy that reads the season models and the player dimension from tables written once."""
+        names = ["int_player_batting_enriched", "int_player_pitching_enriched", "dim_players"]
+        return self.with_marts({name: cut_lineage(self.model(name), name) for name in names})
+
     @cached_property
     def team_payroll(self) -> DataFrame:
         """Payroll over paid, qualified seasons (two-way seasons counted twice).

@@ -6,9 +6,9 @@ import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from dugout.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
 
@@ -97,14 +97,48 @@ def read_raw_catalog(spark: SparkSession, namespace: str = "raw", tables: Iterab
     return RawTables(lambda table: scan_source(spark, table, namespace=namespace), tables)
 
 
+class LoadError(ValueError):
+    """A source file that lacks a declared column or holds a value that its column's type cannot store."""
+
+
+def _header_name(column: str, header: list[str]) -> str | None:
+    """The header that holds a declared column. The source writes some names, such as ``2B``, without the leading X."""
+    return next((name for name in (column, column.removeprefix("X")) if name in header), None)
+
+
+def _parsed(text: Column, dtype: DataType) -> Column:
+    """A field as its declared type; whole numbers may be written as ``12.0``. NULL when it does not parse."""
+    if isinstance(dtype, StringType):
+        return text
+    if isinstance(dtype, LongType):
+        number = text.try_cast("decimal(38,10)")
+        return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number).try_cast(dtype))
+    return text.try_cast(dtype)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A header CSV file of a raw table, bound by header name and cast to the declared types.
 
-    Every field is read as text first (no inference, no positional schema), and
-    only the empty field counts as NULL.
+    Fields may be quoted, with quotes doubled inside, and hold commas and line breaks. Every field is read as
+    text first, and only the empty field counts as NULL. An absent column, or a value that does not parse, ends
+    the read with a :class:`LoadError` that names it; the values are checked in one pass over the file.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    return conform(text, table)
+    text = (
+        spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').csv(path)
+    )
+    names = {column: _header_name(column, text.columns) for column, _ in RAW_COLUMNS[table]}
+    absent = [column for column, name in names.items() if name is None]
+    if absent:
+        raise LoadError(f"{table}: {path} has no column {', '.join(absent)}")
+    fields = text.select(*[F.col(f"`{names[column]}`").alias(column) for column, _ in RAW_COLUMNS[table]])
+    typed = [(c, dtype) for c, dtype in RAW_COLUMNS[table] if not isinstance(dtype, StringType)]
+    unread = [F.min(F.when((F.trim(c) != "") & _parsed(F.col(c), dtype).isNull(), F.col(c))).alias(c) for c, dtype in typed]
+    wrong = fields.agg(*unread).first().asDict()
+    found = [f"{column} holds {value!r}" for column, value in wrong.items() if value is not None]
+    if found:
+        raise LoadError(f"{table}: in {path}, {'; '.join(found)}")
+    return fields.select(*[_parsed(F.col(c), dtype).alias(c) for c, dtype in RAW_COLUMNS[table]])
 
 
 def replace_raw_table(df: DataFrame, table: str, namespace: str = "raw", location: str | None = None) -> str:
@@ -129,16 +163,20 @@ def load_sources(
     """Load each manifest file into its raw table and report ``(table_name, status, row_count)``.
 
     A missing file is reported as ``missing`` with a NULL count; it leaves any
-    earlier table of that name untouched and does not stop the other loads.
-    Row counts are read back from the written tables.
+    earlier table of that name untouched and does not stop the other loads. A file
+    that would lose values leaves its earlier table untouched too: the other files
+    are loaded, then a :class:`LoadError` names every such file. Row counts are
+    read back from the written tables.
     """
     manifest = dict(DEFAULT_MANIFEST if manifest is None else manifest)
-    rows = []
+    rows, damaged = [], []
     for table, file_name in manifest.items():
         path = file_name if os.path.isabs(file_name) or "://" in file_name else f"{folder.rstrip('/')}/{file_name}"
         try:
             df = read_csv(spark, path, table)
-            df.schema  # resolves the path now, so a missing file is seen before anything is replaced
+        except LoadError as exc:
+            damaged.append(str(exc))
+            continue
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 rows.append((table, "missing", None))
@@ -146,4 +184,6 @@ def load_sources(
             raise
         ident = replace_raw_table(df, table, namespace, location)
         rows.append((table, "loaded", spark.table(ident).count()))
+    if damaged:
+        raise LoadError("; ".join(damaged))
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)

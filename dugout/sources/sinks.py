@@ -41,6 +41,11 @@ def publish_table(
     return spark.table(ident)
 
 
+def warehouse_folder(spark: SparkSession, name: str) -> str:
+    """A lasting folder for published tables, inside the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: the session's checkpoint directory.
 
@@ -54,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="dugout-checkpoints-")
     sc.setCheckpointDir(configured)
