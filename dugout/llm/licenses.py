@@ -138,6 +138,7 @@ def find_notices(
     is confirmed at ``min_similarity``. Unconfirmed ones are listed too: they are often free wordings. Paragraphs without a word
     pair of any notice are unknown and have no row, nor do NULL and empty texts. Rows that repeat an id share their rows.
     """
+    documents = documents.select(doc_id, text)
     weights, start, limit = train(documents, doc_id=doc_id, text=text)
     lines = paragraphs(documents, doc_id, text)
     hits = lines.select("doc_id", "paragraph", F.explode(word_pairs("line")).alias("pair")).join(F.broadcast(weights), "pair")

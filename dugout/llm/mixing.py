@@ -148,6 +148,6 @@ def mix_sources(
 
 def take_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, with its own columns."""
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
+    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
     joined = documents.join(copies, F.expr("doc_id <=> _id and source <=> _source"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[documents[c] for c in documents.columns])
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[documents[c] for c in documents.columns])

@@ -131,8 +131,10 @@ def core_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
     return estimates
 
 
-def judge(documents: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """Statistics and verdict for every document, without its text.
+def judge(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source"
+) -> DataFrame:
+    """Statistics and verdict for every document: its id, language and source with the columns below.
 
     Adds the five statistics, ``base_failed`` (fewer than 20 words, or more than 30 % of them in repeated windows),
     ``distance`` from the core of its language and source, and ``kept``. Languages and sources with fewer than 50 texts are
@@ -140,8 +142,10 @@ def judge(documents: DataFrame, text: str = "text", lang: str = "lang", source:
     no distance, take no part in the estimates and are not kept. NULL languages and sources form groups of their own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = with_text_statistics(documents, text).drop(text).withColumn("base_failed", failed)
-    rows = cut_lineage(rows.withColumn("part", F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s")))), "text-statistics")
+    texts = documents.select(doc_id, lang, source, F.col(text).alias("_body"))
+    rows = with_text_statistics(texts, "_body").drop("_body").withColumn("base_failed", failed)
+    group = F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s")))
+    rows = cut_lineage(rows.withColumn("part", group), "text-statistics")
     sound = rows.where("not base_failed")
     sizes = sound.groupBy("part").agg((F.count("*") >= MIN_ROWS).alias("large"))
     large = cut_lineage(sizes.where("large"), "cores")

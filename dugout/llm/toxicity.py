@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -48,7 +48,7 @@ def _sign_table() -> np.ndarray:
     return table
 
 
-def count_signs(texts: Iterator[pd.Series]) -> np.ndarray:
+def count_signs(texts: Iterable[str]) -> np.ndarray:
     """How often each sequence of three signs occurs in the texts."""
     table, counts = _sign_table(), np.zeros(SIGNS**3, np.int64)
     for text in texts:
