@@ -1,10 +1,10 @@
-"""Session fixtures: one local Spark session and cached DuckDB connections over the test tables."""
+"""Session fixtures: one local Spark session."""
 
 from __future__ import annotations
 
 import pytest
 
-from support import duck_over, local_spark
+from support import local_spark
 
 
 @pytest.fixture(scope="session")
@@ -12,15 +12,3 @@ def spark():
     session = local_spark()
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def duck_cache():
-    cache = {}
-
-    def get(folder):
-        if folder not in cache:
-            cache[folder] = duck_over(folder)
-        return cache[folder]
-
-    return get

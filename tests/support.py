@@ -1,5 +1,4 @@
-"""Helpers shared by the tests: the test-data folder, a local Spark session, DuckDB connections over
-the raw tables, and an order-insensitive row comparison.
+"""Helpers shared by the tests: the test-data folder and a local Spark session.
 
 The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -7,15 +6,11 @@ The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["people", "teams", "series_post", "batting", "pitching", "fielding", "salaries"]
-
 
 def data_dir(name: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -42,55 +37,3 @@ def local_spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each raw table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    for table in RAW_TABLES:
-        con.execute(f"create view {table} as select * from read_parquet('{folder}/{table}.parquet')")
-    return con
-
-
-def _sort_key(row):
-    key = []
-    for v in row:
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            key.append((0, ""))
-        elif isinstance(v, float):
-            key.append((1, f"{round(v, 6):+.6e}"))
-        else:
-            key.append((1, str(v)))
-    return key
-
-
-def _same(a, b, rel: float, tol: float) -> bool:
-    a_missing = a is None or (isinstance(a, float) and math.isnan(a))
-    b_missing = b is None or (isinstance(b, float) and math.isnan(b))
-    if a_missing or b_missing:
-        return a_missing and b_missing
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=tol)
-    return a == b
-
-
-def diff_rows(left, right, rel: float = 1e-9, tol: float = 1e-9) -> str | None:
-    """``None`` when the two row lists hold the same rows in any order, else a description of the first mismatch."""
-    if len(left) != len(right):
-        return f"row counts differ: {len(left)} vs {len(right)}"
-    left = sorted((tuple(r) for r in left), key=_sort_key)
-    right = sorted((tuple(r) for r in right), key=_sort_key)
-    for i, (a, b) in enumerate(zip(left, right)):
-        if len(a) != len(b) or not all(_same(x, y, rel, tol) for x, y in zip(a, b)):
-            return f"row {i} differs:\n  spark:  {a}\n  duckdb: {b}"
-    return None
-
-
-def assert_matches_sql(df, con, sql: str, rel: float = 1e-9, tol: float = 1e-9) -> None:
-    """The Spark result equals the SQL statement's result: same columns in order, same rows in any order."""
-    result = con.execute(sql)
-    expected_columns = [d[0] for d in result.description]
-    expected = result.fetchall()
-    assert df.columns == expected_columns
-    problem = diff_rows(df.collect(), expected, rel, tol)
-    assert problem is None, problem
