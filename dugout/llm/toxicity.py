@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.training import SparseRows, descend, labelled_sample, sigmoid
+from dugout.sources.sinks import cut_lineage
 
 #: Signs used in place of letters, with the letters each may stand for.
 LOOKALIKES = {
@@ -194,30 +195,30 @@ def fit(
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(characters)
         for frame in frames:
-            found = [
-                np.array(sorted({f for w in restorer.words(t) for f in word_features(w)}), np.int64).tobytes()
-                for t in frame["text"]
-            ]
+            found = [sorted({f for w in restorer.words(t) for f in word_features(w)}) for t in frame["text"]]
             yield pd.DataFrame({"features": found, "label": frame["label"], "weight": frame["weight"]})
 
     asked = F.when(F.col(label).isin(0, 1), F.col(label).cast("int"))
     sample = labelled_sample(documents, labels, asked, per_class, doc_id, text)
-    rows = sample.mapInPandas(features, "features binary, label int, weight double").toPandas()
+    sample = cut_lineage(sample.mapInPandas(features, "features array<long>, label int, weight double"), "toxicity-sample")
+    share = sample.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return ToxicityModel(characters, {}, 20.0 if share else -20.0)
+    counts = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("texts"), F.sum("label").alias("toxic")
+    )
+    surprise = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt(share * (1 - share) * F.col("texts"))
+    useful = counts.where(F.col("texts") >= min_texts).withColumn("surprise", surprise).where("surprise > 4")
+    chosen = np.array(sorted(r[0] for r in useful.orderBy(F.desc("surprise"), "feature").limit(max_features).collect()), np.int64)
+
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [np.flatnonzero(np.isin(chosen, f)).tobytes() for f in frame["features"]]
+            yield pd.DataFrame({"places": found, "label": frame["label"], "weight": frame["weight"]})
+
+    rows = sample.mapInPandas(places, "places binary, label int, weight double").toPandas()
     toxic, weight = rows["label"].to_numpy(float), rows["weight"].to_numpy(float)
-    if len(set(toxic)) < 2:
-        return ToxicityModel(characters, {}, -20.0 if not toxic.sum() else 20.0)
-    numbers = [np.frombuffer(f, np.int64) for f in rows["features"]]
-    every, place = np.unique(np.concatenate(numbers), return_inverse=True)
-    owner = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
-    with_toxic, total = np.bincount(place, toxic[owner], len(every)), np.bincount(place, minlength=len(every))
-    share = toxic.mean()
-    surprise = np.abs(with_toxic - share * total) / np.sqrt(share * (1 - share) * np.maximum(total, 1))
-    useful = np.flatnonzero((total >= min_texts) & (surprise > 4.0))
-    chosen = useful[np.argsort(-surprise[useful], kind="stable")[:max_features]]
-    position = np.full(len(every), -1)
-    position[chosen] = np.arange(len(chosen))
-    ends = np.cumsum([len(n) for n in numbers])[:-1]
-    matrix = SparseRows([p[p >= 0] for p in np.split(position[place], ends)])
+    matrix = SparseRows([np.frombuffer(p, np.int64) for p in rows["places"]])
     weight = weight / weight.sum()
 
     def gradient(x: np.ndarray) -> np.ndarray:
@@ -225,7 +226,7 @@ def fit(
         return np.append(matrix.back(error, len(chosen)) + 1e-4 * x[:-1], error.sum())
 
     x = descend(gradient, np.zeros(len(chosen) + 1), steps=400, rate=0.05)
-    return ToxicityModel(characters, dict(zip(every[chosen].tolist(), x[:-1].tolist())), float(x[-1]))
+    return ToxicityModel(characters, dict(zip(chosen.tolist(), x[:-1].tolist())), float(x[-1]))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
