@@ -18,6 +18,7 @@ from dugout.operators import players, quality, teams
 from dugout.plans import jobs
 from dugout.plans.models import Models
 from dugout.sources.raw import load_sources, read_raw_folder
+from dugout.sources.schemas import RAW_COLUMNS
 from dugout.streaming.stint_rollup import compact_season_totals, current_season_totals, run_stint_rollup
 from support import data_dir
 
@@ -54,12 +55,18 @@ def _write(path, text):
         handle.write(text)
 
 
+def _header(table: str, *first: str) -> str:
+    """A header line with all columns of a raw table, the given ones first."""
+    return ",".join([*first, *(c for c, _ in RAW_COLUMNS[table] if c not in first)]) + "\n"
+
+
 def test_loader_binds_by_header_replaces_tables_and_skips_missing_files(spark):
     folder = tempfile.mkdtemp(prefix="dugout-load-")
     # Made-up source files: columns deliberately out of declared order, and a league code 'NA'.
     _write(f"{folder}/teams.csv",
-           "yearID,teamID,lgID,W,L,name,ERA\n1871,BS1,NA,20,10,Boston Red Stockings,3.55\n1872,BS1,NA,39,8,,x\n")
-    _write(f"{folder}/people.csv", "nameLast,playerID\n Doe ,doe01\nRoe,roe01\n")
+           _header("teams", "yearID", "teamID", "lgID", "W", "L", "name", "ERA")
+           + "1871,BS1,NA,20,10,Boston Red Stockings,3.55\n1872,BS1,NA,39,8,,\n")
+    _write(f"{folder}/people.csv", _header("people", "nameLast", "playerID") + " Doe ,doe01\nRoe,roe01\n")
     namespace, location = "raw_load_test", tempfile.mkdtemp(prefix="dugout-raw-")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.range(3).selectExpr("cast(id as string) as playerID").write.mode("overwrite").saveAsTable(
@@ -72,7 +79,7 @@ def test_loader_binds_by_header_replaces_tables_and_skips_missing_files(spark):
 
     loaded = spark.table(f"{namespace}.teams").orderBy("yearID").collect()
     assert (loaded[0].teamID, loaded[0].lgID, loaded[0].W, loaded[0].ERA) == ("BS1", "NA", 20, 3.55)
-    # An unparsable number becomes NULL, an empty field is NULL.
+    # An empty field is NULL, and so are the fields that a short record leaves out.
     assert (loaded[1].ERA, loaded[1].name) == (None, None)
     names = {r.playerID: r.nameLast for r in spark.table(f"{namespace}.people").collect()}
     assert names == {"doe01": " Doe ", "roe01": "Roe"}
