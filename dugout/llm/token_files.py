@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,7 @@ DOCUMENTS = "part int, doc_id long, file_start long, n_tokens long, ids_crc32 lo
 NO_ID = -(2**63)
 BATCH_ROWS = 20_000
 KNOWN_WORDS, KNOWN_PIECES = 300_000, 600_000
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def split_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
@@ -157,11 +159,27 @@ class TokenFileReader:
             yield None if doc_id == NO_ID else doc_id, pieces(length)
 
 
+def step_types(rules: dict, part: str, steps: str) -> list[str]:
+    """The types of the steps of a part of a tokenizer's rules, in order."""
+    whole = rules.get(part) or {}
+    return [step.get("type") for step in whole.get(steps, [whole])]
+
+
+def byte_names() -> dict[int, int]:
+    """The characters that stand for bytes in byte-level vocabularies, where they are not the bytes' own Latin-1 characters.
+
+    White space, control characters and the soft hyphen take the code points from 256 on, in order.
+    """
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + place for place, byte in enumerate(hidden)}
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
 
     Such a tokenizer gives a text the ids of its words one after the other, so each word needs encoding once. A word of
-    letters with punctuation behind it splits there too.
+    letters with punctuation behind it splits there too. Where the tokenizer lower-cases and spells words by their bytes,
+    Latin words go straight to its merge rules, which is several times faster than its full path.
     """
 
     def __init__(self, tokenizer_json: str, known_words: int = KNOWN_WORDS):
@@ -169,6 +187,15 @@ class WordEncoder:
 
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), known_words
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        rules = json.loads(tokenizer_json)
+        self.lower_cases = "Lowercase" in step_types(rules, "normalizer", "normalizers")
+        self.merges_latin = (
+            set(step_types(rules, "normalizer", "normalizers")) <= {"NFC", "Replace", "Lowercase"}
+            and self.lower_cases
+            and step_types(rules, "pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+        )
+        self.byte_names = byte_names()
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -180,7 +207,13 @@ class WordEncoder:
                 self.older, self.pieces = self.pieces, {}
             ids = self.older.get(piece)
             if ids is None:
-                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+                if self.merges_latin and LATIN_WORD.fullmatch(piece):
+                    spelled = piece.lower()
+                    if not spelled.isascii():
+                        spelled = spelled.encode().decode("latin-1").translate(self.byte_names)
+                    found = [token.id for token in self.model.tokenize(spelled)]
+                else:
+                    found = self.tokenizer.encode(piece, add_special_tokens=False).ids
                 ids = struct.pack(f"<{len(found)}I", *found)
             self.pieces[piece] = ids
         return ids
@@ -190,7 +223,7 @@ class WordEncoder:
         if not letters.isalpha():
             return self._piece(word)
         tail = word[len(letters) :]
-        return self._piece(letters.lower() if letters.isascii() else letters) + (self._piece(tail) if tail else b"")
+        return self._piece(letters.lower() if self.lower_cases and letters.isascii() else letters) + (self._piece(tail) if tail else b"")
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""

@@ -76,3 +76,12 @@ def test_token_files_match_the_plain_tokenizer(spark):
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert token_files.write_token_files(df.limit(0), fresh_folder(spark, "tokens"), path).count() == 0
+
+
+def test_words_encoded_apart_have_the_ids_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        rules = source.read()
+    by_word, whole = token_files.WordEncoder(rules), token_files.TextEncoder(rules)
+    letters = [f"a{chr(code)}b {chr(code)}" for code in range(33, 0x250)]
+    for text in ["", " ", "Élan ÀÖØÞ ß ÿ Ÿ İI ſ ÷ ×", "naïve, Ça! d'été l'S 's 12a", "éa É́", *letters]:
+        assert by_word(text) == whole(text), text
