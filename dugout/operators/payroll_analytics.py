@@ -236,3 +236,55 @@ def young_share_aggregates(seasons: int = 3) -> list[F.Column]:
             F.sum(F.when(pitcher, innings)).cast("double"),
         ).alias("young_ip_share"),
     ]
+
+
+def pitching_or_hitting_payroll(paid: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per season: wins that go with a million dollars more for pitchers, beside a million more for batters.
+
+    Both come from one least-squares fit of win percentage on the two payrolls, solved from their variances and
+    covariances, and are NULL where the season's teams do not settle them.
+    """
+
+    def millions(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("player_type") == kind, F.col("salary"))), F.lit(0)) / 1_000_000
+
+    pay = paid.groupBy("team_id", "year_id").agg(millions(labels.PITCHER).alias("_pitching"), millions(labels.BATTER).alias("_hitting"))
+    results = teams.groupBy("team_id", "year_id").agg(F.max("win_pct").alias("win_pct")).where(F.col("win_pct").isNotNull())
+    moments = pay.join(results, ["team_id", "year_id"]).groupBy("year_id").agg(
+        F.count(F.lit(1)).alias("team_seasons"),
+        F.avg(sdiv("_pitching", F.col("_pitching") + F.col("_hitting"))).alias("mean_pitching_share"),
+        F.var_pop("_pitching").alias("_pp"),
+        F.var_pop("_hitting").alias("_hh"),
+        F.covar_pop("_pitching", "_hitting").alias("_ph"),
+        F.covar_pop("_pitching", "win_pct").alias("_pw"),
+        F.covar_pop("_hitting", "win_pct").alias("_hw"),
+    )
+    spread = F.col("_pp") * F.col("_hh") - F.col("_ph") * F.col("_ph")
+    settled = (F.col("team_seasons") >= 3) & (spread > 1e-12 * F.col("_pp") * F.col("_hh"))
+    pitching = F.col("_pw") * F.col("_hh") - F.col("_hw") * F.col("_ph")
+    hitting = F.col("_hw") * F.col("_pp") - F.col("_pw") * F.col("_ph")
+    return moments.select(
+        "year_id", "team_seasons", "mean_pitching_share",
+        F.when(settled, 162 * sdiv(pitching, spread)).alias("wins_per_million_pitching"),
+        F.when(settled, 162 * sdiv(hitting, spread)).alias("wins_per_million_hitting"),
+    )
+
+
+def contract_market_price(paid: DataFrame) -> DataFrame:
+    """Each paid season beside the median pay of that year's players of the same type and performance tier.
+
+    Positions share a market, so a premium paid for a position shows. The medians are exact and come from
+    counts per salary, merged before the shuffle.
+    """
+    tier = F.when(F.col("player_type") == labels.BATTER, F.col("ops_tier")).otherwise(F.col("era_tier"))
+    rows = paid.withColumn("performance_tier", tier)
+    market = rows.groupBy("year_id", "player_type", F.col("performance_tier").alias("_tier")).agg(
+        F.count(F.lit(1)).alias("peers"), F.median("salary").alias("market_salary")
+    )
+    return (
+        rows.join(market, ["year_id", "player_type"]).where(F.col("performance_tier").eqNullSafe(F.col("_tier")))
+        .select(
+            "player_id", "year_id", "team_id", "player_type", "primary_position", "performance_tier", "salary", "peers",
+            "market_salary", (F.col("salary") - F.col("market_salary")).alias("premium"),
+        )
+    )

@@ -9,10 +9,14 @@ where the next run replaces them, and returned as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dugout.operators import franchise_health, payroll, payroll_analytics, players, quality, team_analytics, teams
+from dugout.operators import (careers, decline, franchise_health, integrity, payroll, payroll_analytics, players, quality,
+                              team_analytics, teams)
 from dugout.plans.build import build_marts as build_all_marts
-from dugout.plans.models import Models
+from dugout.plans.models import STAGED_MODELS, Models
+from dugout.plans.season import apply_delivery, before_season
+from dugout.sources.deliveries import load_file_texts
 from dugout.sources.sinks import fresh_folder, publish_table, publish_view, warehouse_folder
 from dugout.streaming.stint_rollup import run_stint_rollup
 
@@ -328,3 +332,49 @@ def payroll_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def value_per_dollar(spark: SparkSession, folder: str) -> DataFrame:
     """Paid seasons ranked by performance per dollar, batters and pitchers apart."""
     return payroll_analytics.value_per_dollar(_models(spark, folder).scored_seasons_with_debut)
+
+
+def pitching_or_hitting_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season, the wins that go with more pay for pitchers beside more pay for batters."""
+    m = _models(spark, folder)
+    return payroll_analytics.pitching_or_hitting_payroll(m.int_player_salary_performance, m.fct_team_performance)
+
+
+def contract_market_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paid season's salary beside what the market paid that year for equal performance."""
+    m = _models(spark, folder)
+    return payroll_analytics.contract_market_price(m.scored_seasons_with_position)
+
+
+def career_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Players of all eras by their standing among the qualified players of their own seasons."""
+    m = _models(spark, folder)
+    return careers.career_comparison(careers.season_values(m.int_player_batting_enriched, m.int_player_pitching_enriched))
+
+
+def grain_and_link_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that repeat in the staged tables, and players and teams that they name but nobody declares."""
+    m = _models(spark, folder)
+    return integrity.grain_and_link_report({name: m.model(name) for name in STAGED_MODELS})
+
+
+def decline_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each team wins less the next season, learned from seasons up to 2005."""
+    m = _models(spark, folder)
+    teams_fact = m.fct_team_performance
+    return decline.decline_warning(franchise_health.executive_scorecard(teams_fact, m.scored_seasons_with_debut), teams_fact)
+
+
+def apply_new_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts without the latest season, then with it, and report what it changed in each mart and season."""
+    m = _models(spark, folder)
+    latest = m.stg_teams.agg(F.max("year_id")).first()[0]
+    earlier = warehouse_folder(spark, "marts-before-delivery")
+    build_all_marts(before_season(m, latest), earlier)
+    return apply_delivery(m, earlier, warehouse_folder(spark, "marts"))
+
+
+def load_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered CSV texts of ``source_files`` into raw tables and profile every loaded column."""
+    files = spark.read.parquet(f"{folder}/source_files.parquet")
+    return load_file_texts(files, "published", warehouse_folder(spark, "published"))

@@ -101,7 +101,7 @@ class LoadError(ValueError):
     """A source file that lacks a declared column or holds a value that its column's type cannot store."""
 
 
-def _header_name(column: str, header: list[str]) -> str | None:
+def header_name(column: str, header: list[str]) -> str | None:
     """The header that holds a declared column. The source writes some names, such as ``2B``, without the leading X."""
     return next((name for name in (column, column.removeprefix("X")) if name in header), None)
 
@@ -127,17 +127,22 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
         .option("quote", '"').option("escape", '"').csv(path)
     )
-    names = {column: _header_name(column, text.columns) for column, _ in RAW_COLUMNS[table]}
+    names = {column: header_name(column, text.columns) for column, _ in RAW_COLUMNS[table]}
     absent = [column for column, name in names.items() if name is None]
     if absent:
         raise LoadError(f"{table}: {path} has no column {', '.join(absent)}")
     fields = text.select(*[F.col(f"`{names[column]}`").alias(column) for column, _ in RAW_COLUMNS[table]])
+    return parse_fields(fields, table, path)
+
+
+def parse_fields(fields: DataFrame, table: str, place: str) -> DataFrame:
+    """A raw table's text fields as their declared types; a :class:`LoadError` names values that do not parse."""
     typed = [(c, dtype) for c, dtype in RAW_COLUMNS[table] if not isinstance(dtype, StringType)]
     unread = [F.min(F.when((F.trim(c) != "") & _parsed(F.col(c), dtype).isNull(), F.col(c))).alias(c) for c, dtype in typed]
     wrong = fields.agg(*unread).first().asDict()
     found = [f"{column} holds {value!r}" for column, value in wrong.items() if value is not None]
     if found:
-        raise LoadError(f"{table}: in {path}, {'; '.join(found)}")
+        raise LoadError(f"{table}: in {place}, {'; '.join(found)}")
     return fields.select(*[_parsed(F.col(c), dtype).alias(c) for c, dtype in RAW_COLUMNS[table]])
 
 
