@@ -25,7 +25,8 @@ STATISTICS = {
     "n_repeat_words / n_words": 0.1,
 }
 #: The share of texts in the core, and what its covariance is multiplied by to match that of a normal distribution (5 statistics).
-CORE_SHARE, CORE_FACTOR = 0.75, 1.41
+#: Half is the least share that fixes a core, so junk cannot enter it before it makes up about half of a source.
+CORE_SHARE, CORE_FACTOR = 0.5, 1.912
 #: The squared distance that one text in 10,000 exceeds in a normal distribution of 5 statistics.
 MAX_DISTANCE = 25.7
 MIN_ROWS = 50
@@ -114,7 +115,7 @@ def core_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
     """For each ``part``, the mean and whitening of its core, from rows with columns x0, x1, ... .
 
     Starts from the texts nearest to the medians and repeats the concentration step: estimate from the current core, then
-    take the nearest three quarters as the next core. Each step lowers the determinant of the covariance.
+    take the nearest half as the next core. Each step lowers the determinant of the covariance.
     """
     n = len(STATISTICS)
     columns = ["part", *(f"x{i}" for i in range(n))]

@@ -108,3 +108,12 @@ def test_outliers_of_a_source_are_rejected(spark):
     kept = {r.doc_id for r in quality_rules.judge(df).where("kept").collect()}
     assert len([k for k in kept if k < 900]) >= 197 and not [k for k in kept if k >= 900]
     assert quality_rules.judge(df.limit(0)).count() == 0
+
+
+def test_copies_of_one_junk_text_are_rejected_at_a_third_of_a_source(spark):
+    draw = random.Random(8)
+    rows = [(n, " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(draw.randrange(80, 300)))) for n in range(200)]
+    rows += [(n, " ".join(f"{k}#$%&" for k in range(100))) for n in range(900, 1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang", "'s' as source")
+    kept = {r.doc_id for r in quality_rules.judge(df).where("kept").collect()}
+    assert len([k for k in kept if k < 900]) >= 197 and not [k for k in kept if k >= 900]
