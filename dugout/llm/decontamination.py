@@ -119,6 +119,15 @@ def find_items(
 
 
 def without_items(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark item was found."""
+    """The documents in which no benchmark item was found. Rows that share an id, or have none, go together."""
     listed = found.select(F.col("doc_id").alias("_found")).distinct()
     return documents.join(listed, documents[doc_id].eqNullSafe(F.col("_found")), "left_anti")
+
+
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents without those that contain a benchmark item, each row judged by its own text.
+
+    Ids may repeat or be NULL: the documents are written once with a row number, which takes the id's place.
+    """
+    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    return without_items(rows, find_items(rows, benchmark, doc_id="_row", text=text), doc_id="_row").drop("_row")

@@ -229,7 +229,26 @@ def near_duplicate_groups(
     return join_facts(hashed, grouped.select("fp", "component_id"), "fp", ["doc_id"])
 
 
-def keep_one_of_each(documents: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents that name their group: of each group, the one with the smallest id. Rows with a NULL id go."""
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return documents.join(kept, doc_id, "left_semi")
+def keep_one_of_each(
+    documents: DataFrame, shingle_words: int = 4, radius: int = 4, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents with one row left of each group of near-duplicates, grouped as in :func:`near_duplicate_groups`.
+
+    The row with the smallest id stays; rows with a NULL id come last. Rows that share an id are told apart by their text
+    and then by a row number, so every group keeps exactly one row. The documents are written once with these keys.
+    """
+
+    @F.pandas_udf("long")
+    def fingerprints(texts):
+        import pandas as pd
+
+        return pd.Series(np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+    body = F.col(text).cast("string")
+    keys = {"_fp": fingerprints(body), "_content": F.xxhash64(body), "_row": F.monotonically_increasing_id()}
+    rows = cut_lineage(documents.withColumns(keys), "numbered-documents")
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_content", "_row")
+    nodes = cut_lineage(rows.groupBy(F.col("_fp").alias("fp")).agg(F.min(order).alias("first")), "fingerprints")
+    roots = component_roots(fingerprint_links(nodes.select("fp"), radius)).withColumnRenamed("node", "fp")
+    members = nodes.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp").alias("root")).agg(F.min("first").alias("first"))
+    return rows.join(members.select("first._row"), "_row", "left_semi").select(*documents.columns)

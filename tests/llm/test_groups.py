@@ -54,6 +54,22 @@ def test_near_duplicate_groups_over_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    base, alone, twin = text(1, 300), text(2, 300), text(3, 300)
+    rows = [(7, base), (3, base.upper()), (None, base), (None, alone), (5, twin), (5, twin), (5, text(4, 300)), (None, None), (8, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(df)
+    expected = [(3, base.upper()), (None, alone), (5, twin), (5, text(4, 300)), (8, "")]
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_a_leak_removes_its_own_row_only(spark):
+    item, clean, other = text(10, 60), text(12, 80), text(13, 80)
+    df = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, other)], "doc_id long, text string")
+    kept = decontamination.drop_leaks(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, clean), (1, other)], key=str)
+
+
 def test_benchmark_items_are_found_with_small_changes_only(spark):
     item, other = text(10, 60).split(), text(11, 60)
     changed, rewritten = item.copy(), item.copy()
