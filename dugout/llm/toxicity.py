@@ -26,7 +26,6 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou", "€": "e",
 }
-SEPARATORS = " .-_*"
 #: Costs of the channel: a lookalike, a plain sign kept as it is, and a repetition shortened.
 LOOKALIKE_COST, SHORTEN_COST = -0.5, -0.1
 
@@ -35,10 +34,14 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SIGNS = 28
 GAP, OTHER = 0, 27
 
-_SIGN = r"[a-z0-9@$!|+€]"
-#: Single signs with one separator between them, as in ``i d i o t``.
-SPACED = re.compile(rf"(?<![^\s]){_SIGN}(?:([ .\-_*]){_SIGN})(?:\1{_SIGN}){{2,}}(?![^\s.,;:?])")
-DISGUISED = re.compile(r"(?=.*[a-z])(?:.*[0-9@$!|+*€].*|.*([a-z])\1\1.*)", re.S)
+#: Short pieces with any separators between them, as in ``i d i o t``, ``id-iot`` or ``(i  d.io t)``.
+_PIECE = r"(?:[^\W_]|[@$!|+€]){1,3}+(?![^\W_])"
+SPACED = re.compile(rf"(?<![^\W_])(?<![@$!|+€]){_PIECE}(?:[\s.\-_*]++{_PIECE})+")
+#: What a disguise has: a lookalike, a letter repeated three times, or a separator between letters.
+DISGUISE = re.compile(r"[0-9@$!|+*€]|([a-z])\1\1|[^\W_][\s.\-_]++[^\W_]")
+LATIN = re.compile("[a-z]")
+#: What is written for one sign of the original, or for none: separators in a row, or a repetition.
+WRITTEN = re.compile(r"([\s.\-_*]+)|(.)\2*", re.S)
 EDGES = ".,;:?\"'()[]{}<>#%&~-_=/\\“”‘’«»"
 
 
@@ -84,47 +87,58 @@ class Restorer:
     """Restores disguised words, remembering those it has seen."""
 
     def __init__(self, model: np.ndarray, known_words: int = 200_000):
-        self.model, self.limit, self.known = model.tolist(), known_words, {}
+        self.model, self.limit, self.known, self.options = model.reshape(-1, SIGNS).tolist(), known_words, {}, {}
         self.numbers = {letter: n for n, letter in enumerate(LETTERS, 1)} | {" ": GAP}
 
-    def _options(self, word: str, separator: str) -> Iterator[list[tuple[str, float]]]:
-        """What each sign or repetition of the written form may stand for, with its cost."""
-        for run in re.finditer(r"(.)\1*", word, re.S):
-            sign, times = run[1], len(run[0])
-            if sign == separator:
-                yield [("", 0.0), (" ", 0.0)]
-                continue
-            letters = LOOKALIKES.get(sign)
-            if letters is None:
-                short = [(sign, 0.0), (sign * 2, SHORTEN_COST)]
-                yield short if times > 2 else [(sign * times, 0.0)]
-            else:
-                yield [(x * n, LOOKALIKE_COST * n) for x in letters for n in {1, min(times, 2)}]
-
-    def decode(self, word: str, separator: str = "") -> str:
-        """The likeliest original of a written form (Viterbi over the last two letters)."""
-        paths = {(GAP, GAP): (0.0, "")}
-        for options in [*self._options(word, separator), [(" ", 0.0)]]:
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (first, second), (total, text) in paths.items():
-                for letters, cost in options:
-                    a, b, score = first, second, total + cost
-                    for letter in letters:
-                        c = self.numbers.get(letter, OTHER if letter.isalpha() else GAP)
-                        score += self.model[a][b][c]
-                        a, b = b, c
-                    if (a, b) not in reached or score > reached[a, b][0]:
-                        reached[a, b] = (score, text + letters)
+    def _options(self, written: str) -> list[tuple[str, list[int], float]]:
+        """What a sign, a repetition or separators may stand for: the letters, their numbers and the cost."""
+        sign, times = written[0], len(written)
+        if WRITTEN.match(written)[1]:
+            found = [("", 0.0), (" ", 0.0)]
+            if "*" in written:
+                found += [(x, LOOKALIKE_COST) for x in LOOKALIKES["*"]]
+        elif sign in LOOKALIKES:
+            found = [(x * n, LOOKALIKE_COST * n) for x in LOOKALIKES[sign] for n in sorted({1, min(times, 2)})]
+        else:
+            found = [(sign, 0.0), (sign * 2, SHORTEN_COST)] if times > 2 else [(written, 0.0)]
+        return [(x, [self.numbers.get(c, OTHER if c.isalpha() else GAP) for c in x], cost) for x, cost in found]
+
+    def decode(self, word: str) -> str:
+        """The likeliest original of a written form (Viterbi over the last two letters), in time linear in its length."""
+        model = self.model
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        for written in [*(m[0] for m in WRITTEN.finditer(word)), " end"]:
+            options = self.options.get(written)
+            if options is None:
+                options = [(" ", [GAP], 0.0)] if written == " end" else self._options(written)
+                if len(self.options) < self.limit:
+                    self.options[written] = options
+            reached: dict[int, tuple[float, tuple | None]] = {}
+            for start, (total, text) in paths.items():
+                for letters, numbers, cost in options:
+                    state, score = start, total + cost
+                    for number in numbers:
+                        score += model[state][number]
+                        state = state % SIGNS * SIGNS + number
+                    if state not in reached or score > reached[state][0]:
+                        reached[state] = (score, (text, letters))
             paths = reached
-        return max(paths.values())[1].strip()
+        parts, path = [], max(paths.values(), key=lambda p: p[0])[1]
+        while path:
+            path, letters = path
+            parts.append(letters)
+        return "".join(reversed(parts)).strip()
 
     def _word(self, word: str) -> tuple[str, ...]:
         core = word.strip(EDGES)
-        if len(core) > 40 or not DISGUISED.fullmatch(core):
-            return (core.strip("!$*|+"),)
-        trimmed = core.rstrip("!*|+$") if re.search(r"([!*|+$])\1+$|!$", core) else core
-        restored = self.decode(trimmed) if DISGUISED.fullmatch(trimmed) else trimmed
-        return tuple(restored.split())
+        plain = core.strip("!$*|+")
+        if len(core) > 40 or not LATIN.search(core) or not DISGUISE.search(core):
+            return (plain,)
+        if core[-1] == "!" or core[-1] in "*|+$" and core[-2:-1] == core[-1]:
+            core = core.rstrip("!*|+$")
+        if DISGUISE.search(core):
+            return tuple(self.decode(core).split())
+        return (core,)
 
     def words(self, text: str) -> set[str]:
         """The different words of the restored text, in lower case and without punctuation at their ends."""
@@ -132,9 +146,8 @@ class Restorer:
         if len(self.known) > self.limit:
             self.known.clear()
         found: set[str] = set()
-        for spaced in SPACED.finditer(text):
-            found.update(self.decode(spaced[0], spaced[1]).split())
         written = set(text.split())
+        written.update(" ".join(m[0].split()) for m in SPACED.finditer(text))
         for word in written.difference(self.known):
             self.known[word] = self._word(word)
         for word in written:

@@ -41,7 +41,9 @@ def test_disguised_words_are_restored():
     counts = toxicity.count_signs([plain]).reshape(28, 28, 28) + 0.1
     restorer = toxicity.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)))
     for written, meant in {"1d10t": "idiot", "i d i o t": "idiot", "s.t.u.p.i.d": "stupid", "$tup1d": "stupid",
-                           "looooser": "loser", "cl*wn": "clown", "Trash!!": "trash", "thing": "thing"}.items():
+                           "looooser": "loser", "cl*wn": "clown", "Trash!!": "trash", "thing": "thing",
+                           "id-iot": "idiot", "stu.pid": "stupid", "i  d  i o  t": "idiot", "i-d.i o_t": "idiot",
+                           "id iot": "idiot", "(i d i o t)": "idiot", "'i d iot'": "idiot"}.items():
         assert meant in restorer.words(f"said {written} and"), written
 
 
