@@ -42,6 +42,8 @@ DISGUISE = re.compile(r"[0-9@$!|+*€]|([a-z])\1\1|[^\W_][\s.\-_]++[^\W_]")
 LATIN = re.compile("[a-z]")
 #: What is written for one sign of the original, or for none: separators in a row, or a repetition.
 WRITTEN = re.compile(r"([\s.\-_*]+)|(.)\2*", re.S)
+#: Longer words are taken for several words without spaces between them.
+LONGEST_WORD = 24
 EDGES = ".,;:?\"'()[]{}<>#%&~-_=/\\“”‘’«»"
 
 
@@ -105,14 +107,16 @@ class Restorer:
 
     def decode(self, word: str) -> str:
         """The likeliest original of a written form (Viterbi over the last two letters), in time linear in its length."""
-        model = self.model
+        model, joined = self.model, len(word) > LONGEST_WORD and not SPACED.fullmatch(word)
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for written in [*(m[0] for m in WRITTEN.finditer(word)), " end"]:
-            options = self.options.get(written)
+            options = self.options.get((written, joined))
             if options is None:
                 options = [(" ", [GAP], 0.0)] if written == " end" else self._options(written)
+                if joined and written != " end":
+                    options = options + [(x + " ", [*n, GAP], cost) for x, n, cost in options if x.strip()]
                 if len(self.options) < self.limit:
-                    self.options[written] = options
+                    self.options[written, joined] = options
             reached: dict[int, tuple[float, tuple | None]] = {}
             for start, (total, text) in paths.items():
                 for letters, numbers, cost in options:
@@ -132,11 +136,11 @@ class Restorer:
     def _word(self, word: str) -> tuple[str, ...]:
         core = word.strip(EDGES)
         plain = core.strip("!$*|+")
-        if len(core) > 40 or not LATIN.search(core) or not DISGUISE.search(core):
+        if not LATIN.search(core) or not (len(core) > LONGEST_WORD or DISGUISE.search(core)):
             return (plain,)
         if core[-1] == "!" or core[-1] in "*|+$" and core[-2:-1] == core[-1]:
             core = core.rstrip("!*|+$")
-        if DISGUISE.search(core):
+        if len(core) > LONGEST_WORD or DISGUISE.search(core):
             return tuple(self.decode(core).split())
         return (core,)
 

@@ -47,6 +47,14 @@ def test_disguised_words_are_restored():
         assert meant in restorer.words(f"said {written} and"), written
 
 
+def test_long_and_joined_words_are_restored():
+    plain = "the idiot said a stupid thing and the clown was a loser in the trash " * 50
+    counts = toxicity.count_signs([plain]).reshape(28, 28, 28) + 0.1
+    restorer = toxicity.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)))
+    assert "idiot" in restorer.words("i" * 30 + "dio" + "t" * 30)
+    assert {"idiot", "stupid", "clown"} <= restorer.words("theidiotsaidastupidthingandtheclownwasaloser")
+
+
 def test_toxicity_is_learned_outside_the_held_out_fold(spark):
     draw, words = random.Random(2), ["the", "and", "garden", "river", "stone", "cloud", "paper", "green"]
     rows = []
