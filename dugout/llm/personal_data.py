@@ -21,10 +21,23 @@ NOT_IN_NAME = re.compile(r"[^A-Za-z0-9._%+-]")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}(?![\w-])")
 DIGIT, WORD = re.compile("[0-9]"), re.compile(r"[^\W\d_]+")
 
+#: How many signs a bank account number has, by the country codes that it may start with.
+IBAN_LENGTHS = {
+    code: length
+    for length, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ KM MC MG SM TD GR IT MR",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
+IBANS = {length: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in set(IBAN_LENGTHS.values())}
+
 #: How sure a span is before its surroundings are read.
 START_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.8, "iban": 0.8, "local_phone": 0.4}
 #: Words near a span that make its kind likelier.
@@ -78,6 +91,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, each as long as its country prescribes, so that words or numbers may follow."""
+    free = 0
+    for m in IBAN_START.finditer(text):
+        whole = IBANS[IBAN_LENGTHS[m[1]]].match(text, m.start()) if m.start() >= free and m[1] in IBAN_LENGTHS else None
+        if whole and passes_mod97(whole[0]):
+            free = whole.end()
+            yield m.start(), free
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that a pattern proposes and the kind's own check confirms."""
     if "@" in text:
@@ -97,9 +120,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= len(DIGIT.findall(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if passes_mod97(m[0]):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in LOCAL_PHONE.finditer(text):
         yield "local_phone", m.start(), m.end()
 

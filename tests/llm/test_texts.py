@@ -29,6 +29,10 @@ def test_checks_and_context_decide_spans(spark):
     kinds = [(s.kind, text[s.start : s.end]) for s in personal_data.find_spans(text)]
     assert kinds == [("card", "4111 1111 1111 1111"), ("ip", "10.0.0.255"), ("phone", "+1 (555) 010-9999")]
     assert [s.kind for s in personal_data.find_spans("IBAN GB82 WEST 1234 5698 7654 32")] == ["iban"]
+    first, second = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for after in (" BIC COBADEFF", " 2024", f" {second}"):
+        spans = [s for s in personal_data.find_spans(f"IBAN {first}{after}") if s.kind == "iban"]
+        assert [(s.start, s.end) for s in spans] == [(5, 32), (33, 60)][: 1 + (second in after)]
     assert not personal_data.find_spans("IBAN GB83 WEST 1234 5698 7654 32")
     assert [s.kind for s in personal_data.find_spans("call (0123) 456 789")] == ["local_phone"]
     assert not personal_data.find_spans("part (0123) 456 789")
