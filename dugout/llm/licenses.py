@@ -9,7 +9,7 @@ then has to confirm the prediction. Training and scanning use DataFrame operatio
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +55,10 @@ NOTICES = {
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 HASH_STEPS = 1 << 30
+#: Words that notices use in any wording. A paragraph with one of them is no example of ordinary text.
+NOTICE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|creative commons|\bcc.by\b|public domain|redistribut|hereby granted|waived"
+#: The share of ordinary paragraphs that may reach the least probability of a licence.
+FALSE_SHARE = 0.001
 
 
 def word_pairs(text: str) -> Column:
@@ -69,9 +73,11 @@ def word_pairs(text: str) -> Column:
 
 
 def paragraphs(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line of text, numbered from 0."""
+    """One row per line of text, numbered from 0, and whether it resembles a notice."""
     lines = F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n", -1)
-    return documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("paragraph", "line"))
+    return documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(lines).alias("paragraph", "line")).withColumn(
+        "resembles", F.col("line").rlike(NOTICE_WORDS)
+    )
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -81,52 +87,59 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def examples(documents: DataFrame, sample_documents: int, doc_id: str, text: str) -> DataFrame:
-    """Paragraphs to learn from: ``family``, ``part`` (1: held out for calibration) and ``pairs``.
+    """Paragraphs to learn from: ``family`` and ``pairs``.
 
     A notice may be cut or continue, so each is also shown without its first and last words. The unknown class is the
-    paragraphs of about ``sample_documents`` documents, chosen by the hash of their id, except those with a known notice.
+    paragraphs of about ``sample_documents`` documents, chosen by the hash of their id, except those that resemble a notice.
     """
     known, words = notices(documents.sparkSession), F.split("line", " ")
     cuts = [F.slice(words, a, F.greatest(F.size(words) - b, F.lit(2))) for a, b in ((1, 0), (1, 1), (2, 1), (2, 2))]
-    shown = known.select("family", F.explode(F.array(*[F.array_join(c, " ") for c in cuts])).alias("line"), F.lit(0).alias("part"))
+    shown = known.select("family", F.explode(F.array(*[F.array_join(c, " ") for c in cuts])).alias("line"))
     share = min(1.0, sample_documents / max(1, documents.count()))
     chosen = documents.where(F.pmod(F.xxhash64(doc_id), F.lit(HASH_STEPS)) < int(share * HASH_STEPS))
-    ordinary = paragraphs(chosen, doc_id, text)
-    for notice in (notice for texts in NOTICES.values() for notice in texts):
-        ordinary = ordinary.where(~F.contains(F.lower("line"), F.lit(notice.lower().rstrip("."))))
-    half = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)).cast("int")
-    rows = shown.unionByName(ordinary.select(F.lit(0).alias("family"), "line", half.alias("part")))
-    return rows.select("family", "part", word_pairs("line").alias("pairs"))
+    ordinary = paragraphs(chosen, doc_id, text).where("not resembles")
+    rows = shown.unionByName(ordinary.select(F.lit(0).alias("family"), "line"))
+    return rows.select("family", word_pairs("line").alias("pairs"))
 
 
 def train(
     documents: DataFrame, sample_documents: int = 2000, doc_id: str = "doc_id", text: str = "text"
-) -> tuple[DataFrame, list[float], float]:
+) -> tuple[DataFrame, list[float]]:
     """Fit the classifier on notices and a bounded sample of ordinary paragraphs.
 
-    Returns the table of word pairs with their weights for each family, the weights of a paragraph without any, and the least
-    probability of a licence that counts: one half, or what one in 1,000 held-out ordinary paragraphs reaches, if more.
+    Returns the table of word pairs with their weights for each family, and the weights of a paragraph without any.
     """
     spark = documents.sparkSession
     found = notices(spark).select(F.explode(word_pairs("line")).alias("pair")).distinct().orderBy("pair").collect()
     pairs = [row["pair"] for row in found]
     inside = F.array_intersect("pairs", F.array(*map(F.lit, pairs)))
     counted = examples(documents, sample_documents, doc_id, text).groupBy(
-        "family", "part", F.array_sort(inside).alias("pairs")
+        "family", F.array_sort(inside).alias("pairs")
     ).agg(F.count("*").alias("rows"))
     features = array_to_vector(F.array(*[F.array_contains("pairs", pair).cast("double") for pair in pairs]))
     rows = cut_lineage(counted, "licence-examples").withColumn("features", features)
     weight = F.when(F.col("family") == 0, F.col("rows").cast("double")).otherwise(F.lit(20.0))
-    fitting = rows.where("part = 0").select("features", F.col("family").cast("double").alias("label"), weight.alias("weight"))
+    fitting = rows.select("features", F.col("family").cast("double").alias("label"), weight.alias("weight"))
     learner = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight", standardization=False)
     model = learner.fit(fitting)
     matrix, start = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     table = [(pair, [float(x) for x in matrix[:, n]]) for n, pair in enumerate(pairs)]
     weights = spark.createDataFrame(table, "pair long, weights array<double>")
-    licensed = 1 - vector_to_array("probability")[0]
-    reached = model.transform(rows.where("part = 1")).select(licensed.alias("p"), "rows")
-    limit = reached.agg(F.expr("percentile(p, 0.999, rows)")).first()[0]
-    return weights, [float(x) for x in start], max(0.5, limit or 0.0)
+    return weights, [float(x) for x in start]
+
+
+def least_probability(likely: DataFrame, ordinary: int) -> float:
+    """The least probability of a licence that counts: one half, or what one in 1,000 ordinary paragraphs exceeds, if more.
+
+    ``likely`` has the paragraphs with at least one half, and ``ordinary`` is the number of all that resemble no notice.
+    """
+    steps = likely.where("not resembles").groupBy(F.ceil(F.col("licensed") * 1000).alias("step")).count().collect()
+    limit, above = 0.5, 0
+    for step, count in sorted(steps, reverse=True):
+        above += count
+        if above > FALSE_SHARE * ordinary:
+            return max(limit, step / 1000)
+    return limit
 
 
 def find_notices(
@@ -139,22 +152,27 @@ def find_notices(
     pair of any notice are unknown and have no row, nor do NULL and empty texts. Rows that repeat an id share their rows.
     """
     documents = documents.select(doc_id, text)
-    weights, start, limit = train(documents, doc_id=doc_id, text=text)
+    weights, start = train(documents, doc_id=doc_id, text=text)
     lines = paragraphs(documents, doc_id, text)
-    hits = lines.select("doc_id", "paragraph", F.explode(word_pairs("line")).alias("pair")).join(F.broadcast(weights), "pair")
+    hits = lines.select("doc_id", "paragraph", "resembles", F.explode(word_pairs("line")).alias("pair")).join(F.broadcast(weights), "pair")
     sums = [F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(len(FAMILIES))]
-    scored = hits.dropDuplicates(["doc_id", "paragraph", "pair"]).groupBy("doc_id", "paragraph").agg(*sums)
+    scored = hits.dropDuplicates(["doc_id", "paragraph", "pair"]).groupBy("doc_id", "paragraph").agg(
+        F.first("resembles").alias("resembles"), *sums
+    )
     odds = F.array(*[F.exp(F.col(f"s{k}") + F.lit(start[k])) for k in range(len(FAMILIES))])
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
     best = F.array_max(F.slice("odds", 2, len(FAMILIES) - 1))
     named = scored.withColumn("odds", odds).select(
         "doc_id",
         "paragraph",
+        "resembles",
         (F.array_position("odds", best) - 1).cast("int").alias("family"),
         (1 - F.col("odds")[0] / total).alias("licensed"),
         (best / total).alias("probability"),
     )
-    named = cut_lineage(named.where(F.col("licensed") >= limit), "licence-paragraphs")
+    likely = cut_lineage(named.where("licensed >= 0.5"), "licence-paragraphs")
+    limit = least_probability(likely, lines.where("not resembles").count())
+    named = likely.where(F.col("resembles") | (F.col("licensed") >= limit))
 
     wanted = named.withColumnsRenamed({"doc_id": "_id", "paragraph": "_at"})
     again = documents.join(wanted, documents[doc_id].eqNullSafe(F.col("_id")))

@@ -118,3 +118,11 @@ def test_licence_notices_are_named_and_confirmed(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as line", "2 as pair")
     found = {(r.doc_id, r.paragraph, r.family, r.confirmed) for r in licenses.find_notices(df).collect()}
     assert found == {(100, 1, "apache-2.0", True), (101, 0, "mit", True), (104, 0, "all-rights-reserved", True)}
+
+
+def test_a_frequent_notice_in_other_words_is_listed(spark):
+    footer = "This page is licensed under a Creative Commons Attribution License."
+    docs = [(n, f"{text(n, 30)}\n{text(n + 500, 12)}" + f"\n{footer}" * (n % 3 == 0)) for n in range(90)]
+    docs += [(100, "Released under the MIT License.")]
+    found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph) for r in found} == {(n, 2) for n in range(0, 90, 3)} | {(100, 0)}
