@@ -32,7 +32,9 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "lgpl-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
+    "lgpl-2.1": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
     "bsd-3-clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
@@ -52,6 +54,11 @@ NOTICES = {
     "cc0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "all-rights-reserved": ["All rights reserved."],
 }
+#: Families whose notices must name this version to be confirmed, since other versions are worded alike.
+VERSIONS = {
+    "apache-2.0": "2", "gpl-3.0": "3", "gpl-2.0": "2", "lgpl-3.0": "3", "lgpl-2.1": "2.1", "mpl-2.0": "2",
+    "cc-by-4.0": "4", "cc-by-nc-4.0": "4", "cc-by-sa-4.0": "4",
+}
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 HASH_STEPS = 1 << 30
@@ -80,6 +87,12 @@ def paragraphs(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
+def versions(text: str) -> Column:
+    """The version numbers in a text, without ``.0`` at their end."""
+    numbers = F.expr(rf"regexp_extract_all({text}, '[0-9]+(?:\\.[0-9]+)*', 0)")
+    return F.transform(numbers, lambda n: F.regexp_replace(n, r"(\.0)+$", ""))
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices with the number of their family."""
     rows = [(FAMILIES.index(family), notice) for family, texts in NOTICES.items() for notice in texts]
@@ -148,7 +161,7 @@ def find_notices(
     """Licence notices in documents: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``similarity``, ``confirmed``.
 
     ``similarity`` is the largest share of a notice of the family, in runs of five words, that the paragraph contains. A notice
-    is confirmed at ``min_similarity``. Unconfirmed ones are listed too: they are often free wordings. Paragraphs without a word
+    is confirmed at ``min_similarity`` if the paragraph names its version, and then settles the family. Unconfirmed ones are listed too: they are often free wordings. Paragraphs without a word
     pair of any notice are unknown and have no row, nor do NULL and empty texts. Rows that repeat an id share their rows.
     """
     documents = documents.select(doc_id, text)
@@ -178,15 +191,22 @@ def find_notices(
     again = documents.join(wanted, documents[doc_id].eqNullSafe(F.col("_id")))
     line = F.get(F.split(F.col(text).cast("string"), "\n", -1), F.col("_at"))
     again = again.select(F.col("_id").alias("doc_id"), F.col("_at").alias("paragraph"), "family", "probability", line.alias("line"))
-    texts = notices(documents.sparkSession).select("family", shingles("line").alias("notice"))
-    share = F.size(F.array_intersect("found", "notice")) / F.size("notice")
-    compared = again.withColumn("found", shingles("line")).join(F.broadcast(texts), "family").withColumn("share", share)
     names = F.array(*map(F.lit, FAMILIES))
-    return compared.groupBy("doc_id", "paragraph", "family", "probability").agg(F.max("share").alias("similarity")).select(
+    needed = F.array(*[F.lit(VERSIONS.get(family)).cast("string") for family in FAMILIES])
+    texts = notices(documents.sparkSession).select(
+        F.col("family").alias("known"), shingles("line").alias("notice"), needed[F.col("family")].alias("version")
+    )
+    share = F.size(F.array_intersect("found", "notice")) / F.size("notice")
+    compared = again.withColumns({"found": shingles("line"), "versions": versions("line")}).crossJoin(F.broadcast(texts))
+    confirmed = (share >= min_similarity) & (F.col("version").isNull() | F.array_contains("versions", F.col("version")))
+    match = F.struct(
+        confirmed.alias("confirmed"), (F.col("known") == F.col("family")).alias("named"), share.alias("similarity"), "known"
+    )
+    return compared.groupBy("doc_id", "paragraph", "family", "probability").agg(F.max(match).alias("m")).select(
         "doc_id",
         "paragraph",
-        names[F.col("family")].alias("family"),
+        names[F.when(F.col("m.confirmed"), F.col("m.known")).otherwise(F.col("family"))].alias("family"),
         "probability",
-        "similarity",
-        (F.col("similarity") >= min_similarity).alias("confirmed"),
+        "m.similarity",
+        "m.confirmed",
     )

@@ -126,3 +126,12 @@ def test_a_frequent_notice_in_other_words_is_listed(spark):
     docs += [(100, "Released under the MIT License.")]
     found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph) for r in found} == {(n, 2) for n in range(0, 90, 3)} | {(100, 0)}
+
+
+def test_notices_are_confirmed_for_their_own_version_only(spark):
+    docs = [(n, text(n, 30)) for n in range(60)]
+    work, library = "This work is licensed under the GNU General Public License", "This library is licensed under the GNU Lesser General Public License"
+    docs += [(100, f"{work}, version 2."), (101, f"{work}, version 3."), (102, f"{library}, version 2.1."), (103, f"{library}, version 3.0."), (104, f"{work}, version 1.")]
+    found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found if r.confirmed} == {(100, "gpl-2.0"), (101, "gpl-3.0"), (102, "lgpl-2.1"), (103, "lgpl-3.0")}
+    assert len(found) == 5
