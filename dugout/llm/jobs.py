@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, licenses, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
+from dugout.llm import decontamination, licenses, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
 from dugout.sources.sinks import cut_lineage, fresh_folder
 
@@ -117,3 +117,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """List the licence notices in all documents with their family, and whether a known notice confirms it."""
     return licenses.find_notices(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens and list every piece with its place and checksum."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), capacity=2048, end_id=0)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048).drop("number")

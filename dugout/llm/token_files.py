@@ -186,7 +186,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), known_words
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         rules = json.loads(tokenizer_json)
         self.lower_cases = "Lowercase" in step_types(rules, "normalizer", "normalizers")
@@ -242,7 +241,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
 
     def __call__(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
