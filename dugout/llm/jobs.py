@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, licenses, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_files, toxicity, warc
+from dugout.llm import decontamination, licenses, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, ranked_search, token_files, toxicity, warc
 from dugout.llm.training import is_held_out
 from dugout.sources.sinks import cut_lineage, fresh_folder
 
@@ -123,3 +123,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list every piece with its place and checksum."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"), capacity=2048, end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048).drop("number")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item and list the fifty best."""
+    index = ranked_search.build_index(read_table(spark, folder, "documents"))
+    return ranked_search.search(index, read_table(spark, folder, "benchmark"), k=50)
