@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import (careers, decline, franchise_health, integrity, payroll, payroll_analytics, players, quality,
-                              team_analytics, teams)
+from dugout.operators import (career_length, careers, decline, franchise_health, integrity, payroll, payroll_analytics,
+                              payroll_effect as effect, phases, players, quality, similar_careers, team_analytics, teams)
 from dugout.plans.build import build_marts as build_all_marts
 from dugout.plans.models import STAGED_MODELS, Models
-from dugout.plans.season import apply_delivery, before_season
+from dugout.plans.season import apply_delivery, before_season, write_season_marts
 from dugout.sources.deliveries import load_file_texts
 from dugout.sources.sinks import fresh_folder, publish_table, publish_view, warehouse_folder
 from dugout.streaming.stint_rollup import run_stint_rollup
@@ -366,15 +366,38 @@ def decline_warning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_new_season(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the marts without the latest season, then with it, and report what it changed in each mart and season."""
+    """Deliver the latest season to marts built without it, and report what changed in each mart and season."""
     m = _models(spark, folder)
-    latest = m.stg_teams.agg(F.max("year_id")).first()[0]
-    earlier = warehouse_folder(spark, "marts-before-delivery")
-    build_all_marts(before_season(m, latest), earlier)
-    return apply_delivery(m, earlier, warehouse_folder(spark, "marts"))
+    latest, location = m.stg_teams.agg(F.max("year_id")).first()[0], warehouse_folder(spark, "marts-by-season")
+    write_season_marts(before_season(m, latest), location)
+    return apply_delivery(m, [latest], location)
 
 
 def load_published_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered CSV texts of ``source_files`` into raw tables and profile every loaded column."""
     files = spark.read.parquet(f"{folder}/source_files.parquet")
     return load_file_texts(files, "published", warehouse_folder(spark, "published"))
+
+
+def similar_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar careers of every player, batters and pitchers apart."""
+    m = _models(spark, folder)
+    seasons = players.stack_player_seasons(m.int_player_batting_enriched, m.int_player_pitching_enriched)
+    return similar_careers.similar_careers(similar_careers.career_measures(seasons), k=10)
+
+
+def payroll_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What payroll adds to winning beyond franchise and season, and which franchises win more than their pay explains."""
+    m = _models(spark, folder)
+    return effect.payroll_effect(m.fct_team_performance, payroll.team_payroll(m.stg_salaries))
+
+
+def franchise_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each franchise's history cut where its level of health changes for good."""
+    return phases.franchise_phases(franchise_health.health_score(_models(spark, folder).fct_team_performance))
+
+
+def career_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long careers last, by primary position and by birth country."""
+    m = _models(spark, folder)
+    return career_length.career_survival(m.dim_players, m.stg_teams)

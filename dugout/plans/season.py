@@ -1,14 +1,31 @@
-"""A new season's delivery: the marts brought up to date, and what changed in them."""
+"""Marts kept up to date season by season: a delivery rewrites only the partitions it affects.
+
+The four season marts are partitioned by ``year_id`` and the player dimension by ``debut_year``. A delivered season brings its
+own partitions. It can also change older ones, since a player's primary position covers the whole career: the players who
+fielded in the season are looked up, and only partitions that show another position for one of them are computed again.
+
+Every rewritten partition is computed whole from the raw tables, never from its own earlier rows. A partition that a stopped run
+left missing is computed as well. So a run can start again at any point and ends with the same marts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.functions import metrics
 from dugout.operators.joins import union_all
-from dugout.plans.build import build_marts
-from dugout.plans.models import MART_MODELS, Models
+from dugout.plans.models import Models
 from dugout.sources.raw import RawTables
+from dugout.sources.sinks import cut_lineage
+
+#: The column each mart is partitioned by.
+PARTITIONED_BY = {
+    "dim_teams": "year_id", "dim_players": "debut_year", "fct_team_performance": "year_id", "fct_player_value": "year_id",
+    "fct_payroll_efficiency": "year_id",
+}
 
 
 def before_season(models: Models, season: int | None) -> Models:
@@ -21,31 +38,123 @@ def before_season(models: Models, season: int | None) -> Models:
     return Models(RawTables(earlier))
 
 
-def mart_changes(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
-    """Rows of a mart before and after, added and removed, per season; whole rows compare, with repeats counted."""
+def of_seasons(models: Models, seasons: Iterable[int]) -> Models:
+    """The same tables with the rows of some seasons only; people have no season and stay."""
+    years = list(seasons)
+    return Models(RawTables(lambda table: models.raw[table] if table == "people" else models.raw[table].where(F.col("yearID").isin(years))))
+
+
+def write_season_marts(models: Models, location: str) -> None:
+    """Build the five marts whole, each partitioned for later deliveries, under ``location``.
+
+    An empty table beside each mart keeps its columns, which an empty partitioned table would lose.
+    """
+    shared = models.sharing_player_models()
+    for name, column in PARTITIONED_BY.items():
+        mart = shared.model(name)
+        mart.limit(0).write.mode("overwrite").parquet(f"{location}/columns/{name}")
+        mart.repartition(column).write.partitionBy(column).mode("overwrite").parquet(f"{location}/{name}")
+
+
+def read_season_mart(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A mart written by :func:`write_season_marts`, with its columns in the model's order."""
+    columns = spark.read.parquet(f"{location}/columns/{name}").schema
+    return spark.read.schema(columns).parquet(f"{location}/{name}").select(*columns.names)
+
+
+def _among(column: str | Column, values: Iterable[int | None]) -> Column:
+    """Whether the column has one of the values, NULL included."""
+    column, values = F.col(column) if isinstance(column, str) else column, set(values)
+    found = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return found | column.isNull() if None in values else found
+
+
+def _values(rows: DataFrame, column: str | Column) -> set[int | None]:
+    """The different values of a column with one value per season."""
+    return {r[0] for r in rows.select(column).distinct().collect()}
+
+
+def partition_changes(before: DataFrame, after: DataFrame, partition: str) -> DataFrame:
+    """Rows before and after, added and removed, per partition; whole rows compare, with repeats counted."""
     sides = before.select("*", F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
         after.select("*", F.lit(0).alias("_before"), F.lit(1).alias("_after"))
     )
     rows = sides.groupBy(*after.columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
-    year = F.col("year_id") if "year_id" in after.columns else F.lit(None)
     more = F.col("_after") - F.col("_before")
-    return rows.groupBy(year.cast("bigint").alias("year_id")).agg(
+    return rows.groupBy(partition).agg(
         F.sum("_before").alias("rows_before"),
         F.sum("_after").alias("rows_after"),
         F.sum(F.greatest(more, F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(-more, F.lit(0))).alias("rows_removed"),
-    ).select(F.lit(name).alias("model"), "*")
+    )
 
 
-def apply_delivery(models: Models, earlier_marts: str, location: str) -> DataFrame:
-    """Publish the marts of all rows under ``location`` and report how they differ from those in ``earlier_marts``.
+def replace_partitions(spark: SparkSession, location: str, name: str, rows: DataFrame, values: set[int | None]) -> DataFrame:
+    """Replace the partitions ``values`` of a mart by ``rows`` and report every partition's changes.
 
-    A new season can change older ones: a primary position covers the whole career. So the marts are rebuilt
-    from all rows, beside the earlier ones, which stay as they are. A run that stopped can start again, and the
-    same delivery applied twice gives the same marts.
+    Partitions whose rows stay the same are not written. The report is one row per partition of the mart.
     """
-    if earlier_marts.rstrip("/") == location.rstrip("/"):
-        raise ValueError("the updated marts need a folder of their own")
-    _, built = build_marts(models, location)
-    read = models.stg_teams.sparkSession.read
-    return union_all([mart_changes(read.parquet(f"{earlier_marts}/{name}"), built.model(name), name) for name in MART_MODELS])
+    column = PARTITIONED_BY[name]
+    mart = read_season_mart(spark, location, name)
+    rows = cut_lineage(rows, f"new-{name}")
+    inside = _among(column, values)
+    same = mart.where(~inside).groupBy(column).agg(F.count("*").alias("rows_before"))
+    same = same.selectExpr(column, "rows_before", "rows_before as rows_after", "0L as rows_added", "0L as rows_removed")
+    report = cut_lineage(partition_changes(mart.where(inside), rows, column).unionByName(same), f"changes-{name}")
+    changed = _values(report.where("rows_added + rows_removed > 0"), column)
+    if changed:
+        new = rows.where(_among(column, changed)).repartition(column)
+        new.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{location}/{name}")
+    return report
+
+
+def apply_delivery(models: Models, seasons: Iterable[int], location: str) -> DataFrame:
+    """Bring the marts under ``location`` up to date after the rows of ``seasons`` arrived, and report what changed.
+
+    ``models`` are over the raw tables with the new rows. Returns ``model``, ``year_id`` and the rows before, after, added and
+    removed, for every season of every mart; the player dimension has one row without a season. Applying a delivery again
+    changes nothing. A delivery adds rows to the raw tables; it does not take back earlier ones.
+    """
+    spark, seasons = models.raw["people"].sparkSession, set(seasons)
+    reports = {}
+
+    def present(name: str) -> set[int | None]:
+        return _values(read_season_mart(spark, location, name), PARTITIONED_BY[name])
+
+    # Player dimension: players who fielded in the season, with all others of their debut years.
+    debut = metrics.debut_year()
+    fielders = of_seasons(models, seasons).stg_fielding.select("player_id").distinct()
+    touched = _values(models.stg_people.join(fielders, "player_id", "left_semi"), debut)
+    touched |= _values(models.stg_people, debut) - present("dim_players")
+    people = models.raw["people"].where(_among(F.year("debut"), touched))
+    careers = Models(RawTables(lambda t: people if t == "people" else models.raw[t].join(people.select("playerID"), "playerID", "left_semi")))
+    reports["dim_players"] = replace_partitions(spark, location, "dim_players", careers.dim_players, touched)
+    players = read_season_mart(spark, location, "dim_players")
+
+    team_years = _values(models.stg_teams, "year_id")
+    for name in ("dim_teams", "fct_team_performance"):
+        missing = team_years - present(name)
+        reports[name] = replace_partitions(spark, location, name, of_seasons(models, seasons | missing).model(name), seasons | missing)
+
+    moved = players.join(fielders, "player_id", "left_semi").select("player_id", F.col("primary_position").alias("_position"))
+    played = _values(models.stg_batting.select("year_id").union(models.stg_pitching.select("year_id")), "year_id")
+    paid = _values(models.stg_salaries, "year_id")
+    stale = {}
+    for name, expected in {"fct_player_value": played, "fct_payroll_efficiency": paid}.items():
+        mart = read_season_mart(spark, location, name)
+        outdated = mart.join(moved, "player_id").where("primary_position <> _position")
+        stale[name] = seasons | _values(outdated, "year_id") | (expected - present(name))
+    affected = of_seasons(models, set().union(*stale.values())).with_marts({"dim_players": players})
+    affected = affected.with_marts({
+        "dim_players": players,
+        **{n: cut_lineage(affected.model(n), n) for n in ("int_player_batting_enriched", "int_player_pitching_enriched")},
+    })
+    for name, years in stale.items():
+        reports[name] = replace_partitions(spark, location, name, affected.model(name).where(_among("year_id", years)), years)
+
+    counts = [F.sum(c).alias(c) for c in ("rows_before", "rows_after", "rows_added", "rows_removed")]
+    return union_all([
+        reports[name].groupBy((F.col("year_id") if column == "year_id" else F.lit(None)).cast("bigint").alias("year_id"))
+        .agg(*counts).select(F.lit(name).alias("model"), "*")
+        for name, column in PARTITIONED_BY.items()
+    ])

@@ -138,7 +138,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def parse_fields(fields: DataFrame, table: str, place: str) -> DataFrame:
     """A raw table's text fields as their declared types; a :class:`LoadError` names values that do not parse."""
     typed = [(c, dtype) for c, dtype in RAW_COLUMNS[table] if not isinstance(dtype, StringType)]
-    unread = [F.min(F.when((F.trim(c) != "") & _parsed(F.col(c), dtype).isNull(), F.col(c))).alias(c) for c, dtype in typed]
+    unread = [F.min(F.when((F.col(c) != "") & _parsed(F.col(c), dtype).isNull(), F.col(c))).alias(c) for c, dtype in typed]
     wrong = fields.agg(*unread).first().asDict()
     found = [f"{column} holds {value!r}" for column, value in wrong.items() if value is not None]
     if found:

@@ -6,9 +6,9 @@ import pytest
 
 from builders import batting_line, models_of, person, team_season
 from dugout.operators import careers, decline, integrity, payroll_analytics
-from dugout.plans.build import build_marts
+from dugout.plans import season
 from dugout.plans.models import MART_MODELS, STAGED_MODELS
-from dugout.plans.season import apply_delivery, before_season
+from dugout.plans.season import apply_delivery, before_season, read_season_mart, replace_partitions, write_season_marts
 from dugout.sources.deliveries import load_file_texts
 from dugout.sources.raw import LoadError
 from dugout.sources.schemas import RAW_COLUMNS
@@ -80,7 +80,7 @@ def test_decline_chances_do_not_depend_on_later_results(spark):
     assert low["T1", 2006][1] > 0.5 > low["T0", 2006][1] or low["T0", 2006][1] > 0.5 > low["T1", 2006][1]
 
 
-def test_a_delivery_corrects_older_seasons_and_can_be_repeated(spark):
+def test_a_delivery_corrects_older_seasons_and_can_be_repeated(spark, monkeypatch):
     def fielded(year: int, position: str, games: int) -> dict:
         return {"playerID": "a", "yearID": year, "teamID": "A", "lgID": "AL", "stint": 1, "POS": position, "G": games}
 
@@ -89,16 +89,36 @@ def test_a_delivery_corrects_older_seasons_and_can_be_repeated(spark):
         batting=[batting_line("a", 2000, "A", AB=200), batting_line("a", 2001, "A", AB=200)],
         fielding=[fielded(2000, "C", 10), fielded(2001, "1B", 50)],
     )
-    earlier, location = fresh_folder(spark, "marts-before"), fresh_folder(spark, "marts-after")
-    build_marts(before_season(models, 2001), earlier)
-    first = {tuple(r) for r in apply_delivery(models, earlier, location).collect()}
-    assert first == {
+    location, stopped = fresh_folder(spark, "marts"), fresh_folder(spark, "marts")
+    for place in (location, stopped):
+        write_season_marts(before_season(models, 2001), place)
+    unchanged = {
+        ("dim_teams", 2000, 1, 1, 0, 0), ("dim_teams", 2001, 1, 1, 0, 0), ("dim_players", None, 1, 1, 0, 0),
+        ("fct_team_performance", 2000, 1, 1, 0, 0), ("fct_team_performance", 2001, 1, 1, 0, 0),
+        ("fct_player_value", 2000, 1, 1, 0, 0), ("fct_player_value", 2001, 1, 1, 0, 0),
+    }
+    assert {tuple(r) for r in apply_delivery(models, [2001], location).collect()} == {
         ("dim_teams", 2000, 1, 1, 0, 0), ("dim_teams", 2001, 0, 1, 1, 0), ("dim_players", None, 1, 1, 1, 1),
         ("fct_team_performance", 2000, 1, 1, 0, 0), ("fct_team_performance", 2001, 0, 1, 1, 0),
         ("fct_player_value", 2000, 1, 1, 1, 1), ("fct_player_value", 2001, 0, 1, 1, 0),
     }
-    assert {tuple(r) for r in apply_delivery(models, earlier, location).collect()} == first
-    assert {spark.table(name).count() for name in MART_MODELS} == {2, 1, 0}
+    assert {tuple(r) for r in apply_delivery(models, [2001], location).collect()} == unchanged
+
+    def stop_at_facts(spark, location, name, rows, values):
+        if name == "fct_player_value":
+            raise InterruptedError
+        return replace_partitions(spark, location, name, rows, values)
+
+    monkeypatch.setattr(season, "replace_partitions", stop_at_facts)
+    with pytest.raises(InterruptedError):
+        apply_delivery(models, [2001], stopped)
+    monkeypatch.undo()
+    apply_delivery(models, [2001], stopped)
+    for name in MART_MODELS:
+        found, whole = (read_season_mart(spark, place, name) for place in (stopped, location))
+        assert found.exceptAll(whole).count() == whole.exceptAll(found).count() == 0
+        built = models.model(name).select(*whole.columns)
+        assert whole.exceptAll(built).count() == built.exceptAll(whole).count() == 0
 
 
 def test_delivered_texts_load_whole_or_not_at_all(spark):
