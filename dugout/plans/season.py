@@ -40,8 +40,8 @@ def before_season(models: Models, season: int | None) -> Models:
 
 def of_seasons(models: Models, seasons: Iterable[int]) -> Models:
     """The same tables with the rows of some seasons only; people have no season and stay."""
-    years = list(seasons)
-    return Models(RawTables(lambda table: models.raw[table] if table == "people" else models.raw[table].where(F.col("yearID").isin(years))))
+    chosen = _among("yearID", seasons)
+    return Models(RawTables(lambda table: models.raw[table] if table == "people" else models.raw[table].where(chosen)))
 
 
 def write_season_marts(models: Models, location: str) -> None:
@@ -62,11 +62,11 @@ def read_season_mart(spark: SparkSession, location: str, name: str) -> DataFrame
     return spark.read.schema(columns).parquet(f"{location}/{name}").select(*columns.names)
 
 
-def _among(column: str | Column, values: Iterable[int | None]) -> Column:
-    """Whether the column has one of the values, NULL included."""
-    column, values = F.col(column) if isinstance(column, str) else column, set(values)
-    found = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
-    return found | column.isNull() if None in values else found
+def _among(expression: str, values: Iterable[int | None]) -> Column:
+    """Whether the SQL expression has one of the values, NULL included."""
+    values = set(values)
+    listed = ", ".join(map(str, sorted(v for v in values if v is not None))) or "null"
+    return F.expr(f"coalesce({expression} in ({listed}), {str(None in values).lower()})")
 
 
 def _values(rows: DataFrame, column: str | Column) -> set[int | None]:
@@ -126,7 +126,7 @@ def apply_delivery(models: Models, seasons: Iterable[int], location: str) -> Dat
     fielders = of_seasons(models, seasons).stg_fielding.select("player_id").distinct()
     touched = _values(models.stg_people.join(fielders, "player_id", "left_semi"), debut)
     touched |= _values(models.stg_people, debut) - present("dim_players")
-    people = models.raw["people"].where(_among(F.year("debut"), touched))
+    people = models.raw["people"].where(_among("year(debut)", touched))
     careers = Models(RawTables(lambda t: people if t == "people" else models.raw[t].join(people.select("playerID"), "playerID", "left_semi")))
     reports["dim_players"] = replace_partitions(spark, location, "dim_players", careers.dim_players, touched)
     players = read_season_mart(spark, location, "dim_players")
