@@ -90,15 +90,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents to 150 % of their words, with sources weighted 3, 1 and 2 in turn and none taken over twice."""
     documents = read_table(spark, folder, "documents")
     sizes = cut_lineage(documents.select("doc_id", "source", mixing.text_words().alias("size")), "document-sizes")
-    mix = mixing.mix_sources(sizes, weights=[3, 1, 2], budget=1.5, most=2)
-    return mix.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(
-        "doc_id",
-        (F.col("size") / F.col("repeats")).cast("long").alias("size"),
-        "source_size",
-        "target",
-        (F.col("size") / F.col("repeats") * F.col("copies")).cast("long").alias("taken"),
-        "source",
-    )
+    mix = mixing.mix_sources(sizes, weights=[3, 1, 2], budget=1.5, most=2).drop("size", "repeats").alias("m")
+    rows = sizes.alias("s").join(mix, F.expr("s.doc_id <=> m.doc_id and s.source <=> m.source"))
+    size = F.col("size").cast("long")
+    return rows.select("s.doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"), "s.source")
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,12 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "cc-by-nd-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa-4.0": ["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "agpl-3.0": ["This program is licensed under the GNU Affero General Public License, version 3."],
+    "epl-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
     "cc0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "all-rights-reserved": ["All rights reserved."],
 }
@@ -58,7 +64,10 @@ NOTICES = {
 VERSIONS = {
     "apache-2.0": "2", "gpl-3.0": "3", "gpl-2.0": "2", "lgpl-3.0": "3", "lgpl-2.1": "2.1", "mpl-2.0": "2",
     "cc-by-4.0": "4", "cc-by-nc-4.0": "4", "cc-by-sa-4.0": "4",
+    "cc-by-nd-4.0": "4", "cc-by-nc-sa-4.0": "4", "agpl-3.0": "3", "epl-2.0": "2",
 }
+#: A wrapped notice has no more lines than words.
+NOTICE_LINES = max(len(notice.split()) for texts in NOTICES.values() for notice in texts)
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 HASH_STEPS = 1 << 30
@@ -93,6 +102,29 @@ def versions(text: str) -> Column:
     return F.transform(numbers, lambda n: F.regexp_replace(n, r"(\.0)+$", ""))
 
 
+def around(lines: Column, at: Column) -> Column:
+    """The ``line`` at a place, and the lines ``joined`` around it up to a blank line, which begin with line ``first``.
+
+    No more lines are joined on either side than a notice can have.
+    """
+
+    def joined(x: Column) -> Column:
+        def blank(i: Column) -> Column:
+            return ~F.get(x["lines"], i).rlike(r"\S")
+
+        before = F.sequence(F.greatest(x["at"] - NOTICE_LINES, F.lit(0)), x["at"])
+        after = F.sequence(x["at"], F.least(x["at"] + NOTICE_LINES, F.size(x["lines"]) - 1))
+        first = F.coalesce(F.array_max(F.filter(before, blank)) + 1, F.element_at(before, 1))
+        last = F.coalesce(F.array_min(F.filter(after, blank)) - 1, F.element_at(after, -1))
+        return F.struct(
+            F.get(x["lines"], x["at"]).alias("line"),
+            F.array_join(F.slice(x["lines"], first + 1, F.greatest(last - first + 1, F.lit(0))), " ").alias("joined"),
+            first.alias("first"),
+        )
+
+    return bind(F.struct(lines.alias("lines"), at.alias("at")), joined)
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices with the number of their family."""
     rows = [(FAMILIES.index(family), notice) for family, texts in NOTICES.items() for notice in texts]
@@ -160,7 +192,9 @@ def find_notices(
 ) -> DataFrame:
     """Licence notices in documents: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``similarity``, ``confirmed``.
 
-    ``similarity`` is the largest share of a notice of the family, in runs of five words, that the paragraph contains. A notice
+    A paragraph is a line of text and ``paragraph`` its number. ``similarity`` is the largest share of a notice of the family, in runs
+    of five words, that the line contains together with its neighbours up to a blank line. So a notice wrapped over several lines is
+    confirmed as well, and has one row, for its first line. A notice
     is confirmed at ``min_similarity`` if the paragraph names its version, and then settles the family. Unconfirmed ones are listed too: they are often free wordings. Paragraphs without a word
     pair of any notice are unknown and have no row, nor do NULL and empty texts. Rows that repeat an id share their rows.
     """
@@ -189,24 +223,32 @@ def find_notices(
 
     wanted = named.withColumnsRenamed({"doc_id": "_id", "paragraph": "_at"})
     again = documents.join(wanted, documents[doc_id].eqNullSafe(F.col("_id")))
-    line = F.get(F.split(F.col(text).cast("string"), "\n", -1), F.col("_at"))
-    again = again.select(F.col("_id").alias("doc_id"), F.col("_at").alias("paragraph"), "family", "probability", line.alias("line"))
+    again = again.select(
+        F.col("_id").alias("doc_id"), F.col("_at").alias("paragraph"), "family", "probability",
+        around(F.split(F.col(text).cast("string"), "\n", -1), F.col("_at")).alias("p"),
+    ).select("*", "p.*")
     names = F.array(*map(F.lit, FAMILIES))
     needed = F.array(*[F.lit(VERSIONS.get(family)).cast("string") for family in FAMILIES])
     texts = notices(documents.sparkSession).select(
         F.col("family").alias("known"), shingles("line").alias("notice"), needed[F.col("family")].alias("version")
     )
     share = F.size(F.array_intersect("found", "notice")) / F.size("notice")
-    compared = again.withColumns({"found": shingles("line"), "versions": versions("line")}).crossJoin(F.broadcast(texts))
+    whole = again.withColumns({"found": shingles("joined"), "versions": versions("joined"), "own": shingles("line")})
+    compared = whole.crossJoin(F.broadcast(texts))  # a few dozen notices
     confirmed = (share >= min_similarity) & (F.col("version").isNull() | F.array_contains("versions", F.col("version")))
     match = F.struct(
         confirmed.alias("confirmed"), (F.col("known") == F.col("family")).alias("named"), share.alias("similarity"), "known"
     )
-    return compared.groupBy("doc_id", "paragraph", "family", "probability").agg(F.max(match).alias("m")).select(
-        "doc_id",
-        "paragraph",
+    alone = F.max(F.size(F.array_intersect("own", "notice")) / F.size("notice")) >= min_similarity
+    lines = compared.groupBy("doc_id", "paragraph", "first", "family", "probability").agg(F.max(match).alias("m"), alone.alias("alone"))
+    # The lines of one wrapped notice give one row; a line that holds a whole notice has its own.
+    wrapped = F.col("m.confirmed") & ~F.col("alone")
+    found = lines.select(
+        "doc_id", "paragraph", F.when(wrapped, F.col("first")).otherwise(F.col("paragraph")).alias("start"),
         names[F.when(F.col("m.confirmed"), F.col("m.known")).otherwise(F.col("family"))].alias("family"),
-        "probability",
-        "m.similarity",
-        "m.confirmed",
+        "probability", "m.similarity", "m.confirmed", wrapped.alias("wrapped"),
     )
+    return found.groupBy("doc_id", "start", "family", "wrapped").agg(
+        F.min("paragraph").alias("paragraph"), F.max("probability").alias("probability"), F.max("similarity").alias("similarity"),
+        F.max("confirmed").alias("confirmed"),
+    ).select("doc_id", "paragraph", "family", "probability", "similarity", "confirmed")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -137,10 +139,10 @@ def score(text: str, kind: str, start: int, end: int) -> float:
 def find_spans(text: str | None) -> list[Span]:
     """All personal data in a text by start, then kind. A span of a scored kind never overlaps one of a base kind."""
     found = [Span(*p, score(text, *p)) for p in _proposals(text or "")]
-    base = [s for s in found if s.kind in BASE_KINDS]
-    scored = [
-        s for s in found
-        if s.kind in SCORED_KINDS and s.score >= MIN_SCORE and not any(s.start < b.end and b.start < s.end for b in base)
+    base = sorted((s for s in found if s.kind in BASE_KINDS), key=lambda s: s.start)
+    starts, reach = [s.start for s in base], [0, *accumulate((s.end for s in base), max)]
+    scored = [  # reach holds how far the base spans before a place extend
+        s for s in found if s.kind in SCORED_KINDS and s.score >= MIN_SCORE and reach[bisect_left(starts, s.end)] <= s.start
     ]
     return sorted(base + scored, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -29,7 +29,7 @@ RATING = "struct<expected_grade:double,tail:array<double>>"
 def shape(word: str) -> str:
     """The form of a word: runs of capitals, small letters and digits become one sign each, other signs stay single."""
     out = []
-    for c in word[:64]:
+    for c in word:
         kind = "9" if c.isdigit() else ("a" if c.islower() or not c.isupper() else "A") if c.isalpha() else c
         if not out or out[-1] != kind:
             out.append(kind)

@@ -29,7 +29,8 @@ STATISTICS = {
 CORE_SHARE, CORE_FACTOR = 0.5, 1.912
 #: The squared distance that one text in 10,000 exceeds in a normal distribution of 5 statistics.
 MAX_DISTANCE = 25.7
-MIN_ROWS = 50
+#: The estimates of a group move towards those of all texts as if it had so many texts like the rest.
+SHARED_ROWS = 50
 
 
 def bind(value: Column, use) -> Column:
@@ -89,6 +90,13 @@ def _moments() -> list[Column]:
     return found
 
 
+def _shrunk(moments: DataFrame) -> DataFrame:
+    """Move each group's moments towards those of all texts, the row with an empty ``part``, the more so the fewer texts it has."""
+    shared = moments.where("part = ''").first()
+    names = [c for c in moments.columns if c not in ("part", "rows")]
+    return moments.selectExpr("part", *(f"(rows * {c} + {SHARED_ROWS} * {shared[c]!r}D) / (rows + {SHARED_ROWS}) as {c}" for c in names)) if shared else moments
+
+
 def _whitening(moments: DataFrame) -> DataFrame:
     """From covariances ``c``, the inverse ``w`` of their Cholesky factor, by the usual recurrences."""
     n, factor, inverse = len(STATISTICS), [], []
@@ -115,8 +123,10 @@ def core_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
     """For each ``part``, the mean and whitening of its core, from rows with columns x0, x1, ... .
 
     Starts from the texts nearest to the medians and repeats the concentration step: estimate from the current core, then
-    take the nearest half as the next core. Each step lowers the determinant of the covariance.
+    take the nearest half as the next core. Each step lowers the determinant of the covariance. All texts together are estimated
+    as well, and small groups lean on that estimate.
     """
+    points = points.unionByName(points.withColumn("part", F.lit("")))
     n = len(STATISTICS)
     columns = ["part", *(f"x{i}" for i in range(n))]
     middle = cut_lineage(
@@ -127,7 +137,8 @@ def core_estimates(points: DataFrame, steps: int = 4) -> DataFrame:
     for _ in range(steps):
         limits = cut_lineage(placed.groupBy("part").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit")), "cores")
         core = placed.join(limits, "part").where("d <= limit")
-        estimates = cut_lineage(_whitening(core.groupBy("part").agg(*_moments())), "cores")
+        moments = cut_lineage(core.groupBy("part").agg(F.count("*").alias("rows"), *_moments()), "cores")
+        estimates = cut_lineage(_whitening(_shrunk(moments)), "cores")
         placed = points.select(*columns).join(estimates, "part").withColumn("d", _distance())
     return estimates
 
@@ -138,23 +149,16 @@ def judge(
     """Statistics and verdict for every document: its id, language and source with the columns below.
 
     Adds the five statistics, ``base_failed`` (fewer than 20 words, or more than 30 % of them in repeated windows),
-    ``distance`` from the core of its language and source, and ``kept``. Languages and sources with fewer than 50 texts are
-    estimated together; when those are fewer than 50 too they have no distance and pass. Texts that fail the base rules have
-    no distance, take no part in the estimates and are not kept. NULL languages and sources form groups of their own.
+    ``distance`` from the core of its language and source, and ``kept``. Texts that fail the base rules have no distance, take no
+    part in the estimates and are not kept. NULL languages and sources form groups of their own. An empty table stays empty.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     texts = documents.select(doc_id, lang, source, F.col(text).alias("_body"))
     rows = with_text_statistics(texts, "_body").drop("_body").withColumn("base_failed", failed)
     group = F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s")))
     rows = cut_lineage(rows.withColumn("part", group), "text-statistics")
-    sound = rows.where("not base_failed")
-    sizes = sound.groupBy("part").agg((F.count("*") >= MIN_ROWS).alias("large"))
-    large = cut_lineage(sizes.where("large"), "cores")
-    placed = rows.join(large, "part", "left").withColumn("part", F.when(F.col("large"), F.col("part")).otherwise("rest"))
-    placed = placed.selectExpr("*", *(f"if(base_failed, null, {x}) as x{i}" for i, x in enumerate(STATISTICS)))
+    placed = rows.selectExpr("*", *(f"if(base_failed, null, {x}) as x{i}" for i, x in enumerate(STATISTICS)))
     estimates = core_estimates(placed.where("not base_failed"))
-    enough = placed.where("not base_failed").groupBy("part").count().where(F.col("count") >= MIN_ROWS).select("part")
-    estimates = cut_lineage(estimates.join(enough, "part", "left_semi"), "cores")
     found = placed.join(estimates, "part", "left").withColumn("distance", F.sqrt(_distance()))
     far = F.coalesce(F.col("distance") > MAX_DISTANCE**0.5, F.lit(False))
     names = [c for c in rows.columns if c != "part"]

@@ -4,12 +4,16 @@ Readers of ``1d10t``, ``i d i o t`` or ``idiooot`` see the word that the writer
 the output of a noisy channel: each sign stands for some letters, a separator may stand for nothing, and a long repetition
 for one or two letters. The likeliest original under a character language model of the whole corpus is found with the
 Viterbi algorithm. A logistic regression over the words of the restored text then gives the score.
+
+A word can also be cut in two (``stup id``) or hide among others (``theidiotsaid``) without any odd sign. So every text is searched,
+without its separators, for the words that tell toxic texts apart. Where one shows up inside or across written words, the language
+model decides whether it is meant.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -26,8 +30,10 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou", "€": "e",
 }
-#: Costs of the channel: a lookalike, a plain sign kept as it is, and a repetition shortened.
+#: Costs of the channel: a lookalike, and a repetition shortened.
 LOOKALIKE_COST, SHORTEN_COST = -0.5, -0.1
+#: The cost of a gap that is not written, and what a telling word gains as a reading of signs that would spell it.
+SPLIT_COST, TELLING_GAIN = -3.0, 1.5
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: The model's alphabet: a gap between words, 26 letters, and one class for every other letter.
@@ -42,8 +48,14 @@ DISGUISE = re.compile(r"[0-9@$!|+*€]|([a-z])\1\1|[^\W_][\s.\-_]++[^\W_]")
 LATIN = re.compile("[a-z]")
 #: What is written for one sign of the original, or for none: separators in a row, or a repetition.
 WRITTEN = re.compile(r"([\s.\-_*]+)|(.)\2*", re.S)
-#: Longer words are taken for several words without spaces between them.
-LONGEST_WORD = 24
+SEPARATORS = b" \t\n\r\x0b\x0c.-_*"
+#: Words of this length are rare and always decoded. Shorter ones are when they look disguised, or when a telling word runs through them.
+LONG_WORD = 24
+#: How many signs of the words around a telling word are compared.
+CONTEXT = 40
+#: Signs that look alike, each folded into the first of its group, to search texts for words in any spelling.
+ALIKE = ["il1!|", "o0", "z2", "e3", "a4@", "s5$", "t7+", "b8", "g69"]
+FOLD = bytes.maketrans("".join(g[1:] for g in ALIKE).encode(), "".join(g[0] * (len(g) - 1) for g in ALIKE).encode())
 EDGES = ".,;:?\"'()[]{}<>#%&~-_=/\\“”‘’«»"
 
 
@@ -86,11 +98,16 @@ def character_model(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 class Restorer:
-    """Restores disguised words, remembering those it has seen."""
+    """Restores disguised words, remembering those it has seen. ``telling`` words are looked for inside and across words."""
 
-    def __init__(self, model: np.ndarray, known_words: int = 200_000):
+    def __init__(self, model: np.ndarray, telling: Iterable[str] = (), known_words: int = 200_000):
         self.model, self.limit, self.known, self.options = model.reshape(-1, SIGNS).tolist(), known_words, {}, {}
         self.numbers = {letter: n for n, letter in enumerate(LETTERS, 1)} | {" ": GAP}
+        self.telling = {}
+        for word in telling:
+            signs = [re.escape(next((g for g in ALIKE if c in g), c)) for c in word]
+            spelled = r"[\s.\-_*]*+".join(f"[{s}]" for s in signs)
+            self.telling[word] = word.encode().translate(FOLD), re.compile(spelled)
 
     def _options(self, written: str) -> list[tuple[str, list[int], float]]:
         """What a sign, a repetition or separators may stand for: the letters, their numbers and the cost."""
@@ -106,17 +123,21 @@ class Restorer:
         return [(x, [self.numbers.get(c, OTHER if c.isalpha() else GAP) for c in x], cost) for x, cost in found]
 
     def decode(self, word: str) -> str:
-        """The likeliest original of a written form (Viterbi over the last two letters), in time linear in its length."""
-        model, joined = self.model, len(word) > LONGEST_WORD and not SPACED.fullmatch(word)
+        """The likeliest original of a written form (Viterbi over the last two letters), in time linear in its length.
+
+        Any two letters may have a gap between them in the original, and any separator may stand for none.
+        """
+        model = self.model
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for written in [*(m[0] for m in WRITTEN.finditer(word)), " end"]:
-            options = self.options.get((written, joined))
+            options = self.options.get(written)
             if options is None:
-                options = [(" ", [GAP], 0.0)] if written == " end" else self._options(written)
-                if joined and written != " end":
-                    options = options + [(x + " ", [*n, GAP], cost) for x, n, cost in options if x.strip()]
+                options = [(" ", [GAP], 0.0)]
+                if written != " end":
+                    options = self._options(written)
+                    options = options + [(x + " ", [*n, GAP], cost + SPLIT_COST) for x, n, cost in options if x.strip()]
                 if len(self.options) < self.limit:
-                    self.options[written, joined] = options
+                    self.options[written] = options
             reached: dict[int, tuple[float, tuple | None]] = {}
             for start, (total, text) in paths.items():
                 for letters, numbers, cost in options:
@@ -136,13 +157,36 @@ class Restorer:
     def _word(self, word: str) -> tuple[str, ...]:
         core = word.strip(EDGES)
         plain = core.strip("!$*|+")
-        if not LATIN.search(core) or not (len(core) > LONGEST_WORD or DISGUISE.search(core)):
+        if not LATIN.search(core) or not (len(core) >= LONG_WORD or DISGUISE.search(core)):
             return (plain,)
         if core[-1] == "!" or core[-1] in "*|+$" and core[-2:-1] == core[-1]:
             core = core.rstrip("!*|+$")
-        if len(core) > LONGEST_WORD or DISGUISE.search(core):
-            return tuple(self.decode(core).split())
-        return (core,)
+        return tuple(self.decode(core).split()) if len(core) >= LONG_WORD or DISGUISE.search(core) else (core,)
+
+    def likelihood(self, text: str) -> float:
+        """The log probability of a text between two gaps under the language model."""
+        state = total = 0
+        for letter in [*" ".join(text.split()), " "]:
+            number = self.numbers.get(letter, OTHER if letter.isalpha() else GAP)
+            total += self.model[state][number]
+            state = state % SIGNS * SIGNS + number
+        return total
+
+    def hidden(self, text: str) -> set[str]:
+        """Telling words that run through written words without being one of them, where the language model agrees.
+
+        The model compares the written words with a reading in which the telling word stands alone.
+        """
+        folded, found = text.encode("utf-8", "replace").translate(FOLD, SEPARATORS), set()
+        for word, (letters, spelled) in self.telling.items():
+            for m in spelled.finditer(text) if letters in folded else ():
+                start, end = m.span()
+                before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+                before, after = before[re.search(r"\S*$", before).start() :], re.match(r"\S*", after)[0]
+                alone = not (before + after).strip(EDGES) and m[0] == word
+                if not alone and self.likelihood(f"{before} {word} {after}") + TELLING_GAIN >= self.likelihood(before + m[0] + after):
+                    found.add(word)
+        return found
 
     def words(self, text: str) -> set[str]:
         """The different words of the restored text, in lower case and without punctuation at their ends."""
@@ -156,39 +200,53 @@ class Restorer:
             self.known[word] = self._word(word)
         for word in written:
             found.update(self.known[word])
+        found |= self.hidden(text)
         found.discard("")
         return found
 
 
-def word_features(word: str) -> list[int]:
-    """Numbers of the word and of its first three to seven letters, so that endings do not hide a stem."""
-    parts = [f"{word}$", *(word[:n] for n in range(3, min(7, len(word)) + 1))]
-    return [zlib.crc32(part.encode("utf-8", "replace")) for part in parts]
+def word_features(word: str) -> list[str]:
+    """The whole word, marked by its end, and its first three to seven letters, so that endings do not hide a stem."""
+    return [f"{word}$", *(word[:n] for n in range(3, min(7, len(word)) + 1))]
 
 
-@dataclass
+@dataclass(eq=False)
 class ToxicityModel:
     """A fitted scorer: the language model, and the weights of the features that tell toxic texts apart."""
 
     characters: np.ndarray
-    weights: dict[int, float] = field(default_factory=dict)
+    weights: dict[str, float] = field(default_factory=dict)
     bias: float = 0.0
-
-    def scores(self, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restorer, known = Restorer(self.characters), {}
-        for texts in batches:
-            scores = []
-            for text in texts:
-                hits: set[int] = set()
-                for word in restorer.words(text or ""):
-                    features = known.get(word)
-                    if features is None:
-                        if len(known) > restorer.limit:
-                            known.clear()
-                        features = known[word] = tuple(f for f in word_features(word) if f in self.weights)
-                    hits.update(features)
-                scores.append(self.bias + sum(self.weights[f] for f in sorted(hits)))
-            yield pd.Series(sigmoid(np.array(scores, float)))
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def telling_words(self, least_weight: float = 0.2, least_letters: int = 4) -> list[str]:
+        """Whole words that speak for a toxic text."""
+        found = [feature[:-1] for feature, weight in self.weights.items() if feature[-1] == "$" and weight >= least_weight]
+        return sorted(w for w in found if len(w) >= least_letters and w.isascii() and w.isalpha())
+
+
+#: The restorer and features of the model that this process scored with last, kept from task to task.
+_LAST: dict[str, tuple[Restorer, dict[str, tuple[str, ...]]]] = {}
+
+
+def score_texts(model: ToxicityModel, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    if model.name not in _LAST:
+        _LAST.clear()
+        _LAST[model.name] = Restorer(model.characters, model.telling_words()), {}
+    restorer, known = _LAST[model.name]
+    for texts in batches:
+        scores = []
+        for text in texts:
+            hits: set[str] = set()
+            for word in restorer.words(text or ""):
+                features = known.get(word)
+                if features is None:
+                    if len(known) > restorer.limit:
+                        known.clear()
+                    features = known[word] = tuple(f for f in word_features(word) if f in model.weights)
+                hits.update(features)
+            scores.append(model.bias + sum(model.weights[f] for f in sorted(hits)))
+        yield pd.Series(sigmoid(np.array(scores, float)))
 
 
 def fit(
@@ -197,7 +255,6 @@ def fit(
     label: str = "toxic",
     per_class: int = 4000,
     min_texts: int = 4,
-    max_features: int = 8192,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
@@ -217,7 +274,7 @@ def fit(
 
     asked = F.when(F.col(label).isin(0, 1), F.col(label).cast("int"))
     sample = labelled_sample(documents, labels, asked, per_class, doc_id, text)
-    sample = cut_lineage(sample.mapInPandas(features, "features array<long>, label int, weight double"), "toxicity-sample")
+    sample = cut_lineage(sample.mapInPandas(features, "features array<string>, label int, weight double"), "toxicity-sample")
     share = sample.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         return ToxicityModel(characters, {}, 20.0 if share else -20.0)
@@ -226,11 +283,12 @@ def fit(
     )
     surprise = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt(share * (1 - share) * F.col("texts"))
     useful = counts.where(F.col("texts") >= min_texts).withColumn("surprise", surprise).where("surprise > 4")
-    chosen = np.array(sorted(r[0] for r in useful.orderBy(F.desc("surprise"), "feature").limit(max_features).collect()), np.int64)
+    chosen = sorted(r[0] for r in useful.select("feature").collect())  # no more than the bounded sample has
+    numbers = {feature: n for n, feature in enumerate(chosen)}
 
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [np.flatnonzero(np.isin(chosen, f)).tobytes() for f in frame["features"]]
+            found = [np.array(sorted(numbers[x] for x in f if x in numbers), np.int64).tobytes() for f in frame["features"]]
             yield pd.DataFrame({"places": found, "label": frame["label"], "weight": frame["weight"]})
 
     rows = sample.mapInPandas(places, "places binary, label int, weight double").toPandas()
@@ -243,7 +301,7 @@ def fit(
         return np.append(matrix.back(error, len(chosen)) + 1e-4 * x[:-1], error.sum())
 
     x = descend(gradient, np.zeros(len(chosen) + 1), steps=400, rate=0.05)
-    return ToxicityModel(characters, dict(zip(chosen.tolist(), x[:-1].tolist())), float(x[-1]))
+    return ToxicityModel(characters, dict(zip(chosen, x[:-1].tolist())), float(x[-1]))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -257,6 +315,6 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text"
 
 def _scorer(model: ToxicityModel):
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from model.scores(batches)
+        yield from score_texts(model, batches)
 
     return score

@@ -135,3 +135,16 @@ def test_notices_are_confirmed_for_their_own_version_only(spark):
     found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.family) for r in found if r.confirmed} == {(100, "gpl-2.0"), (101, "gpl-3.0"), (102, "lgpl-2.1"), (103, "lgpl-3.0")}
     assert len(found) == 5
+
+
+def test_wrapped_notices_are_confirmed_once(spark):
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.",
+        "bsd-3-clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+        "gpl-3.0": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or",
+    }
+    docs = [(n, text(n, 30)) for n in range(60)]
+    docs += [(100 + n, f"{text(n, 20)}\n\n{header}\n\n{text(n, 9)}") for n, header in enumerate(headers.values())]
+    found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).where("confirmed").collect()
+    assert {(r.doc_id - 100, r.family) for r in found} == set(enumerate(headers)) and len(found) == len(headers)

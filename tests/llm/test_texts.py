@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -59,6 +60,47 @@ def test_long_and_joined_words_are_restored():
     assert {"idiot", "stupid", "clown"} <= restorer.words("theidiotsaidastupidthingandtheclownwasaloser")
 
 
+def test_telling_words_are_found_across_and_inside_words():
+    plain = "the idiot said a stupid thing and the clown was a loser in the trash " * 50
+    counts = toxicity.count_signs([plain]).reshape(28, 28, 28) + 0.1
+    restorer = toxicity.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)), ["idiot", "stupid"])
+    for written, meant in {"stup id": "stupid", "idio t": "idiot", "stupi d": "stupid", "theidiotsaid": "idiot", "$tu\np1d": "stupid"}.items():
+        assert meant in restorer.words(f"said {written} and"), written
+    assert {"idiot", "stupid"} <= restorer.words("theidiotsaidastupidthing")
+    assert not {"idiot", "stupid"} & restorer.words("said the clown and the trash")
+
+
+def test_decoding_finds_the_likeliest_of_all_originals():
+    plain = "the idiot said a stupid thing and the clown was a loser in the trash " * 50
+    counts = toxicity.count_signs([plain]).reshape(28, 28, 28) + 0.1
+    restorer = toxicity.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)))
+    for written in ("1d10t", "c1 0wn", "l0s-3r", "aaat", "tr*sh"):
+        options = [restorer._options(m[0]) for m in toxicity.WRITTEN.finditer(written)]
+        options = [o + [(x + " ", n, cost + toxicity.SPLIT_COST) for x, n, cost in o if x.strip()] for o in options]
+        best = max(
+            (sum(c for _, _, c in chosen) + likelihood(restorer, "".join(x for x, _, _ in chosen) + " "), "".join(x for x, _, _ in chosen).strip())
+            for chosen in itertools.product(*options)
+        )
+        assert restorer.decode(written) == best[1]
+
+
+def likelihood(restorer, text):
+    state = total = 0
+    for letter in text:
+        number = restorer.numbers.get(letter, toxicity.OTHER if letter.isalpha() else toxicity.GAP)
+        total, state = total + restorer.model[state][number], state % toxicity.SIGNS * toxicity.SIGNS + number
+    return total
+
+
+def test_a_small_group_leans_on_all_texts(spark):
+    draw = random.Random(9)
+    rows = [(n, " ".join("".join(draw.choices("abcdefgh", k=draw.randrange(2, 9))) for _ in range(draw.randrange(80, 300))), "large") for n in range(200)]
+    rows += [(300, rows[0][1], "small"), (301, " ".join(f"{k}#$%&" for k in range(100)), "small")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'en' as lang")
+    found = {r.doc_id: r.kept for r in quality_rules.judge(df).where("doc_id >= 300").collect()}
+    assert found == {300: True, 301: False}
+
+
 def test_toxicity_is_learned_outside_the_held_out_fold(spark):
     draw, words = random.Random(2), ["the", "and", "garden", "river", "stone", "cloud", "paper", "green"]
     rows = []
