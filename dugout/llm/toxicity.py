@@ -43,6 +43,8 @@ GAP, OTHER = 0, 27
 #: Short pieces with any separators between them, as in ``i d i o t``, ``id-iot`` or ``(i  d.io t)``.
 _PIECE = r"(?:[^\W_]|[@$!|+€]){1,3}+(?![^\W_])"
 SPACED = re.compile(rf"(?<![^\W_])(?<![@$!|+€]){_PIECE}(?:[\s.\-_*]++{_PIECE})+")
+#: What short pieces have that are no plain words in a row: a lookalike, or two single signs next to each other.
+ODD_PIECES = re.compile(r"[0-9@$!|+*€]|(?<![^\W_])[^\W_][\s.\-_*]++[^\W_](?![^\W_])")
 #: What a disguise has: a lookalike, a letter repeated three times, or a separator between letters.
 DISGUISE = re.compile(r"[0-9@$!|+*€]|([a-z])\1\1|[^\W_][\s.\-_]++[^\W_]")
 LATIN = re.compile("[a-z]")
@@ -195,7 +197,8 @@ class Restorer:
             self.known.clear()
         found: set[str] = set()
         written = set(text.split())
-        written.update(" ".join(m[0].split()) for m in SPACED.finditer(text))
+        # Where telling words are known, they are found across plain short words without decoding those.
+        written.update(" ".join(m[0].split()) for m in SPACED.finditer(text) if not self.telling or ODD_PIECES.search(m[0]))
         for word in written.difference(self.known):
             self.known[word] = self._word(word)
         for word in written:
