@@ -108,8 +108,3 @@ def fct_team_performance(team_seasons: DataFrame, first_season: int = 1985,
         labels.team_profile("era", "runs_scored", era_cut, runs_cut).alias("team_profile"),
         labels.win_tier("win_pct").alias("win_tier"),
     )
-
-
-def select_by_key(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value``."""
-    return df.where(F.col(column) == F.lit(value))
