@@ -127,7 +127,9 @@ def without_items(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id"
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents without those that contain a benchmark item, each row judged by its own text.
 
-    Ids may repeat or be NULL: the documents are written once with a row number, which takes the id's place.
+    Ids may repeat or be NULL: the documents are written once with a row number, which takes the id's place. Their own columns
+    may have any names. An empty table stays empty.
     """
-    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    return without_items(rows, find_items(rows, benchmark, doc_id="_row", text=text), doc_id="_row").drop("_row")
+    numbered = documents.select(F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"), F.struct("*").alias("document"))
+    rows = cut_lineage(numbered, "numbered-documents")
+    return without_items(rows, find_items(rows, benchmark, doc_id="_row", text="_text"), doc_id="_row").select("document.*")

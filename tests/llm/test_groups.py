@@ -148,3 +148,15 @@ def test_wrapped_notices_are_confirmed_once(spark):
     docs += [(100 + n, f"{text(n, 20)}\n\n{header}\n\n{text(n, 9)}") for n, header in enumerate(headers.values())]
     found = licenses.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).where("confirmed").collect()
     assert {(r.doc_id - 100, r.family) for r in found} == set(enumerate(headers)) and len(found) == len(headers)
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    item = text(10, 60)
+    df = spark.createDataFrame([(1, text(1, 80)), (2, text(1, 80)), (3, item)], "doc_id long, text string").selectExpr(
+        "*", "doc_id as _row", "'a' as _fp", "'b' as _content", "'c' as _text", "'d' as document", "'e' as _id")
+    rows = {r.doc_id: tuple(r) for r in df.collect()}
+    assert {r.doc_id: tuple(r) for r in near_duplicates.keep_one_of_each(df).collect()} == {1: rows[1], 3: rows[3]}
+    kept = decontamination.drop_leaks(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == df.columns and {r.doc_id: tuple(r) for r in kept.collect()} == {1: rows[1], 2: rows[2]}
+    for empty in (near_duplicates.keep_one_of_each(df.limit(0)), decontamination.drop_leaks(df.limit(0), df.selectExpr("doc_id as item_id", "text"))):
+        assert empty.count() == 0 and empty.columns == df.columns
