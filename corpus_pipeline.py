@@ -1,21 +1,24 @@
 """From raw documents to token files: the stages that prepare a training corpus, in order.
 
 Each stage takes a session, the documents that its predecessor kept and the folder with the source tables. It returns
-documents with their columns unchanged, except for the last, which reports the token files' content per document.
+documents with their columns unchanged, except for the last, which reports the token files' content per document. An empty table
+passes through every stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.llm import decontamination, mixing, near_duplicates, token_files, toxicity
 from dugout.sources.sinks import cut_lineage, fresh_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that are more likely toxic than not."""
+    """Remove documents that are more likely toxic than not. NULL and empty texts stay, and repeated rows are judged alike."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, into="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return toxicity.with_toxicity(rows, model, into="toxicity").where("toxicity < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
