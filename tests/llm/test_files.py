@@ -85,3 +85,11 @@ def test_words_encoded_apart_have_the_ids_of_the_whole_text():
     letters = [f"a{chr(code)}b {chr(code)}" for code in range(33, 0x250)]
     for text in ["", " ", "Élan ÀÖØÞ ß ÿ Ÿ İI ſ ÷ ×", "naïve, Ça! d'été l'S 's 12a", "éa É́", *letters]:
         assert by_word(text) == whole(text), text
+
+
+def test_special_tokens_in_a_text_are_encoded_as_by_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        rules = source.read()
+    tokenizer, encode = Tokenizer.from_str(rules), token_files.encoder(rules)
+    for text in ("hello <|endoftext|>", "<|startoftext|>Hello<|endoftext|>again, <|endoftext|>.", "a<|endoftext|"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
