@@ -143,7 +143,8 @@ def test_delivered_texts_load_whole_or_not_at_all(spark):
         assert found["nameFirst"] == (3, 2, 2, None, len('Al "Bud", Jr.') + 3)
         assert found["nameLast"] == (3, 1, 1, None, 9)
         assert found["debut"] == (3, 1, 1, None, None)
-    for damaged, complaint in [(one.replace("1952.0", "195x"), "birthYear holds '195x'"), (one.replace("birthYear", "born"), "no column birthYear"),
+    for damaged, complaint in [(one.replace("1952.0", "195x"), "birthYear holds '195x'"), (one.replace("1952.0", "   "), "birthYear holds '   '"),
+                               (one.replace("birthYear", "born"), "no column birthYear"),
                                (one + ",1", "fields under")]:
         with pytest.raises(LoadError, match=complaint):
             load(two, damaged)
