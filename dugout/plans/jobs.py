@@ -325,7 +325,7 @@ def payroll_trend_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def payroll_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Salary dollars per season that reach the payroll fact, and those that do not, by reason."""
     m = _models(spark, folder)
-    return payroll.payroll_coverage(m.stg_salaries, m.int_player_batting_enriched, m.int_player_pitching_enriched,
+    return payroll.payroll_coverage(m.stg_salaries, players.batting_rates(m.stg_batting), players.pitching_rates(m.stg_pitching),
                                     m.stg_batting, m.stg_pitching)
 
 
@@ -349,7 +349,7 @@ def contract_market_price(spark: SparkSession, folder: str) -> DataFrame:
 def career_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Players of all eras by their standing among the qualified players of their own seasons."""
     m = _models(spark, folder)
-    return careers.career_comparison(careers.season_values(m.int_player_batting_enriched, m.int_player_pitching_enriched))
+    return careers.career_comparison(careers.season_values(players.batting_rates(m.stg_batting), players.pitching_rates(m.stg_pitching)))
 
 
 def grain_and_link_report(spark: SparkSession, folder: str) -> DataFrame:
