@@ -20,11 +20,10 @@ def season_values(batters: DataFrame, pitchers: DataFrame) -> DataFrame:
     )
 
 
-def career_comparison(values: DataFrame) -> DataFrame:
-    """Per player and type: seasons, their span, and the mean and best percentile within a season.
+def with_percentiles(values: DataFrame) -> DataFrame:
+    """Each season's ``percentile``: the share of the season's other players of its type with a strictly lower value.
 
-    A percentile is the share of the season's other players with a strictly lower value, so a season's overall
-    level does not matter. Seasons are ordered by their distinct values with row counts, not row by row.
+    A season's overall level does not matter. Seasons are ordered by their distinct values with row counts, not row by row.
     """
     season = ["year_id", "player_type"]
     counts = values.groupBy(*season, "value").agg(F.count(F.lit(1)).alias("_rows"))
@@ -32,12 +31,17 @@ def career_comparison(values: DataFrame) -> DataFrame:
     others = F.sum("_rows").over(Window.partitionBy(*season)) - 1
     standing = counts.select(
         *season, "value",
-        F.coalesce(F.try_divide(100.0 * F.coalesce(F.sum("_rows").over(lower), F.lit(0)), others), F.lit(0.0)).alias("_percentile"),
+        F.coalesce(F.try_divide(100.0 * F.coalesce(F.sum("_rows").over(lower), F.lit(0)), others), F.lit(0.0)).alias("percentile"),
     )
-    return values.join(standing, [*season, "value"]).groupBy("player_id", "player_type").agg(
+    return values.join(standing, [*season, "value"])
+
+
+def career_comparison(values: DataFrame) -> DataFrame:
+    """Per player and type: seasons, their span, and the mean and best percentile within a season."""
+    return with_percentiles(values).groupBy("player_id", "player_type").agg(
         F.count(F.lit(1)).alias("seasons"),
         F.min("year_id").alias("first_year"),
         F.max("year_id").alias("last_year"),
-        F.avg("_percentile").alias("mean_percentile"),
-        F.max("_percentile").alias("best_percentile"),
+        F.avg("percentile").alias("mean_percentile"),
+        F.max("percentile").alias("best_percentile"),
     )

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import (career_length, careers, decline, franchise_health, integrity, payroll, payroll_analytics,
-                              payroll_effect as effect, phases, players, quality, similar_careers, team_analytics, teams)
+from dugout.operators import (aging, career_length, careers, decline, franchise_health, integrity, payroll, payroll_analytics,
+                              payroll_effect as effect, phases, players, postseason, quality, rosters, similar_careers,
+                              team_analytics, teams)
 from dugout.plans.build import build_marts as build_all_marts
 from dugout.plans.models import STAGED_MODELS, Models
 from dugout.plans.season import apply_delivery, before_season, write_season_marts
@@ -401,3 +402,25 @@ def career_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long careers last, by primary position and by birth country."""
     m = _models(spark, folder)
     return career_length.career_survival(m.dim_players, m.stg_teams)
+
+
+def best_roster_for_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest 26-player roster of each season for payrolls of 10 to 150 million dollars."""
+    m = _models(spark, folder)
+    standing = careers.with_percentiles(careers.season_values(players.batting_rates(m.stg_batting), players.pitching_rates(m.stg_pitching)))
+    paid = m.scored_seasons_with_position.select("player_id", "year_id", "player_type", "primary_position", "salary")
+    return rosters.best_roster_for_budget(paid.join(standing, ["player_id", "year_id", "player_type"]), range(10, 151, 10))
+
+
+def aging_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How batters and pitchers change with age, whoever still plays at that age."""
+    m = _models(spark, folder)
+    standing = careers.with_percentiles(careers.season_values(players.batting_rates(m.stg_batting), players.pitching_rates(m.stg_pitching)))
+    born = m.stg_people.select("player_id", "birth_year")
+    return aging.aging_curve(standing.join(born, "player_id").withColumn("age", F.col("year_id") - F.col("birth_year")))
+
+
+def postseason_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchises per era rated by whom they beat in the postseason."""
+    m = _models(spark, folder)
+    return postseason.postseason_strength(m.stg_series_post, m.stg_teams)
