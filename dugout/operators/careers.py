@@ -9,17 +9,21 @@ from dugout.functions import labels
 from dugout.operators.players import qualified_batters, qualified_pitchers
 
 
-def season_values(batters: DataFrame, pitchers: DataFrame) -> DataFrame:
-    """Qualified seasons with the value that ranks them: OPS for batters, the efficiency proxy for pitchers."""
+def qualified_values(batters: DataFrame, pitchers: DataFrame) -> DataFrame:
+    """Qualified seasons with the value that ranks them, where known: OPS for batters, the efficiency proxy for pitchers."""
     key = ["player_id", "year_id"]
     return (
         qualified_batters(batters).select(*key, F.lit(labels.BATTER).alias("player_type"), F.col("ops").alias("value"))
         .unionByName(qualified_pitchers(pitchers).select(
             *key, F.lit(labels.PITCHER).alias("player_type"), F.col("pitching_efficiency_proxy").alias("value")))
-        .where(F.col("value").isNotNull())
     )
 
 
+def season_values(batters: DataFrame, pitchers: DataFrame) -> DataFrame:
+    """Qualified seasons that have a value to rank them by."""
+    return qualified_values(batters, pitchers).where(F.col("value").isNotNull())
+
+
 def with_percentiles(values: DataFrame) -> DataFrame:
     """Each season's ``percentile``: the share of the season's other players of its type with a strictly lower value.
 

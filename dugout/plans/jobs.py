@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import (aging, career_length, careers, decline, franchise_health, integrity, payroll, payroll_analytics,
-                              payroll_effect as effect, phases, players, postseason, quality, rosters, similar_careers,
-                              team_analytics, teams)
+from dugout.operators import (aging, career_length, careers, decline, forecast, franchise_health, integrity, payroll, payroll_analytics,
+                              payroll_effect as effect, payroll_summaries as summaries, phases, players, postseason, quality, rosters,
+                              similar_careers, team_analytics, team_totals, teams)
 from dugout.plans.build import build_marts as build_all_marts
 from dugout.plans.models import STAGED_MODELS, Models
 from dugout.plans.season import apply_delivery, before_season, write_season_marts
@@ -424,3 +424,21 @@ def postseason_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Franchises per era rated by whom they beat in the postseason."""
     m = _models(spark, folder)
     return postseason.postseason_strength(m.stg_series_post, m.stg_teams)
+
+
+def payroll_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct paid players and typical pay for every range of seasons, from one stored summary per season."""
+    stored = summaries.store_summaries(_models(spark, folder).stg_salaries, fresh_folder(spark, "payroll-summaries"))
+    return summaries.payroll_by_range(stored)
+
+
+def team_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's published season totals beside the sums of its players' lines."""
+    m = _models(spark, folder)
+    return team_totals.team_totals_check(m.stg_teams, m.stg_batting, m.stg_pitching)
+
+
+def next_season_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How each player will perform next season, forecast from past seasons only."""
+    m = _models(spark, folder)
+    return forecast.next_season_forecast(careers.qualified_values(players.batting_rates(m.stg_batting), players.pitching_rates(m.stg_pitching)))
