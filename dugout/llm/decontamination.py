@@ -2,7 +2,7 @@
 
 A copy of an item may lie anywhere in a document, so documents are compared window by window, each window as long as the item.
 A window as similar as asked shares most of its shingles with the item, so windows are laid where a document shares a shingle
-with any item, aligned to it. Every such window gets a SimHash fingerprint. Fingerprints within a radius of an item's agree
+with any item, aligned to it. Every such window gets a SimHash fingerprint of its words. Fingerprints within a radius of an item's agree
 with it in at least one of ``radius + 1`` blocks, so an equality join on blocks finds all of them. An exact comparison of the
 weighted shingles then decides. All steps are SQL expressions, joins and aggregates.
 """
@@ -16,19 +16,28 @@ from dugout.llm.quality_rules import bind
 from dugout.sources.sinks import cut_lineage
 
 SHINGLE_WORDS = 5
-#: Differing bits of 64 up to which windows are compared exactly. At a similarity of 0.8 the expected number is 10, and more than
-#: 20 has a chance below 1 in 1,000.
-RADIUS = 20
+#: Differing bits of 64 up to which windows are compared exactly. One changed word costs five shingles but only one of the words that
+#: make a fingerprint. Windows with a similarity of 0.8 differ in 6 to 9 bits on average, and in more than 16 in fewer than 1 of 200.
+RADIUS = 16
 #: A table of benchmark shingles or blocks is sent to all tasks up to this many rows of a few numbers each.
 BROADCAST_ROWS = 2_000_000
 
 
+def words_of(text: str) -> Column:
+    """The words of a text: runs of letters and digits in lower case."""
+    return F.expr(rf"regexp_extract_all(lower(coalesce(cast({text} as string), '')), '[\\p{{L}}\\p{{N}}]+', 0)")
+
+
+def word_hashes(text: str) -> Column:
+    """Hashes of all words, in order."""
+    return F.transform(words_of(text), lambda word: F.xxhash64(word))
+
+
 def shingles(text: str) -> Column:
-    """Hashes of all runs of five words, in order; words are runs of letters and digits in lower case.
+    """Hashes of all runs of five words, in order.
 
     A text with fewer words has one shingle of all its words, and one without words has none.
     """
-    words = F.expr(rf"regexp_extract_all(lower(coalesce(cast({text} as string), '')), '[\\p{{L}}\\p{{N}}]+', 0)")
 
     def hashes(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS)
@@ -36,7 +45,7 @@ def shingles(text: str) -> Column:
         few = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
         return F.when(F.size(w) >= SHINGLE_WORDS, many).otherwise(few)
 
-    return bind(words, hashes)
+    return bind(words_of(text), hashes)
 
 
 def simhash(hashes: str) -> Column:
@@ -84,8 +93,8 @@ def find_items(
     Repeated items and documents give one row per pair of ids. Rows with a NULL id are compared and reported under NULL.
     """
     items = cut_lineage(
-        benchmark.select("item_id", shingles("text").alias("shingles")).where("size(shingles) > 0").distinct()
-        .withColumn("length", F.size("shingles")).withColumn("fp", simhash("shingles")),
+        benchmark.select("item_id", shingles("text").alias("shingles"), word_hashes("text").alias("words")).where("size(shingles) > 0").distinct()
+        .select("item_id", "shingles", F.size("shingles").alias("length"), simhash("words").alias("fp"), F.monotonically_increasing_id().alias("item")),
         "benchmark-items",
     )
     starts = items.select("item_id", "length", F.posexplode("shingles").alias("offset", "h"))
@@ -101,16 +110,23 @@ def find_items(
 
     ids = spots.withColumnRenamed("doc_id", "_id")
     again = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(ids, F.expr("doc_id <=> _id"))
-    cut = again.select("doc_id", "windows", shingles("text").alias("all")).select("doc_id", "all", F.explode("windows").alias("w"))
-    first, last = F.greatest(F.col("w.start"), F.lit(0)), F.least(F.col("w.start") + F.col("w.length"), F.size("all"))
-    cut = cut.where(last - first >= min_similarity * F.col("w.length"))
-    cut = cut.select("doc_id", F.col("w.length").alias("length"), first.alias("first_word"), F.slice("all", first + 1, last - first).alias("part"))
-    cut = cut.withColumn("part_fp", simhash("part"))
 
-    keyed = items.select("item_id", "length", "fp", "shingles", F.explode(blocks("fp", radius)).alias("block"))
+    def part(w: Column) -> Column:
+        """What a document has in a window; only this much of it is copied."""
+        first = F.greatest(w["start"], F.lit(0))
+        size = F.greatest(F.least(w["start"] + w["length"], F.size("all")) - first, F.lit(0))
+        words = F.slice("words", first + 1, size + SHINGLE_WORDS - 1)
+        return F.struct(w["length"].alias("length"), first.alias("first_word"), F.slice("all", first + 1, size).alias("part"), words.alias("words"))
+
+    cut = again.select("doc_id", "windows", shingles("text").alias("all"), word_hashes("text").alias("words"))
+    cut = cut.select("doc_id", F.inline(F.transform("windows", part))).where(F.size("part") >= min_similarity * F.col("length"))
+    cut = cut.withColumn("part_fp", simhash("words")).drop("words")
+
+    keyed = items.select("item", "length", "fp", F.explode(blocks("fp", radius)).alias("block"))
     near = cut.withColumn("block", F.explode(blocks("part_fp", radius))).join(small_side(keyed), ["length", "block"])
     shared = F.array_min(F.array_intersect(blocks("fp", radius), blocks("part_fp", radius)))
     near = near.where((F.bit_count(F.col("fp").bitwiseXOR(F.col("part_fp"))) <= radius) & (F.col("block") == shared))
+    near = near.select("doc_id", "item", "first_word", "part").join(items.select("item", "item_id", "shingles"), "item")
     scored = near.withColumn("similarity", similarity(F.col("part"), F.col("shingles"))).where(F.col("similarity") >= min_similarity)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back")))
     return scored.groupBy("doc_id", "item_id").agg(best.alias("b")).select(
