@@ -21,9 +21,10 @@ from dugout.sources.sinks import cut_lineage, publish_table
 def build_marts(models: Models, location: str, database: str | None = None) -> tuple[DataFrame, Models]:
     """Stage, derive and publish the five marts under ``location``.
 
-    Staged and intermediate models are exposed as views. The batting and pitching
-    seasons, read by two marts, are computed once into working copies; the
-    player dimension is written first and read back for the two player facts.
+    Staged and intermediate models are exposed as views. The player dimension is
+    written first and read back for the two player facts. The batting and pitching
+    seasons are rolled up once, for the player-value fact; the paid seasons are
+    taken from that fact as written.
 
     Returns ``(model, row_count)`` of the tables as read back, and the models
     with their marts replaced by the written tables.
@@ -35,12 +36,11 @@ def build_marts(models: Models, location: str, database: str | None = None) -> t
     written["fct_team_performance"] = publish_table(
         models.fct_team_performance, "fct_team_performance", location, database
     )
-    batters = cut_lineage(models.int_player_batting_enriched, "batting-seasons")
-    pitchers = cut_lineage(models.int_player_pitching_enriched, "pitching-seasons")
-    written["fct_player_value"] = publish_table(
-        players.fct_player_value(batters, pitchers, written["dim_players"]), "fct_player_value", location, database
+    values = players.fct_player_value(
+        models.int_player_batting_enriched, models.int_player_pitching_enriched, written["dim_players"]
     )
-    paid = cut_lineage(payroll.int_player_salary_performance(models.stg_salaries, batters, pitchers), "paid-seasons")
+    written["fct_player_value"] = publish_table(values, "fct_player_value", location, database)
+    paid = cut_lineage(payroll.paid_seasons_of_fact(models.stg_salaries, written["fct_player_value"]), "paid-seasons")
     written["fct_payroll_efficiency"] = publish_table(
         payroll.fct_payroll_efficiency(paid, written["dim_players"]), "fct_payroll_efficiency", location, database
     )

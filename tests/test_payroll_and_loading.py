@@ -100,6 +100,19 @@ def test_payroll_analyses_plan_without_fielding_or_jobs(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_paid_seasons_of_the_fact_are_those_of_all_seasons(spark):
+    models = models_of(
+        spark, people=[person("a"), person("b")], fielding=[],
+        batting=[batting_line("a", 2000, "A", AB=200, H=50), batting_line("a", 2001, "A", AB=99), batting_line("b", 2000, "B", AB=150, H=30)],
+        pitching=[pitching_line("a", 2000, "A", IPouts=90, ER=9), pitching_line("b", 2000, "B", IPouts=89)],
+        salaries=[pay("a", "A", 5), pay("a", "A", 5), pay("a", "A", 7, 2001), pay("b", "A", 9), pay("c", "B", 1)],
+    )
+    whole, of_fact = models.int_player_salary_performance, payroll.paid_seasons_of_fact(models.stg_salaries, models.fct_player_value)
+    found = sorted((r.player_id, r.year_id, r.player_type, r.salary) for r in of_fact.collect())
+    assert found == [("a", 2000, "Batter", 5)] * 2 + [("a", 2000, "Pitcher", 5)] * 2
+    assert sorted(map(str, of_fact.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_marts_last_and_are_replaced_and_views_have_names(spark):
     folder, place = data_dir("sf0.001"), warehouse_folder(spark, "marts-test")
     first, _ = build_marts(jobs._models(spark, folder), place)
