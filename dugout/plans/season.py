@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions import metrics
+from dugout.operators import payroll
 from dugout.operators.joins import union_all
 from dugout.plans.models import Models
 from dugout.sources.raw import RawTables
@@ -44,16 +45,27 @@ def of_seasons(models: Models, seasons: Iterable[int]) -> Models:
     return Models(RawTables(lambda table: models.raw[table] if table == "people" else models.raw[table].where(chosen)))
 
 
+def _paid_from(models: Models, values: DataFrame) -> Models:
+    """The same models with the paid seasons taken from a written player-value fact, so no season is rolled up twice."""
+    paid = payroll.paid_seasons_of_fact(models.stg_salaries, values)
+    return models.with_marts({"dim_players": models.dim_players, "fct_player_value": values, "int_player_salary_performance": paid})
+
+
 def write_season_marts(models: Models, location: str) -> None:
     """Build the five marts whole, each partitioned for later deliveries, under ``location``.
 
-    An empty table beside each mart keeps its columns, which an empty partitioned table would lose.
+    An empty table beside each mart keeps its columns, which an empty partitioned table would lose. Marts that build on others
+    read them as written.
     """
-    shared = models.sharing_player_models()
+    spark = models.raw["people"].sparkSession
     for name, column in PARTITIONED_BY.items():
-        mart = shared.model(name)
+        mart = models.model(name)
         mart.limit(0).write.mode("overwrite").parquet(f"{location}/columns/{name}")
         mart.repartition(column).write.partitionBy(column).mode("overwrite").parquet(f"{location}/{name}")
+        if name == "dim_players":
+            models = models.with_marts({name: read_season_mart(spark, location, name)})
+        elif name == "fct_player_value":
+            models = _paid_from(models, read_season_mart(spark, location, name))
 
 
 def read_season_mart(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -123,7 +135,7 @@ def apply_delivery(models: Models, seasons: Iterable[int], location: str) -> Dat
 
     # Player dimension: players who fielded in the season, with all others of their debut years.
     debut = metrics.debut_year()
-    fielders = of_seasons(models, seasons).stg_fielding.select("player_id").distinct()
+    fielders = cut_lineage(of_seasons(models, seasons).stg_fielding.select("player_id").distinct(), "season-fielders")
     touched = _values(models.stg_people.join(fielders, "player_id", "left_semi"), debut)
     touched |= _values(models.stg_people, debut) - present("dim_players")
     people = models.raw["people"].where(_among("year(debut)", touched))
@@ -137,6 +149,7 @@ def apply_delivery(models: Models, seasons: Iterable[int], location: str) -> Dat
         reports[name] = replace_partitions(spark, location, name, of_seasons(models, seasons | missing).model(name), seasons | missing)
 
     moved = players.join(fielders, "player_id", "left_semi").select("player_id", F.col("primary_position").alias("_position"))
+    moved = cut_lineage(moved, "season-positions")
     played = _values(models.stg_batting.select("year_id").union(models.stg_pitching.select("year_id")), "year_id")
     paid = _values(models.stg_salaries, "year_id")
     stale = {}
@@ -144,11 +157,13 @@ def apply_delivery(models: Models, seasons: Iterable[int], location: str) -> Dat
         mart = read_season_mart(spark, location, name)
         outdated = mart.join(moved, "player_id").where("primary_position <> _position")
         stale[name] = seasons | _values(outdated, "year_id") | (expected - present(name))
-    affected = of_seasons(models, set().union(*stale.values())).with_marts({"dim_players": players})
-    affected = affected.with_marts({
-        "dim_players": players,
-        **{n: cut_lineage(affected.model(n), n) for n in ("int_player_batting_enriched", "int_player_pitching_enriched")},
-    })
+    affected = of_seasons(models, set().union(*stale.values()))
+    # Few of all people played in these seasons. Only they are shuffled to the joins.
+    active = cut_lineage(affected.stg_batting.select("player_id").union(affected.stg_pitching.select("player_id")).distinct(), "season-players")
+    people = models.raw["people"].join(active, F.col("playerID") == F.col("player_id"), "left_semi")
+    affected = Models(RawTables(lambda t, raw=affected.raw: people if t == "people" else raw[t]))
+    affected = affected.with_marts({"dim_players": players.join(active, "player_id", "left_semi")})
+    affected = _paid_from(affected, cut_lineage(affected.fct_player_value, "season-values"))
     for name, years in stale.items():
         reports[name] = replace_partitions(spark, location, name, affected.model(name).where(_among("year_id", years)), years)
 

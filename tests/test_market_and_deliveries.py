@@ -6,7 +6,7 @@ import pytest
 
 from builders import batting_line, models_of, person, team_season
 from dugout.operators import careers, decline, integrity, payroll_analytics
-from dugout.plans import season
+from dugout.plans import models as model_graph, season
 from dugout.plans.models import MART_MODELS, STAGED_MODELS
 from dugout.plans.season import apply_delivery, before_season, read_season_mart, replace_partitions, write_season_marts
 from dugout.sources.deliveries import load_file_texts
@@ -80,6 +80,17 @@ def test_decline_chances_do_not_depend_on_later_results(spark):
     assert low["T1", 2006][1] > 0.5 > low["T0", 2006][1] or low["T0", 2006][1] > 0.5 > low["T1", 2006][1]
 
 
+def test_season_marts_need_no_copy_of_all_player_seasons(spark, monkeypatch):
+    written, copy = [], model_graph.cut_lineage
+    monkeypatch.setattr(model_graph, "cut_lineage", lambda df, *purpose: written.append(df.columns) or copy(df, *purpose))
+    models = models_of(spark, people=[person("a")], teams=[team_season("A", 2000)], batting=[batting_line("a", 2000, "A", AB=200)],
+                       salaries=[{"playerID": "a", "yearID": 2000, "teamID": "A", "salary": 5}])
+    location = fresh_folder(spark, "marts")
+    write_season_marts(models, location)
+    assert len(written) == 1 and "salary" in written[0]
+    assert [read_season_mart(spark, location, name).count() for name in MART_MODELS] == [1] * 5
+
+
 def test_a_delivery_corrects_older_seasons_and_can_be_repeated(spark, monkeypatch):
     def fielded(year: int, position: str, games: int) -> dict:
         return {"playerID": "a", "yearID": year, "teamID": "A", "lgID": "AL", "stint": 1, "POS": position, "G": games}
