@@ -50,12 +50,20 @@ def career_measures(seasons: DataFrame) -> DataFrame:
 
 @dataclass
 class Cells:
-    """A complete binary tree of splits. ``low`` and ``high`` bound each cell."""
+    """A complete binary tree of splits. ``lows`` and ``highs`` bound each of its nodes; the last level are the cells."""
 
     axes: np.ndarray
     limits: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @property
+    def low(self) -> np.ndarray:
+        return self.lows[len(self.axes) :]
+
+    @property
+    def high(self) -> np.ndarray:
+        return self.highs[len(self.axes) :]
 
     @classmethod
     def build(cls, sample: np.ndarray, depth: int) -> "Cells":
@@ -70,7 +78,7 @@ class Cells:
             for child, part in ((2 * node + 1, points[:, axis] <= limit), (2 * node + 2, points[:, axis] > limit)):
                 low[child], high[child], held[child] = low[node], high[node], points[part]
             high[2 * node + 1, axis] = low[2 * node + 2, axis] = limit
-        return cls(axes, limits, low[2**depth - 1 :], high[2**depth - 1 :])
+        return cls(axes, limits, low, high)
 
     def cell(self, points: np.ndarray) -> np.ndarray:
         """The number of each point's cell."""
@@ -81,8 +89,21 @@ class Cells:
 
     def reached(self, point: np.ndarray, radius: float) -> np.ndarray:
         """The cells that have a place within the radius."""
-        away = np.maximum(0, np.maximum(self.low - point, point - self.high))
-        return np.flatnonzero((away**2).sum(axis=1) <= radius**2 * (1 + 1e-9))
+        return self.reached_by_all(point[None], np.array([radius]))[1]
+
+    def reached_by_all(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's place and a cell that it reaches within its radius, by point.
+
+        All points descend the tree together and leave the branches that lie too far away, so the work grows with the cells that
+        are reached and not with all cells.
+        """
+        who, node = np.arange(len(points)), np.zeros(len(points), int)
+        while len(node) and node[0] < len(self.axes):
+            who, node = np.repeat(who, 2), (2 * node[:, None] + [1, 2]).ravel()
+            away = np.maximum(0, np.maximum(self.lows[node] - points[who], points[who] - self.highs[node]))
+            near = (away**2).sum(axis=1) <= radii[who] ** 2 * (1 + 1e-9)
+            who, node = who[near], node[near]
+        return who, node - len(self.axes)
 
 
 def nearest(points: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -128,13 +149,17 @@ def similar_careers(careers: DataFrame, k: int = 10, cell_rows: int = CELL_ROWS)
         player_type, home = rows["player_type"].iloc[0], int(rows["cell"].iloc[0])
         out = []
         for block, near, distance in nearest(points, points, k + 1):
-            for i, places, away in zip(range(block.start, block.stop), near, distance):
-                others = places != i
-                places, away = places[others][:k], away[others][:k]
-                radius = float(away[-1]) if len(places) == k else np.inf
-                visits = [int(c) for c in trees[player_type].reached(points[i], radius) if c != home]
-                out.append((ids[i], player_type, *points[i], radius, visits, ids[places].tolist(), away.tolist()))
-        return pd.DataFrame(out, columns=["player_id", "player_type", *PLACE, "radius", "visits", "similar", "distances"])
+            own = near == np.arange(block.start, block.stop)[:, None]
+            own[~own.any(axis=1), -1] = True  # among more than k equal careers, the career itself may be missing
+            near, distance = (a[~own].reshape(len(a), -1) for a in (near, distance))
+            radius = distance[:, -1] if near.shape[1] == k else np.full(len(near), np.inf)
+            who, cells = trees[player_type].reached_by_all(points[block], radius)
+            who, cells = who[cells != home], cells[cells != home]
+            out.append(pd.DataFrame({
+                "player_id": ids[block], "player_type": player_type, **dict(zip(PLACE, points[block].T)), "radius": radius,
+                "visits": np.split(cells, np.searchsorted(who, np.arange(1, len(near)))), "similar": list(ids[near]), "distances": list(distance),
+            }))
+        return pd.concat(out)
 
     schema = "player_id string, player_type string, m0 double, m1 double, m2 double, m3 double, radius double"
     home = placed.groupBy("player_type", "cell").applyInPandas(search_home, f"{schema}, visits array<int>, similar array<string>, distances array<double>")

@@ -42,6 +42,16 @@ def test_cells_cover_the_space_without_overlap():
         assert near <= set(cells.reached(point, 0.5))
 
 
+def test_points_that_descend_together_reach_the_cells_near_each():
+    points = np.random.default_rng(2).normal(size=(300, 4))
+    cells, radii = Cells.build(points, 5), np.linspace(0, 1.5, 300)
+    who, found = cells.reached_by_all(points, radii)
+    assert (np.diff(who) >= 0).all()
+    for i, (point, radius) in enumerate(zip(points, radii)):
+        away = np.maximum(0, np.maximum(cells.low - point, point - cells.high))
+        assert found[who == i].tolist() == np.flatnonzero(np.linalg.norm(away, axis=1) <= radius * (1 + 1e-9)).tolist()
+
+
 def test_career_measures_compare_with_the_season(spark):
     seasons = [("a", 1990, 0.3, 0.5, 10), ("a", 1991, 0.4, 0.5, 0), ("b", 1990, 0.2, 0.3, 0), ("c", 1991, 0.2, 0.5, 0), ("d", 1991, None, 0.5, 0)]
     df = spark.createDataFrame(seasons, "player_id string, year_id long, obp double, slg double, home_runs long").selectExpr(
