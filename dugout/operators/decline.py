@@ -39,7 +39,8 @@ def decline_warning(scorecard: DataFrame, teams: DataFrame, first_year: int = 20
     """The chance that each team season from ``first_year`` on is followed by a lower win percentage.
 
     A logistic regression learns from pairs of seasons that ended before ``first_year``, so no later result
-    reaches a probability. Without past pairs of both outcomes every chance is one half.
+    reaches a probability. Without past pairs of both outcomes every chance is one half. Chances have twelve decimals,
+    since later ones change with the order in which rows are added up.
     """
     pairs = cut_lineage(season_pairs(scorecard, teams), "season-pairs")
     past = pairs.where((F.col("year_id") < first_year - 1) & F.col("declined").isNotNull())
@@ -48,5 +49,5 @@ def decline_warning(scorecard: DataFrame, teams: DataFrame, first_year: int = 20
         rows = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(past.withColumn("label", F.col("declined").cast("double")))
         model = LogisticRegression(regParam=0.01).fit(rows)
         signal = sum((F.col(m) * float(w) for m, w in zip(MEASURES, model.coefficients)), F.lit(float(model.intercept)))
-        chance = 1 / (1 + F.exp(-signal))
+        chance = F.round(1 / (1 + F.exp(-signal)), 12)
     return pairs.where(F.col("year_id") >= first_year).select("team_id", "year_id", "declined", chance.alias("decline_probability"))
