@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.components import component_roots
+from dugout.llm.kept import forget
 from dugout.llm.skew import join_facts, with_key_facts
 from dugout.sources.sinks import cut_lineage
 
@@ -243,6 +244,7 @@ def keep_one_of_each(
     def fingerprints(texts):
         import pandas as pd
 
+        forget()
         return pd.Series(np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts)).view(np.int64))
 
     body = F.col(text).cast("string")

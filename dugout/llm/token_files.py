@@ -22,7 +22,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -32,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.llm.kept import kept
 from dugout.llm.storage import new_file, open_output, open_random
 from dugout.sources.sinks import cut_lineage
 
@@ -246,10 +246,10 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-@lru_cache(1)
 def encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
     """The encoder of this process, kept from task to task with the words it knows."""
-    return WordEncoder(tokenizer_json) if drops_white_space(tokenizer_json) else TextEncoder(tokenizer_json)
+    kind = WordEncoder if drops_white_space(tokenizer_json) else TextEncoder
+    return kept(("encoder", tokenizer_json), lambda: kind(tokenizer_json))
 
 
 def drops_white_space(tokenizer_json: str) -> bool:

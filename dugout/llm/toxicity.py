@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.kept import forget, kept
 from dugout.llm.training import SparseRows, descend, labelled_sample, sigmoid
 from dugout.sources.sinks import cut_lineage
 
@@ -84,6 +85,7 @@ def character_model(documents: DataFrame, text: str = "text") -> np.ndarray:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         total = np.zeros(SIGNS**3, np.int64)
         for frame in frames:
             total += count_signs(frame["text"])
@@ -228,15 +230,8 @@ class ToxicityModel:
         return sorted(w for w in found if len(w) >= least_letters and w.isascii() and w.isalpha())
 
 
-#: The restorer and features of the model that this process scored with last, kept from task to task.
-_LAST: dict[str, tuple[Restorer, dict[str, tuple[str, ...]]]] = {}
-
-
 def score_texts(model: ToxicityModel, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    if model.name not in _LAST:
-        _LAST.clear()
-        _LAST[model.name] = Restorer(model.characters, model.telling_words()), {}
-    restorer, known = _LAST[model.name]
+    restorer, known = kept(("toxicity", model.name), lambda: (Restorer(model.characters, model.telling_words()), {}))
     for texts in batches:
         scores = []
         for text in texts:
@@ -270,6 +265,7 @@ def fit(
     characters = character_model(documents, text)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         restorer = Restorer(characters)
         for frame in frames:
             found = [sorted({f for w in restorer.words(t) for f in word_features(w)}) for t in frame["text"]]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import io
 import os
+import weakref
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from dugout.llm import token_files, warc
+from dugout.llm import token_files, toxicity, warc
 from dugout.sources.sinks import fresh_folder
 
 LONG = "wörter und <tags> " * 20_000
@@ -93,3 +95,13 @@ def test_special_tokens_in_a_text_are_encoded_as_by_the_tokenizer():
     tokenizer, encode = Tokenizer.from_str(rules), token_files.encoder(rules)
     for text in ("hello <|endoftext|>", "<|startoftext|>Hello<|endoftext|>again, <|endoftext|>.", "a<|endoftext|"):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_process_keeps_the_words_of_one_step_only():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        rules = source.read()
+    encode = weakref.ref(token_files.encoder(rules))
+    assert encode() is token_files.encoder(rules)
+    model = toxicity.ToxicityModel(np.zeros((toxicity.SIGNS,) * 3))
+    assert [s.tolist() for s in toxicity.score_texts(model, iter([pd.Series(["a text"])]))] == [[0.5]]
+    assert encode() is None
