@@ -236,8 +236,8 @@ def keep_one_of_each(
     """The documents with one row left of each group of near-duplicates, grouped as in :func:`near_duplicate_groups`.
 
     The row with the smallest id stays; rows with a NULL id come last. Rows that share an id are told apart by their text
-    and then by a row number, so every group keeps exactly one row. The documents are written once with these keys, and their own
-    columns may have any names. An empty table stays empty.
+    and then by a row number, so every group keeps exactly one row. The documents are written once with these keys, packed tightly
+    since the copy is as large as the input, and their own columns may have any names. An empty table stays empty.
     """
 
     @F.pandas_udf("long")
@@ -250,7 +250,7 @@ def keep_one_of_each(
     body = F.col(text).cast("string")
     keys = {"_fp": fingerprints(body), "_content": F.xxhash64(body), "_row": F.monotonically_increasing_id()}
     keys |= {"_id": F.col(doc_id), "document": F.struct("*")}
-    rows = cut_lineage(documents.select(*[value.alias(name) for name, value in keys.items()]), "numbered-documents")
+    rows = cut_lineage(documents.select(*[value.alias(name) for name, value in keys.items()]), "numbered-documents", codec="zstd")
     order = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_content", "_row")
     nodes = cut_lineage(rows.groupBy(F.col("_fp").alias("fp")).agg(F.min(order).alias("first")), "fingerprints")
     roots = component_roots(fingerprint_links(nodes.select("fp"), radius)).withColumnRenamed("node", "fp")

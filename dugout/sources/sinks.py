@@ -71,14 +71,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, purpose: str = "work") -> DataFrame:
+def cut_lineage(df: DataFrame, purpose: str = "work", codec: str | None = None) -> DataFrame:
     """Materialise ``df`` as Parquet under a fresh folder of the shared root and read it back.
 
     Later reads scan the columnar copy (with column pruning and vectorised reads)
     instead of recomputing the plan, and a lost executor never sends the work
-    back to the raw tables.
+    back to the raw tables. ``codec`` compresses the copy in another way than the
+    session's own.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.parquet(path)

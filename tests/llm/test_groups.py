@@ -160,3 +160,9 @@ def test_filters_keep_columns_of_any_name(spark):
     assert kept.columns == df.columns and {r.doc_id: tuple(r) for r in kept.collect()} == {1: rows[1], 2: rows[2]}
     for empty in (near_duplicates.keep_one_of_each(df.limit(0)), decontamination.drop_leaks(df.limit(0), df.selectExpr("doc_id as item_id", "text"))):
         assert empty.count() == 0 and empty.columns == df.columns
+
+
+def test_the_copy_of_the_documents_is_packed_tightly(spark):
+    df = spark.createDataFrame([(1, text(1, 80)), (2, text(2, 80))], "doc_id long, text string")
+    copies = [f for f in near_duplicates.keep_one_of_each(df).inputFiles() if "numbered-documents" in f]
+    assert copies and all(f.endswith(".zstd.parquet") for f in copies)
