@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from builders import batting_line, models_of, person, pitching_line, team_season
+from dugout.operators import same_person
 from dugout.operators.forecast import next_season_forecast
 from dugout.operators.payroll_summaries import payroll_by_range, store_summaries
 from dugout.operators.same_person import same_person_candidates
 from dugout.operators.team_totals import team_totals_check
+from dugout.sources.sinks import cut_lineage
 
 
 def test_team_totals_tell_repeated_missing_and_restated_lines(spark):
@@ -96,3 +101,50 @@ def test_double_entries_are_found_whatever_their_ids(spark):
     assert set(found) == {("p0", "x0"), ("a1", "p1"), ("p2", "x2")}
     assert all(0.5 < p <= 1 for p in found.values())
     assert same_person_candidates(m.stg_people.limit(0)).count() == 0
+
+
+def test_namesakes_are_compared_without_storing_their_pairs(spark, monkeypatch):
+    # All people are made up for the test.
+    stored = []
+
+    def copy(df, purpose):
+        written = cut_lineage(df, purpose)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(same_person, "cut_lineage", copy)
+    people = [person(f"p{n:03}", nameFirst="Ana", nameLast=f"Mo{n}", birthYear=1950, birthCity=f"City {n * n}", weight=150 + n % 90, height=66 + n % 11) for n in range(200)]
+    found = same_person.same_person_candidates(models_of(spark, people=people + [{**people[7], "playerID": "x"}]).stg_people).collect()
+    assert ("p007", "x") in {(r.player_id_a, r.player_id_b) for r in found}
+    assert sum(stored) <= 201
+
+
+def test_every_pair_of_a_key_is_compared_once(monkeypatch):
+    monkeypatch.setattr(same_person, "PAIRS_AT_ONCE", 7)
+    draw = random.Random(3)
+    texts = ["ab", "abc", "abd", "bc", "abcd", "xabc", "acb", "añc", None]
+    rows = [{"key": n // 9, "key_number": n // 18 % 2, "player_id": f"{n % 9 // 2 if n < 9 else n:03}", "first_name_and_start": draw.choice([None, 1, 2]), "first_name_and_end": None,
+             **{t: draw.choice(texts) for t in same_person.TEXTS}, **{f: draw.choice([None, 1, 2, 4, 9]) for f in same_person.NUMBERS}} for n in range(60)]
+    types = {"key": pa.int64(), "key_number": pa.int32(), "player_id": pa.string(), **dict.fromkeys(same_person.KEYS[:2], pa.int64()),
+             **dict.fromkeys(same_person.TEXTS, pa.string()), **dict.fromkeys(same_person.NUMBERS, pa.int64())}
+    batches = pa.Table.from_pylist(rows, pa.schema(types.items())).to_batches(max_chunksize=4)
+
+    def edits(a, b):
+        if not a or not b:
+            return len(a) + len(b)
+        return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
+
+    def level(x, y, near):
+        return 0 if x is None or y is None else 3 if x == y else 2 if near(x, y) else 1
+
+    expected = Counter()
+    for a, b in combinations(rows, 2):
+        met_before = a["key_number"] > 0 and a["first_name_and_start"] is not None and a["first_name_and_start"] == b["first_name_and_start"]
+        if a["key"] == b["key"] and a["player_id"] != b["player_id"] and not met_before:
+            digits = [level(a[t], b[t], lambda x, y: len(x) > 2 and edits(x, y) == 1) for t in same_person.TEXTS]
+            digits += [level(a[f], b[f], lambda x, y, d=d: abs(x - y) <= d) for f, d in same_person.NUMBERS.items()]
+            expected[int("".join(map(str, digits)), 4)] += 1
+    found = Counter()
+    for batch in same_person.count_levels(iter(batches)):
+        found.update(dict(zip(batch["levels"].to_pylist(), batch["pairs"].to_pylist())))
+    assert found == expected
