@@ -121,7 +121,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Fields may be quoted, with quotes doubled inside, and hold commas and line breaks. Every field is read as
     text first, and only the empty field counts as NULL. An absent column, or a value that does not parse, ends
-    the read with a :class:`LoadError` that names it; the values are checked in one pass over the file.
+    the read with a :class:`LoadError` that names it; the values are checked before any is returned.
     """
     text = (
         spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
@@ -137,13 +137,16 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def parse_fields(fields: DataFrame, table: str, place: str) -> DataFrame:
     """A raw table's text fields as their declared types; a :class:`LoadError` names values that do not parse."""
-    typed = [(c, dtype) for c, dtype in RAW_COLUMNS[table] if not isinstance(dtype, StringType)]
-    unread = [F.min(F.when((F.col(c) != "") & _parsed(F.col(c), dtype).isNull(), F.col(c))).alias(c) for c, dtype in typed]
-    wrong = fields.agg(*unread).first().asDict()
-    found = [f"{column} holds {value!r}" for column, value in wrong.items() if value is not None]
-    if found:
-        raise LoadError(f"{table}: in {place}, {'; '.join(found)}")
-    return fields.select(*[_parsed(F.col(c), dtype).alias(c) for c, dtype in RAW_COLUMNS[table]])
+    typed = {c: dtype for c, dtype in RAW_COLUMNS[table] if not isinstance(dtype, StringType)}
+    unplain = fields.agg(*[F.count_if((F.col(c) != "") & F.col(c).try_cast(dtype).isNull()).alias(c) for c, dtype in typed.items()]).first()
+    # Only columns with values in another form need the longer parsing. For all columns of a wide table it is more code than the JVM compiles.
+    other = [c for c in typed if unplain[c]]
+    if other:
+        unread = [F.min(F.when((F.col(c) != "") & _parsed(F.col(c), typed[c]).isNull(), F.col(c))).alias(c) for c in other]
+        found = [f"{column} holds {value!r}" for column, value in fields.agg(*unread).first().asDict().items() if value is not None]
+        if found:
+            raise LoadError(f"{table}: in {place}, {'; '.join(found)}")
+    return fields.select(*[(_parsed(F.col(c), dtype) if c in other else F.col(c).try_cast(dtype)).alias(c) for c, dtype in RAW_COLUMNS[table]])
 
 
 def replace_raw_table(df: DataFrame, table: str, namespace: str = "raw", location: str | None = None) -> str:

@@ -8,7 +8,7 @@ from builders import batting_line, models_of, person, pitching_line, team_season
 from dugout.operators import franchise_health, payroll, payroll_analytics
 from dugout.plans import jobs
 from dugout.plans.build import build_marts
-from dugout.sources.raw import LoadError, load_sources
+from dugout.sources.raw import LoadError, load_sources, read_csv
 from dugout.sources.schemas import RAW_COLUMNS
 from dugout.sources.sinks import fresh_folder, warehouse_folder
 from support import data_dir
@@ -44,6 +44,16 @@ def test_loader_keeps_every_value(spark, tmp_path):
     assert spark.table("load_test.batting").first().X2B == 7
 
 
+def test_only_columns_with_other_number_forms_take_the_longer_parsing(spark, tmp_path, capsys):
+    header = [name for name, _ in RAW_COLUMNS["batting"]]
+    csv_file(tmp_path, header, *[",".join({"playerID": "a", "H": hits, "AB": ""}.get(c, "4") for c in header) + "\n" for hits in ("12.0", "3")])
+    lines = read_csv(spark, str(tmp_path / "batting.csv"), "batting")
+    assert sorted((r.H, r.AB, r.G, r.yearID) for r in lines.collect()) == [(3, None, 4, 4), (12, None, 4, 4)]
+    capsys.readouterr()
+    lines.drop("H").explain()
+    assert "decimal" not in capsys.readouterr().out
+
+
 def test_payroll_coverage_counts_each_line_once(spark):
     models = models_of(
         spark,
